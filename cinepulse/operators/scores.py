@@ -126,7 +126,7 @@ def movie_feedback_stats(df: DataFrame) -> DataFrame:
                     "positive_reviews"))
 
 
-def score_change_between_dates(df: DataFrame, first_date: str, second_date: str,
+def score_change_between_dates(df: DataFrame, first_date: str | F.Column, second_date: str | F.Column,
                                weights: ScoreWeights = DEFAULT_WEIGHTS) -> DataFrame:
     """Pairs whose cumulative score differs between two landing dates.
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from cinepulse.operators import audience, quality, reports
+from cinepulse.plans.oracle_sql import parsed_time, utc_wall, zone_wall
 from cinepulse.schemas import ACTIVITY_FIELDS
 from cinepulse.sources.tables import load_table
 
@@ -104,3 +105,134 @@ def activity_time_parse(spark: SparkSession, data_dir: str) -> DataFrame:
     ts = parse_event_time("timestamp")
     return df.select("timestamp", ts.alias("event_ts"),
                      event_hour(ts, "UTC").alias("hour_utc"), event_hour(ts, "Asia/Seoul").alias("hour_seoul"))
+
+
+# DuckDB statements of what each activity report returns, used as its test.
+
+ACTIVITY_NULL_PROFILE_SQL = f"""
+SELECT coalesce(count_if(user_id IS NULL), 0) AS user_id, coalesce(count_if(movie_id IS NULL), 0) AS movie_id,
+       coalesce(count_if({parsed_time()} IS NULL), 0) AS timestamp, coalesce(count_if(event_type IS NULL), 0) AS event_type,
+       coalesce(count_if(page IS NULL), 0) AS page, coalesce(count_if(movie_category IS NULL), 0) AS movie_category,
+       coalesce(count_if(utm_source IS NULL), 0) AS utm_source, coalesce(count_if(utm_medium IS NULL), 0) AS utm_medium,
+       coalesce(count_if(utm_campaign IS NULL), 0) AS utm_campaign, coalesce(count_if(utm_content IS NULL), 0) AS utm_content
+FROM activity_log
+"""
+
+CATEGORY_ACTIVITY_SQL = """
+SELECT movie_category, event_type, count(event_type) AS event_count
+FROM activity_log GROUP BY movie_category, event_type
+"""
+
+CATEGORY_ACTIVITY_RANKED_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY event_count DESC, movie_category NULLS FIRST, event_type NULLS FIRST)
+            AS INTEGER) AS position, movie_category, event_type, event_count
+FROM ({CATEGORY_ACTIVITY_SQL}) c
+"""
+
+HOURLY_ACTIVITY_SQL = f"""
+SELECT CAST(hour({utc_wall(parsed_time())}) AS INTEGER) AS hour, event_type, count(event_type) AS event_count
+FROM activity_log GROUP BY 1, 2
+"""
+
+HOURLY_ACTIVITY_SEOUL_SQL = f"""
+SELECT CAST(hour({zone_wall(parsed_time(), 'Asia/Seoul')}) AS INTEGER) AS hour, event_type,
+       count(event_type) AS event_count
+FROM activity_log GROUP BY 1, 2
+"""
+
+CAMPAIGN_PERFORMANCE_SQL = """
+SELECT utm_campaign, utm_source, utm_medium, count(event_type) AS campaign_click_count
+FROM activity_log GROUP BY utm_campaign, utm_source, utm_medium
+"""
+
+CAMPAIGN_PERFORMANCE_TOP_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY campaign_click_count DESC, utm_campaign NULLS FIRST,
+            utm_source NULLS FIRST, utm_medium NULLS FIRST) AS INTEGER) AS rank,
+       utm_campaign, utm_source, utm_medium, campaign_click_count
+FROM ({CAMPAIGN_PERFORMANCE_SQL}) c
+ORDER BY rank LIMIT 20
+"""
+
+PAGE_ACTIVITY_SQL = """
+SELECT page, event_type, count(event_type) AS event_count FROM activity_log GROUP BY page, event_type
+"""
+
+CAMPAIGN_CONTENT_PERFORMANCE_SQL = """
+SELECT utm_campaign, utm_content, count(event_type) AS event_count,
+       coalesce(count_if(event_type = 'ad_click'), 0) AS ad_click_count
+FROM activity_log GROUP BY utm_campaign, utm_content
+"""
+
+CAMPAIGN_ROLLUP_SQL = """
+SELECT CAST(CASE grouping(utm_campaign, utm_source, utm_medium) WHEN 0 THEN 0 WHEN 1 THEN 1 WHEN 3 THEN 2 ELSE 3 END
+            AS INTEGER) AS level,
+       utm_campaign, utm_source, utm_medium, count(event_type) AS event_count
+FROM activity_log GROUP BY ROLLUP (utm_campaign, utm_source, utm_medium)
+"""
+
+CATEGORY_HOUR_MATRIX_SQL = f"""
+SELECT movie_category, {", ".join(f"coalesce(count_if(h = {h} AND event_type IS NOT NULL), 0) AS h{h:02d}" for h in range(24))}
+FROM (SELECT movie_category, event_type, hour({utc_wall(parsed_time())}) AS h FROM activity_log) t
+WHERE h IS NOT NULL
+GROUP BY movie_category
+"""
+
+HOURLY_WINDOW_ACTIVITY_SQL = f"""
+SELECT date_trunc('hour', {utc_wall(parsed_time())}) AS window_start, event_type, count(event_type) AS event_count
+FROM activity_log WHERE {parsed_time()} IS NOT NULL GROUP BY 1, 2
+"""
+
+DISTINCT_USERS_PER_CAMPAIGN_SQL = """
+SELECT utm_campaign, utm_source, utm_medium, count(DISTINCT user_id) AS users, count(*) AS events
+FROM activity_log GROUP BY utm_campaign, utm_source, utm_medium
+"""
+
+ACTIVITY_USER_SUMMARY_SQL = f"""
+SELECT user_id, count(*) AS events, count(DISTINCT movie_id) AS movies,
+       coalesce(count_if(event_type = 'play_start'), 0) AS plays,
+       min({utc_wall(parsed_time())}) AS first_seen, max({utc_wall(parsed_time())}) AS last_seen
+FROM activity_log WHERE user_id IS NOT NULL GROUP BY user_id
+"""
+
+MOVIE_PLAY_COMPLETION_SQL = """
+SELECT movie_id, starts, completes, clicks, CAST(completes AS DOUBLE) / nullif(starts, 0) AS completion_rate
+FROM (SELECT movie_id, coalesce(count_if(event_type = 'play_start'), 0) AS starts,
+             coalesce(count_if(event_type = 'play_complete'), 0) AS completes,
+             coalesce(count_if(event_type = 'movie_click'), 0) AS clicks
+      FROM activity_log WHERE movie_id IS NOT NULL GROUP BY movie_id) t
+"""
+
+TOP_MOVIES_BY_EVENTS_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY event_count DESC, movie_id) AS INTEGER) AS rank, movie_id, event_count,
+       CAST(event_count AS DOUBLE) / sum(event_count) OVER () AS share
+FROM (SELECT movie_id, count(event_type) AS event_count FROM activity_log
+      WHERE movie_id IS NOT NULL GROUP BY movie_id) t
+ORDER BY rank LIMIT 20
+"""
+
+REPEATED_ACTIVITY_ROWS_SQL = """
+SELECT user_id, movie_id, timestamp, event_type, page, movie_category, utm_source, utm_medium, utm_campaign,
+       utm_content, count(*) AS copies, count(DISTINCT landed_at) AS batches
+FROM activity_log
+GROUP BY user_id, movie_id, timestamp, event_type, page, movie_category, utm_source, utm_medium, utm_campaign,
+         utm_content
+HAVING count(*) >= 2
+"""
+
+ACTIVITY_BATCH_LATENESS_SQL = f"""
+SELECT landed_at, count(*) AS rows, coalesce(count_if(ts IS NULL), 0) AS unparsed,
+       coalesce(count_if(late_us > 3600000000), 0) AS late_rows, coalesce(count_if(late_us < 0), 0) AS ahead_rows,
+       CAST(max(floor(late_us / 1000000)) AS BIGINT) AS max_lateness_seconds
+FROM (SELECT landed_at, ts, epoch_us(b) - epoch_us(ts) AS late_us
+      FROM (SELECT landed_at, {parsed_time()} AS ts,
+                   timezone('Asia/Seoul', TRY_STRPTIME(landed_at, '%Y-%m-%d_%H-%M-%S')) AS b
+            FROM activity_log) s) t
+GROUP BY landed_at
+"""
+
+ACTIVITY_TIME_PARSE_SQL = f"""
+SELECT timestamp, {utc_wall(parsed_time())} AS event_ts,
+       CAST(hour({utc_wall(parsed_time())}) AS INTEGER) AS hour_utc,
+       CAST(hour({zone_wall(parsed_time(), 'Asia/Seoul')}) AS INTEGER) AS hour_seoul
+FROM activity_log
+"""

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from cinepulse.functions.times import parse_event_time, snapshot_date
 from cinepulse.operators import quality, reports, scores
+from cinepulse.plans.oracle_sql import USER_ITEM_SCORES_SQL, parsed_time, score_parts, zone_wall
 from cinepulse.schemas import INTERACTION_FIELDS
 from cinepulse.sources.tables import load_table
 
@@ -44,8 +45,17 @@ def daily_user_item_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def score_change_between_dates(spark: SparkSession, data_dir: str,
-                               first_date: str = "2026-03-15", second_date: str = "2026-03-16") -> DataFrame:
-    return scores.score_change_between_dates(interaction_log(spark, data_dir), first_date, second_date)
+                               first_date: str | None = None, second_date: str | None = None) -> DataFrame:
+    """What the latest landing day changed, unless both dates are given.
+
+    By default ``second_date`` is the latest landing date and ``first_date`` the
+    one before it; both are scalar subqueries, so nothing is collected.
+    """
+    log = interaction_log(spark, data_dir)
+    day = F.substring("landed_at", 1, 10)
+    d2 = F.lit(second_date) if second_date else log.select(F.max(day)).scalar()
+    d1 = F.lit(first_date) if first_date else log.where(day < d2).select(F.max(day)).scalar()
+    return scores.score_change_between_dates(log, d1, d2)
 
 
 def interaction_payload_violations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,3 +78,126 @@ def interaction_time_parse(spark: SparkSession, data_dir: str) -> DataFrame:
     ts = parse_event_time("timestamp")
     return interaction_log(spark, data_dir).select(
         "timestamp", ts.alias("event_ts"), snapshot_date(ts, "Asia/Seoul").alias("seoul_date"))
+
+
+# DuckDB statements of what each preference report returns, used as its test.
+
+EVENT_SCORES_SQL = """
+SELECT user_id, movie_id,
+       CAST(CASE WHEN event_type = 'rating_submit' THEN rating ELSE 0 END AS INTEGER) AS rating,
+       CAST(CASE WHEN event_type = 'review_submit' THEN review ELSE 0 END AS INTEGER) AS review,
+       liked,
+       CASE WHEN event_type = 'movie_click' THEN 1 ELSE 0 END AS click_score,
+       CASE WHEN event_type = 'like_click' AND liked = 1 THEN 3
+            WHEN event_type = 'like_click' AND liked = 0 THEN -3 ELSE 0 END AS like_score
+FROM interaction_log
+"""
+
+SCORE_COMPONENTS_SQL = f"""
+SELECT user_id, movie_id, CAST(sum(r) AS BIGINT) AS sum_rating, CAST(sum(v) AS BIGINT) AS sum_review,
+       CAST(sum(c) AS BIGINT) AS sum_click, CAST(sum(l) AS BIGINT) AS sum_like
+FROM (SELECT user_id, movie_id, {score_parts()} FROM interaction_log) e
+GROUP BY user_id, movie_id
+"""
+
+TOP_SCORES_PREVIEW_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY user_id NULLS FIRST, movie_id NULLS FIRST) AS INTEGER) AS row_number,
+       user_id, movie_id, total_score
+FROM ({USER_ITEM_SCORES_SQL}) s
+ORDER BY user_id NULLS FIRST, movie_id NULLS FIRST
+LIMIT 20
+"""
+
+USER_TOP_MOVIES_SQL = f"""
+SELECT user_id, CAST(rnk AS INTEGER) AS rank, movie_id, total_score FROM (
+  SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY total_score DESC, movie_id) AS rnk
+  FROM ({USER_ITEM_SCORES_SQL}) s
+  WHERE user_id IS NOT NULL AND movie_id IS NOT NULL AND total_score IS NOT NULL) t
+WHERE rnk <= 3
+"""
+
+MOVIE_SCORE_SUMMARY_SQL = f"""
+SELECT movie_id, count(*) AS pairs, count(total_score) AS scored,
+       CAST(sum(total_score) AS BIGINT) AS score_sum, min(total_score) AS score_min,
+       max(total_score) AS score_max,
+       CAST(sum(total_score) AS DOUBLE) / nullif(count(total_score), 0) AS score_mean,
+       coalesce(count_if(total_score > 0), 0) AS positive
+FROM ({USER_ITEM_SCORES_SQL}) s
+WHERE movie_id IS NOT NULL
+GROUP BY movie_id
+"""
+
+DAILY_USER_ITEM_SCORES_SQL = f"""
+SELECT event_date, user_id, movie_id, CAST(sum(c) + sum(l) + sum(r) + sum(v) AS BIGINT) AS total_score
+FROM (SELECT strftime({zone_wall(parsed_time(), 'Asia/Seoul')}, '%Y-%m-%d') AS event_date,
+             user_id, movie_id, {score_parts()} FROM interaction_log) e
+GROUP BY event_date, user_id, movie_id
+"""
+
+INTERACTION_PAYLOAD_VIOLATIONS_SQL = """
+SELECT * FROM (
+  SELECT user_id, movie_id, event_type, rating, review, liked, page, landed_at,
+    CASE
+      WHEN event_type IS NULL OR event_type NOT IN ('movie_click', 'like_click', 'rating_submit', 'review_submit')
+        THEN 'unknown_type'
+      WHEN (event_type = 'like_click' AND liked IS NULL) OR (event_type = 'rating_submit' AND rating IS NULL)
+        OR (event_type = 'review_submit' AND review IS NULL) THEN 'missing_payload'
+      WHEN (event_type = 'like_click' AND liked NOT IN (0, 1)) OR (event_type = 'rating_submit' AND rating NOT BETWEEN 0 AND 5)
+        OR (event_type = 'review_submit' AND review NOT IN (0, 1)) THEN 'out_of_range'
+      WHEN (event_type = 'movie_click' AND (liked IS NOT NULL OR rating IS NOT NULL OR review IS NOT NULL))
+        OR (event_type = 'like_click' AND (rating IS NOT NULL OR review IS NOT NULL))
+        OR (event_type = 'rating_submit' AND (liked IS NOT NULL OR review IS NOT NULL))
+        OR (event_type = 'review_submit' AND (liked IS NOT NULL OR rating IS NOT NULL)) THEN 'foreign_payload'
+      WHEN page IS NULL OR page <> CASE WHEN event_type = 'movie_click' THEN 'main' ELSE 'movie_detail' END
+        THEN 'page_mismatch'
+    END AS reason
+  FROM interaction_log) t
+WHERE reason IS NOT NULL
+"""
+
+MOVIE_FEEDBACK_STATS_SQL = """
+SELECT movie_id, likes, dislikes, CAST(likes AS DOUBLE) / nullif(likes + dislikes, 0) AS like_ratio,
+       ratings, rating_mean, positive_reviews
+FROM (SELECT movie_id,
+             coalesce(count_if(event_type = 'like_click' AND liked = 1), 0) AS likes,
+             coalesce(count_if(event_type = 'like_click' AND liked = 0), 0) AS dislikes,
+             coalesce(count_if(event_type = 'rating_submit' AND rating IS NOT NULL), 0) AS ratings,
+             avg(CASE WHEN event_type = 'rating_submit' THEN rating END) AS rating_mean,
+             coalesce(count_if(event_type = 'review_submit' AND review = 1), 0) AS positive_reviews
+      FROM interaction_log WHERE movie_id IS NOT NULL GROUP BY movie_id) t
+"""
+
+INTERACTION_NULL_PROFILE_SQL = f"""
+SELECT coalesce(count_if(user_id IS NULL), 0) AS user_id, coalesce(count_if(movie_id IS NULL), 0) AS movie_id,
+       coalesce(count_if({parsed_time()} IS NULL), 0) AS timestamp, coalesce(count_if(event_type IS NULL), 0) AS event_type,
+       coalesce(count_if(movie_category IS NULL), 0) AS movie_category, coalesce(count_if(page IS NULL), 0) AS page,
+       coalesce(count_if(rating IS NULL), 0) AS rating, coalesce(count_if(review IS NULL), 0) AS review, coalesce(count_if(liked IS NULL), 0) AS liked
+FROM interaction_log
+"""
+
+INTERACTION_CATEGORY_ACTIVITY_SQL = """
+SELECT movie_category, event_type, count(event_type) AS event_count
+FROM interaction_log GROUP BY movie_category, event_type
+"""
+
+INTERACTION_TIME_PARSE_SQL = f"""
+SELECT timestamp, timezone('UTC', {parsed_time()}) AS event_ts,
+       strftime({zone_wall(parsed_time(), 'Asia/Seoul')}, '%Y-%m-%d') AS seoul_date
+FROM interaction_log
+"""
+
+SCORE_CHANGE_BETWEEN_DATES_SQL = f"""
+WITH d2 AS (SELECT max(left(landed_at, 10)) AS d2 FROM interaction_log),
+     d1 AS (SELECT max(left(landed_at, 10)) AS d1 FROM interaction_log, d2 WHERE left(landed_at, 10) < d2),
+     e AS (SELECT user_id, movie_id, left(landed_at, 10) AS day, {score_parts()} FROM interaction_log),
+     s1 AS (SELECT user_id, movie_id, sum(c) + sum(l) + sum(r) + sum(v) AS score
+            FROM e, d1 WHERE day <= d1 GROUP BY user_id, movie_id),
+     s2 AS (SELECT user_id, movie_id, sum(c) + sum(l) + sum(r) + sum(v) AS score
+            FROM e, d2 WHERE day <= d2 GROUP BY user_id, movie_id)
+SELECT s2.user_id, s2.movie_id,
+       CASE WHEN s1.present IS NULL THEN 'new' ELSE 'changed' END AS status,
+       CAST(s1.score AS BIGINT) AS old_score, CAST(s2.score AS BIGINT) AS new_score
+FROM s2 LEFT JOIN (SELECT *, 1 AS present FROM s1) s1
+  ON s1.user_id IS NOT DISTINCT FROM s2.user_id AND s1.movie_id IS NOT DISTINCT FROM s2.movie_id
+WHERE s1.present IS NULL OR s1.score IS DISTINCT FROM s2.score
+"""
