@@ -67,7 +67,7 @@ def activity_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     paths = landing_paths(run_folder(spark, "activity-ingest"))
     topic = read_file_topic(spark, table_path(data_dir, "activity_messages"))
     run = land_topic(spark, topic, ACTIVITY, paths, label_of(_now()))
-    return scan_landed(spark, paths.landing, ACTIVITY_SCHEMA) if run is not None \
+    return scan_landed(spark, paths.landing, ACTIVITY_SCHEMA, keep_empty=True) if run is not None \
         else spark.createDataFrame([], ACTIVITY_SCHEMA)
 
 
@@ -76,7 +76,7 @@ def interaction_ingest(spark: SparkSession, data_dir: str, as_of: dt.datetime |
     paths = landing_paths(run_folder(spark, "interaction-ingest"))
     topic = read_file_topic(spark, table_path(data_dir, "interaction_messages"))
     run = land_topic(spark, topic, INTERACTION, paths, label_of(as_of or _now()))
-    return scan_landed(spark, paths.landing, INTERACTION_SCHEMA) if run is not None \
+    return scan_landed(spark, paths.landing, INTERACTION_SCHEMA, keep_empty=True) if run is not None \
         else spark.createDataFrame([], INTERACTION_SCHEMA)
 
 
@@ -139,7 +139,7 @@ def activity_end_to_end(spark: SparkSession, data_dir: str, as_of: dt.datetime |
     paths = landing_paths(root)
     topic = read_file_topic(spark, table_path(data_dir, "activity_messages"))
     land_topic(spark, topic, ACTIVITY, paths, label_of(as_of))
-    events = scan_landed(spark, paths.landing, ACTIVITY_SCHEMA)
+    events = scan_landed(spark, paths.landing, ACTIVITY_SCHEMA, keep_empty=True)
     return run_activity_reports(spark, events, f"{root}/reports", as_of)
 
 
@@ -201,5 +201,5 @@ def preference_end_to_end(spark: SparkSession, data_dir: str, as_of: dt.datetime
         else None
     if listing is None or landing_check(listing, label, "pref-landing").isEmpty():
         return _empty_scores(spark)
-    interactions = scan_landed(spark, paths.landing, INTERACTION_SCHEMA)
+    interactions = scan_landed(spark, paths.landing, INTERACTION_SCHEMA, keep_empty=True)
     return score_and_publish(spark, interactions, f"{root}/snapshots", as_of, serving_url)
