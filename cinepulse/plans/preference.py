@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cinepulse.functions.times import parse_event_time, snapshot_date
-from cinepulse.operators import quality, reports, scores
+from cinepulse.operators import quality, recommend, reports, scores, similarity
 from cinepulse.plans.oracle_sql import USER_ITEM_SCORES_SQL, parsed_time, score_parts, zone_wall
 from cinepulse.schemas import INTERACTION_FIELDS
 from cinepulse.sources.tables import load_table
@@ -74,6 +74,18 @@ def interaction_category_activity(spark: SparkSession, data_dir: str) -> DataFra
     return reports.category_activity(interaction_log(spark, data_dir))
 
 
+def approx_score_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return recommend.approx_score_quantiles(user_item_scores(spark, data_dir))
+
+
+def similar_movies(spark: SparkSession, data_dir: str) -> DataFrame:
+    return similarity.similar_movies(user_item_scores(spark, data_dir), 10)
+
+
+def movie_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+    return recommend.movie_recommendations(user_item_scores(spark, data_dir), 10)
+
+
 def interaction_time_parse(spark: SparkSession, data_dir: str) -> DataFrame:
     ts = parse_event_time("timestamp")
     return interaction_log(spark, data_dir).select(
