@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 # Accepted event-time text: ISO-8601 date and time, optional 1-6 digit
 # fraction, optional zone (Z or +HH:mm / -HH:mm).  No surrounding spaces.
 EVENT_TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?(Z|[+-][0-9]{2}:[0-9]{2})?$"
-_ZONE_SUFFIX = r"(Z|[+-][0-9]{2}:[0-9]{2})$"
 
 # Batch labels name landed files by Seoul wall-clock time.
 BATCH_LABEL_FORMAT = "yyyy-MM-dd_HH-mm-ss"
@@ -34,7 +33,10 @@ def parse_event_time(text: Column | str) -> Column:
     and padded text give NULL instead of failing the job.
     """
     t = _col(text)
-    zoned = F.when(t.rlike(_ZONE_SUFFIX), t).otherwise(F.concat(t, F.lit("Z")))
+    # Once the pattern matched, a zone is present exactly when the text ends
+    # in Z or its sixth character from the end is the offset sign.
+    has_zone = t.endswith("Z") | t.substr(-6, 1).isin("+", "-")
+    zoned = F.when(has_zone, t).otherwise(F.concat(t, F.lit("Z")))
     return F.when(t.rlike(EVENT_TIME_PATTERN), zoned.try_cast("timestamp"))
 
 

@@ -20,6 +20,8 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from cinepulse.sources.workspace import ship_package
+
 PARTIAL_SCHEMA = "movie_a string, movie_b string, dot double, shared long"
 
 # Upper bound of (movie, movie) products materialised at once inside a task.
@@ -90,6 +92,7 @@ def _partial_gram(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 def movie_pair_products(scores: DataFrame, partitions: int | None = None) -> DataFrame:
     """Dot product and shared-user count of every movie pair (a < b) that shares a user."""
+    ship_package(scores.sparkSession)
     s = (scores.where(F.col("user_id").isNotNull() & F.col("movie_id").isNotNull()
                       & F.col("total_score").isNotNull())
          .select("user_id", "movie_id", F.col("total_score").cast("double").alias("score")))

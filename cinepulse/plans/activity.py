@@ -236,3 +236,18 @@ SELECT timestamp, {utc_wall(parsed_time())} AS event_ts,
        CAST(hour({zone_wall(parsed_time(), 'Asia/Seoul')}) AS INTEGER) AS hour_seoul
 FROM activity_log
 """
+
+# The long form of the hourly job: the null profile unpivoted, then the three count reports.
+ACTIVITY_REPORT_JOB_SQL = f"""
+SELECT 'null_profile' AS report, column_name, NULL AS movie_category, NULL AS event_type,
+       CAST(NULL AS INTEGER) AS hour, NULL AS utm_campaign, NULL AS utm_source, NULL AS utm_medium, event_count
+FROM (UNPIVOT ({ACTIVITY_NULL_PROFILE_SQL}) ON COLUMNS(*) INTO NAME column_name VALUE event_count)
+UNION ALL
+SELECT 'category_activity', NULL, movie_category, event_type, NULL, NULL, NULL, NULL, event_count
+FROM ({CATEGORY_ACTIVITY_SQL})
+UNION ALL
+SELECT 'hourly_activity', NULL, NULL, event_type, hour, NULL, NULL, NULL, event_count FROM ({HOURLY_ACTIVITY_SQL})
+UNION ALL
+SELECT 'campaign_performance', NULL, NULL, NULL, NULL, utm_campaign, utm_source, utm_medium, campaign_click_count
+FROM ({CAMPAIGN_PERFORMANCE_SQL})
+"""

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cinepulse.functions.json_codec import encode_events
-from cinepulse.functions.times import parse_event_time
+from cinepulse.functions.times import event_hour, parse_event_time
 from cinepulse.operators import reports, scores
 from cinepulse.operators.quality import batch_files
 from cinepulse.schemas import (ACTIVITY_FIELDS, ACTIVITY_SCHEMA, INTERACTION_FIELDS, INTERACTION_SCHEMA,
@@ -83,46 +83,80 @@ def interaction_ingest(spark: SparkSession, data_dir: str, as_of: dt.datetime |
 # ---------------------------------------------------------------- activity job
 
 def activity_reports_long(events: DataFrame) -> DataFrame:
-    """The null profile and the three count reports stacked in one long table."""
-    profile = reports.null_profile(events, ACTIVITY_FIELDS).unpivot(
-        [], ACTIVITY_FIELDS, "column_name", "event_count").withColumn("report", F.lit("null_profile"))
-    parts = [
-        profile,
-        reports.category_activity(events).withColumn("report", F.lit("category_activity")),
-        reports.hourly_activity(events).withColumn("report", F.lit("hourly_activity")),
-        reports.campaign_performance(events).withColumnRenamed("campaign_click_count", "event_count")
-        .withColumn("report", F.lit("campaign_performance")),
-    ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p, allowMissingColumns=True)
-    return out.select(*[F.col(c) for c in LONG_REPORT_COLUMNS]).withColumn("hour", F.col("hour").cast("int"))
-
-
-def write_activity_snapshots(events: DataFrame, root: str, date: str) -> None:
-    """Write the three dated count reports, counts descending (hourly by hour)."""
-    write_snapshot(reports.order_by_count(reports.category_activity(events), "event_count",
-                                          ["movie_category", "event_type"]), root, date, "category_activity")
-    write_snapshot(reports.order_by_keys(reports.hourly_activity(events), ["hour", "event_type"]),
+    """The null profile and the three count reports in one long table, from one aggregate.
+
+    One GROUPING SETS aggregate computes every report in a single scan and a
+    single shuffle: the grouping id tells the reports apart (and a stored NULL
+    key from a rolled-up one), and the null counts come from the empty set.
+    """
+    hour = event_hour(parse_event_time("timestamp"), "UTC").alias("hour")
+    keyed = events.select(*ACTIVITY_FIELDS, hour)
+    sets = [[F.col("movie_category"), F.col("event_type")],
+            [F.col("hour"), F.col("event_type")],
+            [F.col("utm_campaign"), F.col("utm_source"), F.col("utm_medium")],
+            []]
+    keys = ["movie_category", "event_type", "hour", "utm_campaign", "utm_source", "utm_medium"]
+    profile = [F.count_if((parse_event_time("timestamp") if c == "timestamp" else F.col(c)).isNull())
+               .alias(f"null_{c}") for c in ACTIVITY_FIELDS]
+    agg = keyed.groupingSets(sets, *keys).agg(
+        F.count("event_type").alias("event_count"), F.grouping_id(*keys).alias("gid"), *profile)
+
+    def gid(grouped: list[str]) -> int:
+        # grouping_id sets the bit of every rolled-up key; the first key is the highest bit.
+        return sum(1 << (len(keys) - 1 - i) for i, k in enumerate(keys) if k not in grouped)
+
+    report = (F.when(F.col("gid") == gid(["movie_category", "event_type"]), F.lit("category_activity"))
+              .when(F.col("gid") == gid(["hour", "event_type"]), F.lit("hourly_activity"))
+              .when(F.col("gid") == gid(["utm_campaign", "utm_source", "utm_medium"]),
+                    F.lit("campaign_performance"))
+              .otherwise(F.lit("null_profile")))
+    counts = agg.withColumn("report", report).persist(StorageLevel.MEMORY_AND_DISK)
+    reports_part = counts.where(F.col("report") != "null_profile").select(
+        "report", F.lit(None).cast("string").alias("column_name"), *keys, "event_count")
+    nulls = counts.where(F.col("report") == "null_profile").select(
+        "report", F.explode(F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(f"null_{c}").alias("n"))
+                                      for c in ACTIVITY_FIELDS])).alias("p"))
+    profile_part = nulls.select("report", F.col("p.column_name").alias("column_name"),
+                                *[F.lit(None).cast("int" if k == "hour" else "string").alias(k) for k in keys],
+                                F.col("p.n").alias("event_count"))
+    return reports_part.unionByName(profile_part).select(*LONG_REPORT_COLUMNS) \
+        .withColumn("hour", F.col("hour").cast("int"))
+
+
+def write_activity_snapshots(long_form: DataFrame, root: str, date: str) -> None:
+    """Write the three dated count reports from the long table, counts descending (hourly by hour).
+
+    Each report has at most one row per vocabulary combination, so it is
+    sorted in a single partition and written as one file.
+    """
+    def report(name: str, cols: list[str], count_alias: str = "event_count") -> DataFrame:
+        return (long_form.where(F.col("report") == name)
+                .select(*cols, F.col("event_count").alias(count_alias)).coalesce(1))
+
+    cat = report("category_activity", ["movie_category", "event_type"])
+    write_snapshot(cat.sortWithinPartitions(F.col("event_count").desc(), F.col("movie_category").asc_nulls_first(),
+                                            F.col("event_type").asc_nulls_first()),
+                   root, date, "category_activity")
+    hourly = report("hourly_activity", ["hour", "event_type"])
+    write_snapshot(hourly.sortWithinPartitions(F.col("hour").asc_nulls_first(), F.col("event_type").asc_nulls_first()),
                    root, date, "hourly_activity")
-    write_snapshot(reports.order_by_count(reports.campaign_performance(events), "campaign_click_count",
-                                          ["utm_campaign", "utm_source", "utm_medium"]),
+    camp = report("campaign_performance", ["utm_campaign", "utm_source", "utm_medium"], "campaign_click_count")
+    write_snapshot(camp.sortWithinPartitions(F.col("campaign_click_count").desc(),
+                                             F.col("utm_campaign").asc_nulls_first(),
+                                             F.col("utm_source").asc_nulls_first(),
+                                             F.col("utm_medium").asc_nulls_first()),
                    root, date, "campaign_performance")
 
 
 def run_activity_reports(spark: SparkSession, events: DataFrame, snapshot_root: str,
                          as_of: dt.datetime) -> DataFrame:
-    """Reports over ``events``: snapshots written for the Seoul date of ``as_of``; long form returned.
-
-    The pruned events are persisted once and reused by every report.
-    """
-    cached = events.select(*ACTIVITY_FIELDS).persist(StorageLevel.MEMORY_AND_DISK)
-    write_activity_snapshots(cached, snapshot_root, date_of(as_of))
-    long_form = activity_reports_long(cached)
+    """Reports over ``events``: the long table is computed once and written, then the three
+    dated snapshots are cut from it for the Seoul date of ``as_of``."""
     out_path = f"{snapshot_root}/report_long_{date_of(as_of)}.parquet"
-    long_form.write.mode("overwrite").parquet(out_path)
-    cached.unpersist()
-    return spark.read.parquet(out_path)
+    activity_reports_long(events).write.mode("overwrite").parquet(out_path)
+    long_form = spark.read.parquet(out_path)
+    write_activity_snapshots(long_form, snapshot_root, date_of(as_of))
+    return long_form
 
 
 def activity_report_job(spark: SparkSession, data_dir: str, as_of: dt.datetime | None = None) -> DataFrame:

@@ -34,3 +34,29 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` exists on its file system (local, HDFS or object store)."""
     hpath = spark._jvm.org.apache.hadoop.fs.Path(path)
     return hpath.getFileSystem(spark._jsc.hadoopConfiguration()).exists(hpath)
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in Python workers (once per session).
+
+    Operators that run pandas code inside tasks reference their functions by
+    module, so executors need the package.  It is zipped into the shared
+    folder and added with ``addPyFile``; clusters that install the package on
+    every node can skip this by setting ``cinepulse.shipped=true``.
+    """
+    if spark.conf.get("cinepulse.shipped", "false") == "true":
+        return
+    import os
+    import zipfile
+
+    package_dir = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+    folder = tempfile.mkdtemp(prefix="cinepulse-pkg-")
+    archive = os.path.join(folder, "cinepulse.zip")
+    with zipfile.ZipFile(archive, "w") as zf:
+        for base, _, files in os.walk(package_dir):
+            for name in files:
+                if name.endswith(".py") or name.endswith(".sql"):
+                    full = os.path.join(base, name)
+                    zf.write(full, os.path.relpath(full, os.path.dirname(package_dir)))
+    spark.sparkContext.addPyFile(archive)
+    spark.conf.set("cinepulse.shipped", "true")
