@@ -27,6 +27,13 @@ PARTIAL_SCHEMA = "movie_a string, movie_b string, dot double, shared long"
 # Upper bound of (movie, movie) products materialised at once inside a task.
 _MAX_PRODUCTS = 20_000_000
 
+# Partitions scoring at most this many titles use dense matrix products
+# (two float64 matrices of this size squared, 32 MB each at 2,000 titles).
+_DENSE_TITLES = 2_000
+
+# Users per dense block.
+_USER_BLOCK = 512
+
 
 def _pairs_of_users(users: np.ndarray, movies: np.ndarray, score: np.ndarray) -> pd.DataFrame:
     """Partial dot products and co-occurrence counts of movie pairs (a < b) for whole users.
@@ -66,28 +73,53 @@ def _pairs_of_users(users: np.ndarray, movies: np.ndarray, score: np.ndarray) ->
     return pd.concat(out, ignore_index=True)
 
 
+def _dense_gram(users: np.ndarray, movies: np.ndarray, score: np.ndarray) -> pd.DataFrame:
+    """Partial Gram entries by matrix products over blocks of users (small catalogues).
+
+    For each block of users, G += A^T A and C += B^T B, where A holds the
+    block's scores and B marks which titles each user scored.
+    """
+    codes, names = pd.factorize(movies, sort=True)
+    ucodes = pd.factorize(users)[0]
+    m = len(names)
+    gram = np.zeros((m, m))
+    shared = np.zeros((m, m))
+    bounds = np.searchsorted(ucodes, np.arange(0, ucodes[-1] + 1 + _USER_BLOCK, _USER_BLOCK))
+    for lo, hi in zip(bounds[:-1], bounds[1:]):
+        if lo == hi:
+            continue
+        rows = ucodes[lo:hi] - ucodes[lo]
+        a = np.zeros((rows[-1] + 1, m))
+        a[rows, codes[lo:hi]] = score[lo:hi]
+        b = np.zeros_like(a)
+        b[rows, codes[lo:hi]] = 1.0
+        gram += a.T @ a
+        shared += b.T @ b
+    ia, ib = np.triu_indices(m, 1)
+    hit = shared[ia, ib] > 0
+    ia, ib = ia[hit], ib[hit]
+    return pd.DataFrame({"movie_a": names[ia], "movie_b": names[ib], "dot": gram[ia, ib],
+                         "shared": shared[ia, ib].astype(np.int64)})
+
+
 def _partial_gram(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Partial Gram entries of one partition whose rows are sorted by user.
 
-    A user's rows may straddle Arrow batches, so the last user of a batch is
-    carried into the next one.
+    The partition's rows are gathered first (a user's rows may straddle Arrow
+    batches).  Small catalogues use dense block matrix products; large ones
+    accumulate sorted pair keys user by user.
     """
-    carry = None
-    for pdf in batches:
-        if carry is not None:
-            pdf = pd.concat([carry, pdf], ignore_index=True)
-        if pdf.empty:
-            continue
-        users = pdf["user_id"].to_numpy()
-        tail = users == users[-1]
-        carry = pdf[tail]
-        body = pdf[~tail]
-        if len(body):
-            yield _pairs_of_users(body["user_id"].to_numpy(), body["movie_id"].to_numpy(),
-                                  body["score"].to_numpy(dtype=float))
-    if carry is not None and len(carry):
-        yield _pairs_of_users(carry["user_id"].to_numpy(), carry["movie_id"].to_numpy(),
-                              carry["score"].to_numpy(dtype=float))
+    frames = [pdf for pdf in batches if len(pdf)]
+    if not frames:
+        return
+    pdf = pd.concat(frames, ignore_index=True)
+    users = pdf["user_id"].to_numpy()
+    movies = pdf["movie_id"].to_numpy()
+    score = pdf["score"].to_numpy(dtype=float)
+    if pd.unique(movies).size <= _DENSE_TITLES:
+        yield _dense_gram(users, movies, score)
+    else:
+        yield _pairs_of_users(users, movies, score)
 
 
 def movie_pair_products(scores: DataFrame, partitions: int | None = None) -> DataFrame:
@@ -97,6 +129,7 @@ def movie_pair_products(scores: DataFrame, partitions: int | None = None) -> Dat
                       & F.col("total_score").isNotNull())
          .select("user_id", "movie_id", F.col("total_score").cast("double").alias("score")))
     by_user = s.repartition(partitions, "user_id") if partitions else s.repartition("user_id")
+    # Sorting keeps every user's rows contiguous for the per-task products.
     partial = by_user.sortWithinPartitions("user_id").mapInPandas(_partial_gram, PARTIAL_SCHEMA)
     return partial.groupBy("movie_a", "movie_b").agg(F.sum("dot").alias("dot"),
                                                      F.sum("shared").alias("shared_users"))

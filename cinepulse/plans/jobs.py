@@ -83,44 +83,39 @@ def interaction_ingest(spark: SparkSession, data_dir: str, as_of: dt.datetime |
 # ---------------------------------------------------------------- activity job
 
 def activity_reports_long(events: DataFrame) -> DataFrame:
-    """The null profile and the three count reports in one long table, from one aggregate.
+    """The null profile and the three count reports in one long table, from one pass.
 
-    One GROUPING SETS aggregate computes every report in a single scan and a
-    single shuffle: the grouping id tells the reports apart (and a stored NULL
-    key from a rolled-up one), and the null counts come from the empty set.
+    The events are aggregated once to the finest grain the reports share
+    (category, type, hour and the three campaign keys) together with their
+    NULL counts.  That base has at most one row per vocabulary combination, so
+    the four reports are rolled up from it without touching the events again:
+    one scan and one shuffle of the large input in total.
     """
-    hour = event_hour(parse_event_time("timestamp"), "UTC").alias("hour")
-    keyed = events.select(*ACTIVITY_FIELDS, hour)
-    sets = [[F.col("movie_category"), F.col("event_type")],
-            [F.col("hour"), F.col("event_type")],
-            [F.col("utm_campaign"), F.col("utm_source"), F.col("utm_medium")],
-            []]
+    ts = parse_event_time("timestamp")
     keys = ["movie_category", "event_type", "hour", "utm_campaign", "utm_source", "utm_medium"]
-    profile = [F.count_if((parse_event_time("timestamp") if c == "timestamp" else F.col(c)).isNull())
-               .alias(f"null_{c}") for c in ACTIVITY_FIELDS]
-    agg = keyed.groupingSets(sets, *keys).agg(
-        F.count("event_type").alias("event_count"), F.grouping_id(*keys).alias("gid"), *profile)
-
-    def gid(grouped: list[str]) -> int:
-        # grouping_id sets the bit of every rolled-up key; the first key is the highest bit.
-        return sum(1 << (len(keys) - 1 - i) for i, k in enumerate(keys) if k not in grouped)
-
-    report = (F.when(F.col("gid") == gid(["movie_category", "event_type"]), F.lit("category_activity"))
-              .when(F.col("gid") == gid(["hour", "event_type"]), F.lit("hourly_activity"))
-              .when(F.col("gid") == gid(["utm_campaign", "utm_source", "utm_medium"]),
-                    F.lit("campaign_performance"))
-              .otherwise(F.lit("null_profile")))
-    counts = agg.withColumn("report", report).persist(StorageLevel.MEMORY_AND_DISK)
-    reports_part = counts.where(F.col("report") != "null_profile").select(
-        "report", F.lit(None).cast("string").alias("column_name"), *keys, "event_count")
-    nulls = counts.where(F.col("report") == "null_profile").select(
-        "report", F.explode(F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(f"null_{c}").alias("n"))
-                                      for c in ACTIVITY_FIELDS])).alias("p"))
-    profile_part = nulls.select("report", F.col("p.column_name").alias("column_name"),
-                                *[F.lit(None).cast("int" if k == "hour" else "string").alias(k) for k in keys],
-                                F.col("p.n").alias("event_count"))
-    return reports_part.unionByName(profile_part).select(*LONG_REPORT_COLUMNS) \
-        .withColumn("hour", F.col("hour").cast("int"))
+    keyed = events.select(*ACTIVITY_FIELDS, ts.alias("event_ts")).select(
+        *ACTIVITY_FIELDS, event_hour("event_ts", "UTC").alias("hour"),
+        F.col("event_ts").isNull().alias("event_ts_missing"))
+    base = keyed.groupBy(*keys).agg(
+        F.count("event_type").alias("event_count"),
+        *[F.count_if(F.col("event_ts_missing") if c == "timestamp" else F.col(c).isNull()).alias(f"null_{c}")
+          for c in ACTIVITY_FIELDS]).persist(StorageLevel.MEMORY_AND_DISK)
+
+    def rollup(name: str, group: list[str]) -> DataFrame:
+        return (base.groupBy(*group).agg(F.sum("event_count").cast("bigint").alias("event_count"))
+                .withColumn("report", F.lit(name)))
+
+    profile = base.agg(*[F.sum(f"null_{c}").cast("bigint").alias(c) for c in ACTIVITY_FIELDS])
+    profile_long = profile.unpivot([], ACTIVITY_FIELDS, "column_name", "event_count") \
+        .withColumn("report", F.lit("null_profile"))
+    parts = [profile_long,
+             rollup("category_activity", ["movie_category", "event_type"]),
+             rollup("hourly_activity", ["hour", "event_type"]),
+             rollup("campaign_performance", ["utm_campaign", "utm_source", "utm_medium"])]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p, allowMissingColumns=True)
+    return out.select(*LONG_REPORT_COLUMNS).withColumn("hour", F.col("hour").cast("int"))
 
 
 def write_activity_snapshots(long_form: DataFrame, root: str, date: str) -> None:

@@ -95,3 +95,31 @@ def test_recommendations_are_unseen_and_ranked(spark, sf_tiny):
         ranks.sort()
         assert [x for x, _ in ranks] == list(range(1, len(ranks) + 1)) and len(ranks) <= 5
         assert all(ranks[i][1] >= ranks[i + 1][1] for i in range(len(ranks) - 1))
+
+
+def test_dense_and_pairwise_kernels_agree_with_brute_force():
+    import numpy as np
+    rng = np.random.default_rng(3)
+    # Made-up sorted (user, movie, score) rows, one busy user among small ones.
+    rows = []
+    for user in range(40):
+        titles = rng.choice(60, size=55 if user == 7 else rng.integers(1, 6), replace=False)
+        rows += [(user, f"M{t:03d}", float(rng.integers(-3, 9))) for t in sorted(titles)]
+    users = np.array([r[0] for r in rows])
+    movies = np.array([r[1] for r in rows], dtype=object)
+    score = np.array([r[2] for r in rows])
+    want = defaultdict(lambda: [0.0, 0])
+    by_user = defaultdict(dict)
+    for u, m, s in rows:
+        by_user[u][m] = s
+    for ms in by_user.values():
+        for a in ms:
+            for b in ms:
+                if a < b:
+                    want[(a, b)][0] += ms[a] * ms[b]
+                    want[(a, b)][1] += 1
+    want = {k: (v[0], v[1]) for k, v in want.items()}
+    for kernel in (similarity._dense_gram, similarity._pairs_of_users):
+        out = kernel(users, movies, score)
+        got = {(a, b): (d, n) for a, b, d, n in out[["movie_a", "movie_b", "dot", "shared"]].itertuples(index=False)}
+        assert got == want, kernel.__name__
