@@ -134,3 +134,28 @@ def test_publish_round_trips_through_the_topic_rules(spark, sf_small):
     decoded = [rules.interaction_fields(v.value) for v in values[:200]]
     assert all(d[3] is None or isinstance(d[3], str) for d in decoded)
     assert all("null" not in v.value for v in values)
+
+
+def test_landing_stream_resumes_without_duplicates(spark):
+    from cinepulse.streaming.ingest import start_landing_stream
+    root = tempfile.mkdtemp(prefix="landing-stream-")
+    paths = jobs.landing_paths(root)
+    src = os.path.join(root, "topic")
+    # Made-up records; the second file redelivers offset 1 of partition 0.
+    spark.createDataFrame([_msg(0, 0, _event(1)), _msg(1, 0, _event(2))], MESSAGE_SCHEMA).coalesce(1) \
+        .write.parquet(os.path.join(src, "f1"))
+
+    def run():
+        stream = spark.readStream.schema(MESSAGE_SCHEMA).option("maxFilesPerTrigger", 1).parquet(src + "/*")
+        start_landing_stream(stream, ACTIVITY, paths, os.path.join(root, "checkpoint"),
+                             lambda b: f"2026-03-01_0{b}-05-00").awaitTermination()
+
+    run()
+    run()  # nothing new: no run is added
+    spark.createDataFrame([_msg(1, 0, _event(2)), _msg(2, 0, _event(3, movie_id=None))], MESSAGE_SCHEMA) \
+        .coalesce(1).write.parquet(os.path.join(src, "f2"))
+    run()
+    landed = landing.scan_landed(spark, paths.landing, ACTIVITY_SCHEMA, keep_empty=True).collect()
+    assert sorted(r.user_id for r in landed) == ["user_id-1", "user_id-2", "user_id-3"]
+    runs = sorted(p for p in os.listdir(paths.landing) if p.startswith("run="))
+    assert runs == ["run=0", "run=1"]
