@@ -159,3 +159,21 @@ def test_landing_stream_resumes_without_duplicates(spark):
     assert sorted(r.user_id for r in landed) == ["user_id-1", "user_id-2", "user_id-3"]
     runs = sorted(p for p in os.listdir(paths.landing) if p.startswith("run="))
     assert runs == ["run=0", "run=1"]
+
+
+def test_activity_end_to_end_equals_reports_over_landable_records(spark, sf_tiny):
+    got = Counter(tuple(r) for r in jobs.activity_end_to_end(spark, sf_tiny).collect())
+    landable = landable_activity(load_table(spark, sf_tiny, "activity_messages"))
+    want = Counter(tuple(r) for r in jobs.activity_reports_long(landable).collect())
+    assert got == want
+
+
+def test_preference_end_to_end_equals_scores_over_landable_records(spark, sf_tiny):
+    from cinepulse.operators.messages import landable_interaction
+    got = Counter(tuple(r) for r in jobs.preference_end_to_end(spark, sf_tiny).collect())
+    landable = landable_interaction(load_table(spark, sf_tiny, "interaction_messages"))
+    assert got == Counter(tuple(r) for r in scores.user_item_scores(landable).collect())
+
+
+def test_score_job_stops_when_no_batch_matches(spark, sf_tiny):
+    assert jobs.preference_score_job(spark, sf_tiny, pattern="1999-01-01_*").isEmpty()
