@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cinepulse.operators import audience, quality, reports
+from cinepulse.operators import audience, engagement, quality, reports
 from cinepulse.plans.oracle_sql import parsed_time, utc_wall, zone_wall
 from cinepulse.schemas import ACTIVITY_FIELDS
 from cinepulse.sources.tables import load_table
@@ -98,6 +98,14 @@ def activity_batch_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.activity_batch_lateness(activity_log(spark, data_dir), 3600)
 
 
+def campaign_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+    return engagement.campaign_funnel(activity_log(spark, data_dir))
+
+
+def user_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return engagement.user_sessions(activity_log(spark, data_dir))
+
+
 def activity_time_parse(spark: SparkSession, data_dir: str) -> DataFrame:
     from cinepulse.functions.times import event_hour, parse_event_time
     from pyspark.sql import functions as F
@@ -251,3 +259,27 @@ UNION ALL
 SELECT 'campaign_performance', NULL, NULL, NULL, NULL, utm_campaign, utm_source, utm_medium, campaign_click_count
 FROM ({CAMPAIGN_PERFORMANCE_SQL})
 """
+
+CAMPAIGN_FUNNEL_SQL = """
+SELECT utm_campaign, utm_source, utm_medium, count(DISTINCT user_id) AS users,
+       count(DISTINCT CASE WHEN event_type = 'movie_click' THEN user_id END) AS clicked,
+       count(DISTINCT CASE WHEN event_type = 'play_start' THEN user_id END) AS started,
+       count(DISTINCT CASE WHEN event_type = 'play_complete' THEN user_id END) AS completed
+FROM activity_log WHERE user_id IS NOT NULL
+GROUP BY utm_campaign, utm_source, utm_medium
+"""
+
+# Sessions the textbook way: a new session wherever the gap to the previous event exceeds 30 minutes.
+USER_SESSIONS_SQL = f"""
+WITH e AS (SELECT user_id, epoch_us({parsed_time()}) AS t FROM activity_log
+           WHERE user_id IS NOT NULL AND {parsed_time()} IS NOT NULL),
+     f AS (SELECT user_id, t, CASE WHEN lag(t) OVER (PARTITION BY user_id ORDER BY t) IS NULL
+                                     OR t - lag(t) OVER (PARTITION BY user_id ORDER BY t) > 1800000000
+                                   THEN 1 ELSE 0 END AS starts FROM e),
+     s AS (SELECT user_id, t, sum(starts) OVER (PARTITION BY user_id ORDER BY t
+                                                ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS session FROM f)
+SELECT user_id, CAST(session AS INTEGER) AS session, make_timestamp(min(t)) AS session_start,
+       make_timestamp(max(t)) AS session_end, count(*) AS events,
+       CAST((max(t) - min(t)) / 1000000 AS DOUBLE) AS duration_seconds
+FROM s GROUP BY user_id, session
+"""
