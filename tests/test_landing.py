@@ -177,3 +177,18 @@ def test_preference_end_to_end_equals_scores_over_landable_records(spark, sf_tin
 
 def test_score_job_stops_when_no_batch_matches(spark, sf_tiny):
     assert jobs.preference_score_job(spark, sf_tiny, pattern="1999-01-01_*").isEmpty()
+
+
+def test_merge_survives_a_failure_before_commit(spark, sf_small):
+    root = tempfile.mkdtemp(prefix="merge-")
+    log = load_table(spark, sf_small, "interaction_log")
+    days = history.landed_dates(log)
+    history.start_score_table(spark, root, log, days[-1])
+    # A merge that wrote its state but died before committing leaves an uncommitted version.
+    partial = scores.score_components(log.where(F.substring("landed_at", 1, 10) == days[-1]))
+    partial.write.parquet(f"{root}/state/v=1")
+    assert history.latest_version(spark, root) == 0
+    assert history.merge_day(spark, root, log, days[-1]) is True
+    assert history.merge_day(spark, root, log, days[-1]) is False
+    got = Counter(tuple(r) for r in history.read_score_table(spark, root).collect())
+    assert got == Counter(tuple(r) for r in scores.user_item_scores(log).collect())
