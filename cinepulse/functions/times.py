@@ -46,7 +46,14 @@ def wall_time(ts: Column | str, tz: str = "UTC") -> Column:
 
 
 def event_hour(ts: Column | str, tz: str = "UTC") -> Column:
-    """Hour of day (0-23) of an instant in zone ``tz``."""
+    """Hour of day (0-23) of an instant in zone ``tz``.
+
+    For UTC the hour comes straight from the epoch microseconds, which skips
+    the zone lookup on every row.
+    """
+    if tz in ("UTC", "Z", "Etc/UTC"):
+        micros = F.unix_micros(_col(ts))
+        return F.pmod(F.floor(micros / F.lit(MICROS_PER_HOUR)), F.lit(24)).cast("int")
     return F.hour(wall_time(ts, tz))
 
 

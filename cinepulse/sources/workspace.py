@@ -40,9 +40,10 @@ def ship_package(spark: SparkSession) -> None:
     """Make this package importable in Python workers (once per session).
 
     Operators that run pandas code inside tasks reference their functions by
-    module, so executors need the package.  It is zipped into the shared
-    folder and added with ``addPyFile``; clusters that install the package on
-    every node can skip this by setting ``cinepulse.shipped=true``.
+    module, so executors need the package.  It is zipped on the driver and
+    handed to ``addPyFile``, which serves the archive to every executor itself;
+    clusters that install the package on every node can skip this by setting
+    ``cinepulse.shipped=true``.
     """
     if spark.conf.get("cinepulse.shipped", "false") == "true":
         return
