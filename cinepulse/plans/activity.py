@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cinepulse.functions.times import event_hour, parse_event_time
 from cinepulse.operators import audience, engagement, quality, reports
 from cinepulse.plans.oracle_sql import parsed_time, utc_wall, zone_wall
 from cinepulse.schemas import ACTIVITY_FIELDS
@@ -107,12 +108,11 @@ def user_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def activity_time_parse(spark: SparkSession, data_dir: str) -> DataFrame:
-    from cinepulse.functions.times import event_hour, parse_event_time
-    from pyspark.sql import functions as F
-    df = activity_log(spark, data_dir).select("timestamp")
+    """Each activity row's time text, its parsed instant and its hour in UTC and in Seoul."""
     ts = parse_event_time("timestamp")
-    return df.select("timestamp", ts.alias("event_ts"),
-                     event_hour(ts, "UTC").alias("hour_utc"), event_hour(ts, "Asia/Seoul").alias("hour_seoul"))
+    return activity_log(spark, data_dir).select(
+        "timestamp", ts.alias("event_ts"), event_hour(ts, "UTC").alias("hour_utc"),
+        event_hour(ts, "Asia/Seoul").alias("hour_seoul"))
 
 
 # DuckDB statements of what each activity report returns, used as its test.

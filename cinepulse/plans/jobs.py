@@ -19,17 +19,14 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cinepulse.functions.json_codec import encode_events
 from cinepulse.functions.times import event_hour, parse_event_time
-from cinepulse.operators import reports, scores
+from cinepulse.operators import scores
 from cinepulse.operators.quality import batch_files
-from cinepulse.schemas import (ACTIVITY_FIELDS, ACTIVITY_SCHEMA, INTERACTION_FIELDS, INTERACTION_SCHEMA,
-                               LABEL_ZONE)
-from cinepulse.sources.landing import (landing_check, list_landed_objects, scan_landed, scan_landed_inferred,
-                                       write_batch)
-from cinepulse.sources.snapshots import publish_table, read_published, read_snapshots, write_snapshot
+from cinepulse.schemas import ACTIVITY_FIELDS, ACTIVITY_SCHEMA, INTERACTION_SCHEMA, LABEL_ZONE
+from cinepulse.sources.landing import landing_check, list_landed_objects, scan_landed
+from cinepulse.sources.snapshots import publish_table, write_snapshot
 from cinepulse.sources.tables import load_table, table_path
-from cinepulse.sources.topics import publish_file_topic, read_file_topic
+from cinepulse.sources.topics import read_file_topic
 from cinepulse.sources.workspace import path_exists, run_folder
 from cinepulse.streaming.ingest import ACTIVITY, INTERACTION, LandingPaths, land_topic
 

@@ -5,8 +5,6 @@ from __future__ import annotations
 import math
 from collections import defaultdict
 
-import pytest
-
 from cinepulse.operators import recommend, similarity
 from cinepulse.plans import preference
 
