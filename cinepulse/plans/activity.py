@@ -12,98 +12,122 @@ from cinepulse.sources.tables import load_table
 
 
 def activity_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The landed activity log table."""
     return load_table(spark, data_dir, "activity_log")
 
 
 def activity_null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Missing values per activity column, unparseable times counted as missing; one row."""
     return reports.null_profile(activity_log(spark, data_dir), ACTIVITY_FIELDS)
 
 
 def category_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Events per (movie_category, event_type), every pair present."""
     return reports.category_activity(activity_log(spark, data_dir))
 
 
 def category_activity_ranked(spark: SparkSession, data_dir: str) -> DataFrame:
+    """category_activity with a gap-free position by count, then keys, for the dated report file."""
     return reports.category_activity_ranked(activity_log(spark, data_dir))
 
 
 def hourly_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Events per UTC hour of day and event type, pooled over all dates."""
     return reports.hourly_activity(activity_log(spark, data_dir), "UTC")
 
 
 def hourly_activity_seoul(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Events per Seoul hour of day and event type, pooled over all dates."""
     return reports.hourly_activity(activity_log(spark, data_dir), "Asia/Seoul")
 
 
 def campaign_performance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Events of every type per (utm_campaign, utm_source, utm_medium)."""
     return reports.campaign_performance(activity_log(spark, data_dir))
 
 
 def campaign_performance_top(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 largest campaign groups in a total order, as the report preview shows them."""
     return reports.campaign_performance_top(activity_log(spark, data_dir), 20)
 
 
 def page_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Events per (page, event_type)."""
     return reports.page_activity(activity_log(spark, data_dir))
 
 
 def campaign_content_performance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Events and ad clicks per campaign and creative (utm_content)."""
     return reports.campaign_content_performance(activity_log(spark, data_dir))
 
 
 def campaign_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Campaign counts with subtotals per (campaign, source), per campaign and a grand total."""
     return reports.campaign_rollup(activity_log(spark, data_dir))
 
 
 def category_hour_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Events per category with one column per UTC hour of day, for a heat map."""
     return reports.category_hour_matrix(activity_log(spark, data_dir))
 
 
 def hourly_window_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Events per calendar UTC hour of event time and event type, as a time series."""
     return reports.hourly_window_activity(activity_log(spark, data_dir))
 
 
 def distinct_users_per_campaign(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact distinct users and all events per campaign, source and medium."""
     return audience.distinct_users_per_campaign(activity_log(spark, data_dir))
 
 
 def approx_distinct_users_per_campaign(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct users per campaign, source and medium (HyperLogLog++, within 5%)."""
     return audience.approx_distinct_users_per_campaign(activity_log(spark, data_dir))
 
 
 def approx_hourly_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct active users per calendar UTC hour of event time."""
     return audience.approx_hourly_active_users(activity_log(spark, data_dir))
 
 
 def activity_user_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per user: events, distinct movies, plays, first and last event time."""
     return audience.activity_user_summary(activity_log(spark, data_dir))
 
 
 def movie_play_completion(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per movie: play starts, completions, clicks and completions per start."""
     return audience.movie_play_completion(activity_log(spark, data_dir))
 
 
 def top_movies_by_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 movies with the most events and their share, which exposes the hot title."""
     return audience.top_movies_by_events(activity_log(spark, data_dir), 20)
 
 
 def repeated_activity_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Events landed more than once with identical content, with copies and batches."""
     return quality.repeated_activity_rows(activity_log(spark, data_dir))
 
 
 def activity_value_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored values that match the vocabulary only after trimming and lower-casing."""
     return quality.activity_value_variants(activity_log(spark, data_dir))
 
 
 def activity_batch_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per landed batch: rows, unparsed times, late and early events and the worst lateness."""
     return quality.activity_batch_lateness(activity_log(spark, data_dir), 3600)
 
 
 def campaign_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per campaign: distinct users and how many clicked, started and completed a play."""
     return engagement.campaign_funnel(activity_log(spark, data_dir))
 
 
 def user_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sessions per user split by 30 minutes without events, with start, end, events and length."""
     return engagement.user_sessions(activity_log(spark, data_dir))
 
 

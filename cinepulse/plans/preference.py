@@ -13,34 +13,42 @@ from cinepulse.sources.tables import load_table
 
 
 def interaction_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The landed interaction log table."""
     return load_table(spark, data_dir, "interaction_log")
 
 
 def user_item_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One preference score per observed (user, movie) over all landed interactions."""
     return scores.user_item_scores(interaction_log(spark, data_dir))
 
 
 def event_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each interaction event's four score parts."""
     return scores.event_scores(interaction_log(spark, data_dir))
 
 
 def score_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The four score-part sums per observed (user, movie)."""
     return scores.score_components(interaction_log(spark, data_dir))
 
 
 def top_scores_preview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first 20 scores by user then movie, as the daily job prints them."""
     return scores.top_scores_preview(user_item_scores(spark, data_dir), 20)
 
 
 def user_top_movies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each user's three best-scored movies, for recommendation shelves."""
     return scores.user_top_movies(user_item_scores(spark, data_dir), 3)
 
 
 def movie_score_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per movie: scored pairs and the count, sum, range, mean and positives of their scores."""
     return scores.movie_score_summary(user_item_scores(spark, data_dir))
 
 
 def daily_user_item_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Scores per Seoul event date, the day's own slice instead of the running total."""
     return scores.daily_user_item_scores(interaction_log(spark, data_dir))
 
 
@@ -59,34 +67,42 @@ def score_change_between_dates(spark: SparkSession, data_dir: str,
 
 
 def interaction_payload_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Interaction events whose payload breaks the event-type rules, with the first rule broken."""
     return quality.interaction_payload_violations(interaction_log(spark, data_dir))
 
 
 def movie_feedback_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per movie: likes, dislikes, like ratio, rating count and mean, positive reviews."""
     return scores.movie_feedback_stats(interaction_log(spark, data_dir))
 
 
 def interaction_null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Missing values per interaction column, unparseable times counted as missing; one row."""
     return reports.null_profile(interaction_log(spark, data_dir), INTERACTION_FIELDS)
 
 
 def interaction_category_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Interaction events per (movie_category, event_type), counted as the activity reports count."""
     return reports.category_activity(interaction_log(spark, data_dir))
 
 
 def approx_score_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per movie: scored pairs and approximate median and 90th percentile of scores."""
     return recommend.approx_score_quantiles(user_item_scores(spark, data_dir))
 
 
 def similar_movies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each movie's ten most similar movies by cosine similarity of user score vectors."""
     return similarity.similar_movies(user_item_scores(spark, data_dir), 10)
 
 
 def movie_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ten unseen movies per user from a collaborative-filtering (ALS) model of the scores."""
     return recommend.movie_recommendations(user_item_scores(spark, data_dir), 10)
 
 
 def interaction_time_parse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each interaction row's time text, parsed instant and Seoul date."""
     ts = parse_event_time("timestamp")
     return interaction_log(spark, data_dir).select(
         "timestamp", ts.alias("event_ts"), snapshot_date(ts, "Asia/Seoul").alias("seoul_date"))
