@@ -124,3 +124,17 @@ def emit_hourly_windows(events: DataFrame, path: str, checkpoint: str, lateness:
     return (hourly_windows(events, lateness).writeStream.outputMode("append").format("parquet")
             .option("path", path).option("checkpointLocation", checkpoint)
             .trigger(availableNow=True).start())
+
+
+def compact_score_table(spark: SparkSession, table: str, batch_id: int) -> None:
+    """Fold a log-structured score table's history into one snapshot row per pair.
+
+    The current scores are written as ``<table>/batch=<batch_id>`` for a batch
+    id the stream has already committed; older batch folders can then be
+    archived by the operator.  Reads stay correct before and after, because the
+    snapshot rows carry the latest batch id of the compacted range.
+    """
+    current = read_score_table(spark, table).withColumn("batch", F.lit(batch_id))
+    staged = f"{table}_compacted/batch={batch_id}"
+    current.write.mode("overwrite").parquet(staged)
+    spark.read.parquet(staged).write.mode("overwrite").parquet(f"{table}/batch={batch_id}")
