@@ -22,6 +22,9 @@ from pyspark.sql import functions as F
 from cinepulse.functions.times import event_hour, parse_event_time
 from cinepulse.operators import scores
 from cinepulse.operators.quality import batch_files
+from cinepulse.plans.activity import ACTIVITY_REPORT_JOB_SQL
+from cinepulse.plans.oracle_sql import USER_ITEM_SCORES_SQL
+from cinepulse.plans.topics import ACTIVITY_LANDABLE_SQL, INTERACTION_LANDABLE_SQL
 from cinepulse.schemas import ACTIVITY_FIELDS, ACTIVITY_SCHEMA, INTERACTION_SCHEMA, LABEL_ZONE
 from cinepulse.sources.landing import landing_check, list_landed_objects, scan_landed
 from cinepulse.sources.snapshots import publish_table, write_snapshot
@@ -229,3 +232,13 @@ def preference_end_to_end(spark: SparkSession, data_dir: str, as_of: dt.datetime
         return _empty_scores(spark)
     interactions = scan_landed(spark, paths.landing, INTERACTION_SCHEMA, keep_empty=True)
     return score_and_publish(spark, interactions, f"{root}/snapshots", as_of, serving_url)
+
+
+# DuckDB statements of what the end-to-end runs return: the reports over the landable topic
+# records, which the CTE puts in place of the landed log.
+def _over_landed(landed_sql: str, log: str, report_sql: str) -> str:
+    return f"WITH {log} AS ({landed_sql}) {report_sql}"
+
+
+ACTIVITY_END_TO_END_SQL = _over_landed(ACTIVITY_LANDABLE_SQL, "activity_log", ACTIVITY_REPORT_JOB_SQL)
+PREFERENCE_END_TO_END_SQL = _over_landed(INTERACTION_LANDABLE_SQL, "interaction_log", USER_ITEM_SCORES_SQL)
