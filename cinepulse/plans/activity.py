@@ -293,17 +293,20 @@ FROM activity_log WHERE user_id IS NOT NULL
 GROUP BY utm_campaign, utm_source, utm_medium
 """
 
-# Sessions the textbook way: a new session wherever the gap to the previous event exceeds 30 minutes.
+# Sessions the textbook way: a new session wherever the gap to the previous event exceeds 30
+# minutes.  Events with the same user and time are collapsed first, so ties cannot be ordered
+# differently by the two windows.
 USER_SESSIONS_SQL = f"""
-WITH e AS (SELECT user_id, epoch_us({parsed_time()}) AS t FROM activity_log
-           WHERE user_id IS NOT NULL AND {parsed_time()} IS NOT NULL),
-     f AS (SELECT user_id, t, CASE WHEN lag(t) OVER (PARTITION BY user_id ORDER BY t) IS NULL
-                                     OR t - lag(t) OVER (PARTITION BY user_id ORDER BY t) > 1800000000
-                                   THEN 1 ELSE 0 END AS starts FROM e),
-     s AS (SELECT user_id, t, sum(starts) OVER (PARTITION BY user_id ORDER BY t
-                                                ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS session FROM f)
+WITH e AS (SELECT user_id, epoch_us({parsed_time()}) AS t, count(*) AS n FROM activity_log
+           WHERE user_id IS NOT NULL AND {parsed_time()} IS NOT NULL GROUP BY 1, 2),
+     f AS (SELECT user_id, t, n, CASE WHEN lag(t) OVER (PARTITION BY user_id ORDER BY t) IS NULL
+                                        OR t - lag(t) OVER (PARTITION BY user_id ORDER BY t) > 1800000000
+                                      THEN 1 ELSE 0 END AS starts FROM e),
+     s AS (SELECT user_id, t, n, sum(starts) OVER (PARTITION BY user_id ORDER BY t
+                                                   ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS session
+           FROM f)
 SELECT user_id, CAST(session AS INTEGER) AS session, make_timestamp(min(t)) AS session_start,
-       make_timestamp(max(t)) AS session_end, count(*) AS events,
+       make_timestamp(max(t)) AS session_end, CAST(sum(n) AS BIGINT) AS events,
        CAST((max(t) - min(t)) / 1000000 AS DOUBLE) AS duration_seconds
 FROM s GROUP BY user_id, session
 """
