@@ -192,3 +192,14 @@ def test_merge_survives_a_failure_before_commit(spark, sf_small):
     assert history.merge_day(spark, root, log, days[-1]) is False
     got = Counter(tuple(r) for r in history.read_score_table(spark, root).collect())
     assert got == Counter(tuple(r) for r in scores.user_item_scores(log).collect())
+
+
+def test_kafka_offsets_resume_after_progress(spark):
+    import json
+    from cinepulse.streaming.ingest import kafka_starting_offsets
+    root = tempfile.mkdtemp(prefix="kafka-")
+    paths = jobs.landing_paths(root)
+    assert kafka_starting_offsets(spark, paths, "activity-events") == "earliest"
+    t = spark.createDataFrame([_msg(4, 0, _event(1)), _msg(9, 2, _event(2))], MESSAGE_SCHEMA)
+    land_topic(spark, t, ACTIVITY, paths, "2026-03-01_10-05-00")
+    assert json.loads(kafka_starting_offsets(spark, paths, "activity-events")) == {"activity-events": {"0": 5, "2": 10}}
