@@ -121,3 +121,10 @@ def test_dense_and_pairwise_kernels_agree_with_brute_force():
         out = kernel(users, movies, score)
         got = {(a, b): (d, n) for a, b, d, n in out[["movie_a", "movie_b", "dot", "shared"]].itertuples(index=False)}
         assert got == want, kernel.__name__
+
+
+def test_dense_ids_are_consecutive_and_stable(spark, sf_small):
+    log = preference.interaction_log(spark, sf_small)
+    ids = recommend.dense_ids(log.repartition(7), "movie_id", "iid").collect()
+    assert sorted(r.iid for r in ids) == list(range(len(ids)))
+    assert len({r.movie_id for r in ids}) == len(ids)
