@@ -16,6 +16,7 @@ def _events(spark, events, user=1, movie="M1"):
     return spark.createDataFrame(rows, SCHEMA)
 
 
+# Made-up event payloads per (user, movie) pair, with the totals worked out by hand.
 CASES = [
     ([("movie_click", None, None, None), ("like_click", None, None, 1), ("rating_submit", 4, None, None),
       ("review_submit", None, 1, None)], 9),

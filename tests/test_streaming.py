@@ -13,6 +13,7 @@ SCHEMA = ("user_id bigint, movie_id string, timestamp string, event_type string,
           "page string, rating int, review int, liked int, landed_at string, source_file string")
 
 
+# Rows below are made up for the tests.
 def _row(user, movie, event_type, rating=None, review=None, liked=None, label="2026-03-02_01-00-00"):
     return (user, movie, "2026-03-01T10:00:00+09:00", event_type, "Drama", "main", rating, review, liked,
             label, f"s3a://pref-landing/landed_at={label}/part-0.csv")

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from cinepulse.functions import times
 
+# Made-up time texts, including deliberately malformed ones.
 CASES = [
     ("2025-05-20T03:16:07.123456", dt.datetime(2025, 5, 20, 3, 16, 7, 123456), 3, 12),
     ("2025-05-20T12:16:07.123456+09:00", dt.datetime(2025, 5, 20, 3, 16, 7, 123456), 3, 12),
