@@ -82,25 +82,28 @@ def interaction_ingest(spark: SparkSession, data_dir: str, as_of: dt.datetime |
 
 # ---------------------------------------------------------------- activity job
 
-def activity_reports_long(events: DataFrame) -> DataFrame:
-    """The null profile and the three count reports in one long table, from one pass.
+REPORT_GRAIN = ["movie_category", "event_type", "hour", "utm_campaign", "utm_source", "utm_medium"]
+
 
-    The events are aggregated once to the finest grain the reports share
-    (category, type, hour and the three campaign keys) together with their
-    NULL counts.  That base has at most one row per vocabulary combination, so
-    the four reports are rolled up from it without touching the events again:
-    one scan and one shuffle of the large input in total.
+def activity_report_base(events: DataFrame) -> DataFrame:
+    """Events aggregated to the finest grain the reports share, with NULL counts per column.
+
+    The grain is (category, type, hour and the three campaign keys), so the
+    result has at most one row per vocabulary combination however many events
+    there are: one scan and one shuffle of the large input.
     """
     ts = parse_event_time("timestamp")
-    keys = ["movie_category", "event_type", "hour", "utm_campaign", "utm_source", "utm_medium"]
     keyed = events.select(*ACTIVITY_FIELDS, ts.alias("event_ts")).select(
         *ACTIVITY_FIELDS, event_hour("event_ts", "UTC").alias("hour"),
         F.col("event_ts").isNull().alias("event_ts_missing"))
-    base = keyed.groupBy(*keys).agg(
+    return keyed.groupBy(*REPORT_GRAIN).agg(
         F.count("event_type").alias("event_count"),
         *[F.count_if(F.col("event_ts_missing") if c == "timestamp" else F.col(c).isNull()).alias(f"null_{c}")
-          for c in ACTIVITY_FIELDS]).persist(StorageLevel.MEMORY_AND_DISK)
+          for c in ACTIVITY_FIELDS])
+
 
+def reports_from_base(base: DataFrame) -> DataFrame:
+    """The null profile and the three count reports, rolled up from the report base, in long form."""
     def rollup(name: str, group: list[str]) -> DataFrame:
         return (base.groupBy(*group).agg(F.sum("event_count").cast("bigint").alias("event_count"))
                 .withColumn("report", F.lit(name)))
@@ -118,6 +121,11 @@ def activity_reports_long(events: DataFrame) -> DataFrame:
     return out.select(*LONG_REPORT_COLUMNS).withColumn("hour", F.col("hour").cast("int"))
 
 
+def activity_reports_long(events: DataFrame) -> DataFrame:
+    """The null profile and the three count reports over ``events`` in one long table."""
+    return reports_from_base(activity_report_base(events))
+
+
 def write_activity_snapshots(long_form: DataFrame, root: str, date: str) -> None:
     """Write the three dated count reports from the long table, counts descending (hourly by hour).
 
@@ -148,7 +156,11 @@ def run_activity_reports(spark: SparkSession, events: DataFrame, snapshot_root:
     """Reports over ``events``: the long table is computed once and written, then the three
     dated snapshots are cut from it for the Seoul date of ``as_of``."""
     out_path = f"{snapshot_root}/report_long_{date_of(as_of)}.parquet"
-    activity_reports_long(events).write.mode("overwrite").parquet(out_path)
+    base = activity_report_base(events).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        reports_from_base(base).write.mode("overwrite").parquet(out_path)
+    finally:
+        base.unpersist()
     long_form = spark.read.parquet(out_path)
     write_activity_snapshots(long_form, snapshot_root, date_of(as_of))
     return long_form
