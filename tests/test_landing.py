@@ -203,3 +203,16 @@ def test_kafka_offsets_resume_after_progress(spark):
     t = spark.createDataFrame([_msg(4, 0, _event(1)), _msg(9, 2, _event(2))], MESSAGE_SCHEMA)
     land_topic(spark, t, ACTIVITY, paths, "2026-03-01_10-05-00")
     assert json.loads(kafka_starting_offsets(spark, paths, "activity-events")) == {"activity-events": {"0": 5, "2": 10}}
+
+
+def test_snapshot_runs_hold_the_last_run_per_date(spark, sf_small):
+    out = history.score_snapshot_write(spark, sf_small)
+    log = load_table(spark, sf_small, "interaction_log")
+    dates = history.landed_dates(log)
+    by_date = {}
+    for r in out.collect():
+        by_date.setdefault(r.snapshot_date, Counter())[(r.user_id, r.movie_id, r.total_score)] += 1
+    first_day = jobs.date_of(dt.datetime.fromisoformat(dates[0] + "T00:00:00+00:00"))
+    want_first = Counter(tuple(r) for r in scores.user_item_scores(log).collect())
+    assert by_date[first_day] == want_first  # rerun of the first date over everything landed
+    assert jobs.date_of(dt.datetime.fromisoformat(dates[-1] + "T00:00:00+00:00")) not in by_date  # last run empty
