@@ -121,6 +121,11 @@ def activity_batch_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.activity_batch_lateness(activity_log(spark, data_dir), 3600)
 
 
+def late_event_share_by_source(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per tracking source: timed events, events landed over an hour late, and their share."""
+    return quality.late_event_share_by_source(activity_log(spark, data_dir), 3600)
+
+
 def campaign_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per campaign: distinct users and how many clicked, started and completed a play."""
     return engagement.campaign_funnel(activity_log(spark, data_dir))
@@ -310,3 +315,12 @@ SELECT user_id, CAST(session AS INTEGER) AS session, make_timestamp(min(t)) AS s
        CAST((max(t) - min(t)) / 1000000 AS DOUBLE) AS duration_seconds
 FROM s GROUP BY user_id, session
 """
+
+LATE_EVENT_SHARE_BY_SOURCE_SQL = f"""
+SELECT utm_source, count(*) AS events, count(*) FILTER (WHERE late) AS late_events,
+       CAST(count(*) FILTER (WHERE late) AS DOUBLE) / count(*) AS late_share
+FROM (SELECT utm_source, epoch_us(timezone('Asia/Seoul', TRY_STRPTIME(landed_at, '%Y-%m-%d_%H-%M-%S')))
+                         - epoch_us({parsed_time()}) > 3600000000 AS late
+      FROM activity_log WHERE {parsed_time()} IS NOT NULL) t
+GROUP BY utm_source
+"""
