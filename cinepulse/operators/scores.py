@@ -159,3 +159,19 @@ def score_change_between_dates(df: DataFrame, first_date: str | F.Column, second
                     F.when(F.col("n1") == 0, F.lit("new")).otherwise(F.lit("changed")).alias("status"),
                     F.when(F.col("n1") > 0, F.col("old_score")).alias("old_score"),
                     "new_score"))
+
+
+def movie_score_trend(daily: DataFrame) -> DataFrame:
+    """Per movie and event date: scored pairs, the day's mean pair score, and its change from the
+    movie's previous scored day.
+
+    ``daily`` is the per-day score slice (``daily_user_item_scores``).  The window
+    runs over one row per (movie, day), so its size follows the calendar, not
+    the event volume.
+    """
+    kept = daily.where(F.col("movie_id").isNotNull() & F.col("event_date").isNotNull()
+                       & F.col("total_score").isNotNull())
+    per_day = kept.groupBy("movie_id", "event_date").agg(
+        F.count(F.lit(1)).alias("pairs"), F.avg("total_score").cast("double").alias("mean_score"))
+    w = Window.partitionBy("movie_id").orderBy("event_date")
+    return per_day.withColumn("change", F.col("mean_score") - F.lag("mean_score").over(w))

@@ -86,6 +86,11 @@ def interaction_category_activity(spark: SparkSession, data_dir: str) -> DataFra
     return reports.category_activity(interaction_log(spark, data_dir))
 
 
+def movie_score_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per movie and Seoul event date: the day's mean pair score and its change from the previous day."""
+    return scores.movie_score_trend(daily_user_item_scores(spark, data_dir))
+
+
 def approx_score_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per movie: scored pairs and approximate median and 90th percentile of scores."""
     return recommend.approx_score_quantiles(user_item_scores(spark, data_dir))
@@ -229,3 +234,12 @@ FROM s2 LEFT JOIN (SELECT *, 1 AS present FROM s1) s1
   ON s1.user_id IS NOT DISTINCT FROM s2.user_id AND s1.movie_id IS NOT DISTINCT FROM s2.movie_id
 WHERE s1.present IS NULL OR s1.score IS DISTINCT FROM s2.score
 """
+
+MOVIE_SCORE_TREND_SQL = f"""
+SELECT movie_id, event_date, pairs, mean_score,
+       mean_score - lag(mean_score) OVER (PARTITION BY movie_id ORDER BY event_date) AS change
+FROM (SELECT movie_id, event_date, count(*) AS pairs, avg(total_score) AS mean_score
+      FROM ({DAILY_USER_ITEM_SCORES_SQL}) d
+      WHERE movie_id IS NOT NULL AND event_date IS NOT NULL AND total_score IS NOT NULL
+      GROUP BY movie_id, event_date) t
+"""
