@@ -216,3 +216,19 @@ def test_snapshot_runs_hold_the_last_run_per_date(spark, sf_small):
     want_first = Counter(tuple(r) for r in scores.user_item_scores(log).collect())
     assert by_date[first_day] == want_first  # rerun of the first date over everything landed
     assert jobs.date_of(dt.datetime.fromisoformat(dates[-1] + "T00:00:00+00:00")) not in by_date  # last run empty
+
+
+def test_compaction_rerun_replaces_only_its_dates(spark, sf_small):
+    path = os.path.join(tempfile.mkdtemp(prefix="compact-"), "activity")
+    log = load_table(spark, sf_small, "activity_log")
+    history.compact_landed(log, path)
+    dates = sorted(r[0] for r in log.select(F.substring("landed_at", 1, 10)).distinct().collect())
+    first = dates[0]
+    # Rerun the first date with only its rows of one event type: that date shrinks, the others stay.
+    subset = log.where((F.substring("landed_at", 1, 10) == first) & (F.col("event_type") == "play_start"))
+    history.compact_landed(subset, path)
+    back = spark.read.parquet(path)
+    counts = {r[0]: r[1] for r in back.groupBy(F.col("landed_date").cast("string")).count().collect()}
+    assert counts[first] == subset.count()
+    for d in dates[1:]:
+        assert counts[d] == log.where(F.substring("landed_at", 1, 10) == d).count()
