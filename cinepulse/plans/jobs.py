@@ -57,6 +57,7 @@ def _now() -> dt.datetime:
 
 
 def landing_paths(root: str) -> LandingPaths:
+    """Landing, quarantine and progress folders of one landing consumer under ``root``."""
     return LandingPaths(f"{root}/landing", f"{root}/quarantine", f"{root}/progress")
 
 
