@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cinepulse.functions.times import parse_event_time
+from cinepulse.functions.times import parse_event_time, wall_time
 
 CAMPAIGN_KEYS = ("utm_campaign", "utm_source", "utm_medium")
 
@@ -61,3 +61,24 @@ def user_sessions(df: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> Data
         F.timestamp_micros("start_us").alias("session_start"), F.timestamp_micros("end_us").alias("session_end"),
         F.col("events").cast("bigint").alias("events"),
         ((F.col("end_us") - F.col("start_us")) / 1_000_000).cast("double").alias("duration_seconds"))
+
+
+def retention_cohorts(df: DataFrame) -> DataFrame:
+    """Users grouped by the UTC week (starting Monday) they were first seen, and how many of
+    each cohort were active again 0, 1, 2, ... weeks later, with the retained share.
+
+    Events are reduced to distinct (user, week) pairs before anything is
+    grouped by user, so a busy account contributes a few rows, not its events.
+    """
+    ts = parse_event_time("timestamp")
+    week = F.to_date(F.date_trunc("week", wall_time(ts, "UTC")))
+    active = (df.select("user_id", week.alias("week"))
+              .where(F.col("user_id").isNotNull() & F.col("week").isNotNull()).distinct())
+    first = active.groupBy("user_id").agg(F.min("week").alias("cohort"))
+    offsets = active.join(first, "user_id").select(
+        "cohort", (F.datediff("week", "cohort") / 7).cast("int").alias("week_offset"))
+    counts = offsets.groupBy("cohort", "week_offset").agg(F.count(F.lit(1)).alias("users"))
+    sizes = counts.where(F.col("week_offset") == 0).select("cohort", F.col("users").alias("cohort_users"))
+    return (counts.join(sizes, "cohort")
+            .select(F.date_format("cohort", "yyyy-MM-dd").alias("cohort_week"), "week_offset", "users",
+                    "cohort_users", (F.col("users") / F.col("cohort_users")).cast("double").alias("retention")))

@@ -126,6 +126,11 @@ def late_event_share_by_source(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.late_event_share_by_source(activity_log(spark, data_dir), 3600)
 
 
+def retention_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weekly first-seen cohorts of activity users and the share active again in later weeks."""
+    return engagement.retention_cohorts(activity_log(spark, data_dir))
+
+
 def campaign_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per campaign: distinct users and how many clicked, started and completed a play."""
     return engagement.campaign_funnel(activity_log(spark, data_dir))
@@ -324,3 +329,14 @@ FROM (SELECT utm_source, epoch_us(timezone('Asia/Seoul', TRY_STRPTIME(landed_at,
       FROM activity_log WHERE {parsed_time()} IS NOT NULL) t
 GROUP BY utm_source
 """
+
+RETENTION_COHORTS_SQL = f"""
+WITH a AS (SELECT DISTINCT user_id, CAST(date_trunc('week', {utc_wall(parsed_time())}) AS DATE) AS week
+           FROM activity_log WHERE user_id IS NOT NULL AND {parsed_time()} IS NOT NULL),
+     f AS (SELECT user_id, min(week) AS cohort FROM a GROUP BY user_id),
+     c AS (SELECT cohort, CAST((a.week - f.cohort) / 7 AS INTEGER) AS week_offset, count(*) AS users
+           FROM a JOIN f USING (user_id) GROUP BY 1, 2)
+SELECT strftime(c.cohort, '%Y-%m-%d') AS cohort_week, c.week_offset, c.users, s.users AS cohort_users,
+       CAST(c.users AS DOUBLE) / s.users AS retention
+FROM c JOIN c s ON s.cohort = c.cohort AND s.week_offset = 0
+"""
