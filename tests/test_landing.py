@@ -127,13 +127,23 @@ def test_compaction_keeps_every_row(spark, sf_small):
 
 
 def test_publish_round_trips_through_the_topic_rules(spark, sf_small):
-    from tests import rules
-    values = history.interaction_publish(spark, sf_small).collect()
-    log = load_table(spark, sf_small, "interaction_log").collect()
-    assert len(values) == len(log)
-    decoded = [rules.interaction_fields(v.value) for v in values[:200]]
-    assert all(d[3] is None or isinstance(d[3], str) for d in decoded)
-    assert all("null" not in v.value for v in values)
+    from cinepulse.functions.times import parse_event_time
+    from cinepulse.operators.messages import decode_interaction
+    from cinepulse.schemas import INTERACTION_FIELDS
+    values = history.interaction_publish(spark, sf_small)
+    log = load_table(spark, sf_small, "interaction_log")
+    assert values.where(F.col("value").contains("null")).isEmpty()
+    records = values.select(F.lit(0).alias("topic_partition"), F.lit(0).cast("bigint").alias("msg_offset"), "value")
+    decoded = decode_interaction(records)
+    assert decoded.where(F.col("reason").isNotNull()).isEmpty()
+
+    def as_instants(df):
+        return df.select(*[parse_event_time(c).alias(c) if c == "timestamp" else F.col(c)
+                           for c in INTERACTION_FIELDS])
+
+    got = Counter(tuple(r) for r in as_instants(decoded).collect())
+    want = Counter(tuple(r) for r in as_instants(log).collect())
+    assert got == want
 
 
 def test_landing_stream_resumes_without_duplicates(spark):
