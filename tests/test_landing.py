@@ -242,3 +242,14 @@ def test_compaction_rerun_replaces_only_its_dates(spark, sf_small):
     assert counts[first] == subset.count()
     for d in dates[1:]:
         assert counts[d] == log.where(F.substring("landed_at", 1, 10) == d).count()
+
+
+def test_rewriting_a_batch_replaces_it(spark):
+    root = tempfile.mkdtemp(prefix="rewrite-")
+    # Made-up rows for two versions of one batch.
+    first = spark.createDataFrame([tuple(f"a{i}" for i in range(10))] * 3, ACTIVITY_SCHEMA)
+    second = spark.createDataFrame([tuple(f"b{i}" for i in range(10))], ACTIVITY_SCHEMA)
+    landing.write_batch(first, f"{root}/run=0", ACTIVITY_FIELDS, "2026-03-01_10-05-00")
+    landing.write_batch(second, f"{root}/run=0", ACTIVITY_FIELDS, "2026-03-01_11-05-00")
+    back = landing.scan_landed(spark, root, ACTIVITY_SCHEMA).collect()
+    assert [tuple(r) for r in back] == [tuple(f"b{i}" for i in range(10))]
