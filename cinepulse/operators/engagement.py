@@ -82,3 +82,31 @@ def retention_cohorts(df: DataFrame) -> DataFrame:
     return (counts.join(sizes, "cohort")
             .select(F.date_format("cohort", "yyyy-MM-dd").alias("cohort_week"), "week_offset", "users",
                     "cohort_users", (F.col("users") / F.col("cohort_users")).cast("double").alias("retention")))
+
+
+def campaign_reach_overlap(df: DataFrame) -> DataFrame:
+    """Per pair of campaigns (exact non-NULL utm_campaign values, a < b): users reached by each,
+    users reached by both, and the Jaccard overlap.
+
+    Each user is reduced to the set of campaigns that reached it (at most one
+    entry per campaign value), users are counted per distinct set, and only
+    that small table of sets is expanded into campaign pairs, weighted by its
+    user counts.  No pair rows are produced per user.
+    """
+    reached = (df.where(F.col("user_id").isNotNull() & F.col("utm_campaign").isNotNull())
+               .select("user_id", "utm_campaign").distinct())
+    sets = (reached.groupBy("user_id").agg(F.array_sort(F.collect_set("utm_campaign")).alias("campaigns"))
+            .groupBy("campaigns").agg(F.count(F.lit(1)).alias("users")))
+    singles = (sets.select(F.explode("campaigns").alias("campaign"), "users")
+               .groupBy("campaign").agg(F.sum("users").alias("reached")))
+    pairs = (sets.select(F.posexplode("campaigns").alias("i", "campaign_a"), "campaigns", "users")
+             .select("campaign_a", F.explode(F.slice("campaigns", F.col("i") + 2, F.size("campaigns")))
+                     .alias("campaign_b"), "users")
+             .groupBy("campaign_a", "campaign_b").agg(F.sum("users").alias("users_both")))
+    a = singles.select(F.col("campaign").alias("campaign_a"), F.col("reached").alias("users_a"))
+    b = singles.select(F.col("campaign").alias("campaign_b"), F.col("reached").alias("users_b"))
+    return (pairs.join(a, "campaign_a").join(b, "campaign_b")
+            .select("campaign_a", "campaign_b", F.col("users_a").cast("bigint"), F.col("users_b").cast("bigint"),
+                    F.col("users_both").cast("bigint"),
+                    (F.col("users_both") / (F.col("users_a") + F.col("users_b") - F.col("users_both")))
+                    .cast("double").alias("jaccard")))

@@ -131,6 +131,11 @@ def retention_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
     return engagement.retention_cohorts(activity_log(spark, data_dir))
 
 
+def campaign_reach_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per pair of campaigns: users reached by each, by both, and their Jaccard overlap."""
+    return engagement.campaign_reach_overlap(activity_log(spark, data_dir))
+
+
 def campaign_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per campaign: distinct users and how many clicked, started and completed a play."""
     return engagement.campaign_funnel(activity_log(spark, data_dir))
@@ -340,3 +345,14 @@ SELECT strftime(c.cohort, '%Y-%m-%d') AS cohort_week, c.week_offset, c.users, s.
        CAST(c.users AS DOUBLE) / s.users AS retention
 FROM c JOIN c s ON s.cohort = c.cohort AND s.week_offset = 0
 """
+
+CAMPAIGN_REACH_OVERLAP_SQL = """
+WITH r AS (SELECT DISTINCT user_id, utm_campaign FROM activity_log
+           WHERE user_id IS NOT NULL AND utm_campaign IS NOT NULL),
+     n AS (SELECT utm_campaign, count(*) AS reached FROM r GROUP BY utm_campaign),
+     p AS (SELECT x.utm_campaign AS campaign_a, y.utm_campaign AS campaign_b, count(*) AS users_both
+           FROM r x JOIN r y ON x.user_id = y.user_id AND x.utm_campaign < y.utm_campaign GROUP BY 1, 2)
+SELECT p.campaign_a, p.campaign_b, na.reached AS users_a, nb.reached AS users_b, p.users_both,
+       CAST(p.users_both AS DOUBLE) / (na.reached + nb.reached - p.users_both) AS jaccard
+FROM p JOIN n na ON na.utm_campaign = p.campaign_a JOIN n nb ON nb.utm_campaign = p.campaign_b
+"""
