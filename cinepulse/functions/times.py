@@ -20,6 +20,8 @@ BATCH_LABEL_FORMAT = "yyyy-MM-dd_HH-mm-ss"
 DATE_FORMAT = "yyyy-MM-dd"
 
 MICROS_PER_HOUR = 3_600_000_000
+MICROS_PER_DAY = 86_400_000_000
+_UTC_NAMES = ("UTC", "Z", "Etc/UTC")
 
 
 def _col(c: Column | str) -> Column:
@@ -41,36 +43,58 @@ def parse_event_time(text: Column | str) -> Column:
 
 
 def wall_time(ts: Column | str, tz: str = "UTC") -> Column:
-    """Instant -> TIMESTAMP_NTZ wall-clock time in zone ``tz``."""
+    """Instant -> TIMESTAMP_NTZ wall-clock time in zone ``tz`` (for display and calendar truncation)."""
     return F.convert_timezone(F.current_timezone(), F.lit(tz), _col(ts).cast("timestamp_ntz"))
 
 
-def event_hour(ts: Column | str, tz: str = "UTC") -> Column:
-    """Hour of day (0-23) of an instant in zone ``tz``.
+def _local_micros(ts: Column | str, tz: str) -> Column:
+    """Epoch microseconds of the wall-clock time in ``tz`` read as if it were UTC.
 
-    For UTC the hour comes straight from the epoch microseconds, which skips
-    the zone lookup on every row.
+    ``from_utc_timestamp`` maps the instant to its wall time with the zone's
+    rules, so nothing here depends on the session time zone.
     """
-    if tz in ("UTC", "Z", "Etc/UTC"):
-        micros = F.unix_micros(_col(ts))
-        return F.pmod(F.floor(micros / F.lit(MICROS_PER_HOUR)), F.lit(24)).cast("int")
-    return F.hour(wall_time(ts, tz))
+    if tz in _UTC_NAMES:
+        return F.unix_micros(_col(ts))
+    return F.unix_micros(F.from_utc_timestamp(_col(ts), tz))
+
+
+def event_hour(ts: Column | str, tz: str = "UTC") -> Column:
+    """Hour of day (0-23) of an instant in zone ``tz``, by epoch arithmetic on its wall time."""
+    return F.pmod(F.floor(_local_micros(ts, tz) / F.lit(MICROS_PER_HOUR)), F.lit(24)).cast("int")
+
+
+def local_date(ts: Column | str, tz: str = "UTC") -> Column:
+    """Calendar date (DATE) of an instant in zone ``tz``."""
+    return F.date_from_unix_date(F.floor(_local_micros(ts, tz) / F.lit(MICROS_PER_DAY)).cast("int"))
 
 
 def batch_label(ts: Column | str, tz: str = "Asia/Seoul") -> Column:
-    """Instant -> batch label ``yyyy-MM-dd_HH-mm-ss`` in zone ``tz``."""
-    return F.date_format(wall_time(ts, tz), BATCH_LABEL_FORMAT)
+    """Instant -> batch label ``yyyy-MM-dd_HH-mm-ss`` in zone ``tz`` (seconds truncated)."""
+    seconds = F.pmod(F.floor(_local_micros(ts, tz) / F.lit(1_000_000)), F.lit(86_400))
+
+    def two(c: Column) -> Column:
+        return F.lpad(c.cast("string"), 2, "0")
+
+    return F.concat(local_date(ts, tz).cast("string"), F.lit("_"),
+                    two(F.floor(seconds / 3600)), F.lit("-"), two(F.floor(F.pmod(seconds, 3600) / 60)), F.lit("-"),
+                    two(F.pmod(seconds, 60)))
 
 
 def snapshot_date(ts: Column | str, tz: str = "Asia/Seoul") -> Column:
     """Instant -> calendar date ``yyyy-MM-dd`` in zone ``tz``."""
-    return F.date_format(wall_time(ts, tz), DATE_FORMAT)
+    return local_date(ts, tz).cast("string")
+
+
+def week_start(ts: Column | str, tz: str = "UTC") -> Column:
+    """Monday of the calendar week (DATE) of an instant in zone ``tz``."""
+    day = local_date(ts, tz)
+    return F.date_sub(day, F.pmod(F.dayofweek(day) + 5, 7))
 
 
 def label_instant(label: Column | str, tz: str = "Asia/Seoul") -> Column:
-    """Batch label (wall-clock time in ``tz``) -> TIMESTAMP instant."""
-    ntz = F.try_to_timestamp(_col(label), F.lit(BATCH_LABEL_FORMAT)).cast("timestamp_ntz")
-    return F.convert_timezone(F.lit(tz), F.current_timezone(), ntz).cast("timestamp")
+    """Batch label (wall-clock time in ``tz``) -> TIMESTAMP instant; malformed labels give NULL."""
+    as_utc = F.try_to_timestamp(F.concat(_col(label), F.lit("Z")), F.lit(BATCH_LABEL_FORMAT + "X"))
+    return F.to_utc_timestamp(as_utc, tz)
 
 
 def hour_start(ts: Column | str) -> Column:

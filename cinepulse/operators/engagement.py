@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cinepulse.functions.times import parse_event_time, wall_time
+from cinepulse.functions.times import parse_event_time, week_start
 
 CAMPAIGN_KEYS = ("utm_campaign", "utm_source", "utm_medium")
 
@@ -71,7 +71,7 @@ def retention_cohorts(df: DataFrame) -> DataFrame:
     grouped by user, so a busy account contributes a few rows, not its events.
     """
     ts = parse_event_time("timestamp")
-    week = F.to_date(F.date_trunc("week", wall_time(ts, "UTC")))
+    week = week_start(ts, "UTC")
     active = (df.select("user_id", week.alias("week"))
               .where(F.col("user_id").isNotNull() & F.col("week").isNotNull()).distinct())
     first = active.groupBy("user_id").agg(F.min("week").alias("cohort"))

@@ -51,3 +51,20 @@ def test_hour_start_truncates_to_the_utc_hour(spark):
     row = df.select(F.date_format(times.wall_time(times.hour_start(times.parse_event_time("t")), "UTC"),
                                   "yyyy-MM-dd HH:mm:ss").alias("h")).first()
     assert row.h == "2025-05-20 03:00:00"
+
+
+def test_fields_ignore_the_session_zone_at_a_clock_change(spark):
+    # 08:30Z and 09:30Z on 2026-11-01 are both 01:30 in Los Angeles (the autumn clock change).
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    try:
+        df = spark.createDataFrame([("2026-11-01T08:30:00Z",), ("2026-11-01T09:30:00Z",)], "t string")
+        ts = times.parse_event_time("t")
+        rows = df.select(times.event_hour(ts, "UTC").alias("h"), times.event_hour(ts, "Asia/Seoul").alias("hs"),
+                         times.batch_label(ts).alias("label"), times.snapshot_date(ts).alias("d"),
+                         times.batch_label(times.label_instant(times.batch_label(ts))).alias("again")).collect()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert [(r.h, r.hs, r.label, r.d) for r in rows] == [
+        (8, 17, "2026-11-01_17-30-00", "2026-11-01"), (9, 18, "2026-11-01_18-30-00", "2026-11-01")]
+    assert [r.again for r in rows] == [r.label for r in rows]
