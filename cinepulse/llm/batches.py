@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cinepulse.sources.workspace import ship_package
+from cinepulse.sources.workspace import run_folder, ship_package
 
 #: Most characters of text that a task works on at once; a longer single text is worked on alone.
 BATCH_CHARS = 4_000_000
@@ -51,3 +51,10 @@ def map_texts(docs: DataFrame, keep: list[str | Column],
                     [*(f.name for f in kept), *made])
 
     return source.mapInArrow(run, out)
+
+
+def stored(df: DataFrame, purpose: str) -> DataFrame:
+    """``df`` written to the shared folder and read back: computed once, and safe from lost executors."""
+    path = run_folder(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
