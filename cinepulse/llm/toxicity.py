@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from cinepulse.llm.batches import map_texts
 from cinepulse.llm.language_id import LanguageModel, labelled_texts
-from cinepulse.llm.words import hashed_words
+from cinepulse.llm.words import padded_buckets
 from cinepulse.sources.tables import load_table
 
 #: Labelled texts of each class that the classifier learns from.
@@ -35,17 +35,6 @@ BUCKETS, EMBEDDING, FILTERS, WIDTHS = 1 << 22, 8, 8, (1, 2, 3)
 EPOCHS, BATCH, RATE, DECAY = 4, 64, 0.02, 1e-4
 
 
-def word_buckets(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-    """Hash buckets of all words, every text followed by padding (bucket 0), and where each text starts."""
-    hashes, counts = hashed_words(texts)
-    padding = max(WIDTHS)
-    starts = np.cumsum(counts + padding) - counts - padding
-    ids = np.zeros(int(counts.sum()) + padding * len(texts), np.int64)
-    places = np.arange(len(hashes)) + np.repeat(np.arange(len(texts)) * padding, counts)
-    ids[places] = 1 + (hashes % np.uint64(BUCKETS - 1)).astype(np.int64)
-    return ids, starts
-
-
 @dataclass
 class TextClassifier:
     """Hashed embeddings, convolutions with max pooling, and a logistic output."""
@@ -67,7 +56,7 @@ class TextClassifier:
     def train(cls, texts: list[str], labels: np.ndarray, seed: int = 7) -> TextClassifier:
         """Fit with Adagrad on class-balanced gradients; the pooled maximum passes each gradient on."""
         rng = np.random.default_rng(seed)
-        buckets, starts = word_buckets(texts)
+        buckets, starts, _ = padded_buckets(texts, BUCKETS, max(WIDTHS))
         ends = np.append(starts[1:], len(buckets))
         text_words = np.unique(np.repeat(np.arange(len(texts)), ends - starts) * BUCKETS + buckets)
         found, place = np.unique(text_words % BUCKETS, return_inverse=True)
@@ -157,7 +146,7 @@ class TextClassifier:
         """Log-odds of the positive class for each whole text."""
         if not texts:
             return np.zeros(0)
-        buckets, starts = word_buckets(texts)
+        buckets, starts, _ = padded_buckets(texts, BUCKETS, max(WIDTHS))
         pooled, _ = self._pool(self._rows_of(buckets), starts)
         return (pooled @ self.weights + self.intercept).astype(np.float64)
 

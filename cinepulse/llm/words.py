@@ -39,3 +39,16 @@ def hashed_words(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
     hashes ^= hashes >> np.uint64(29)
     text_ends = np.cumsum([len(e) + 1 for e in encoded]) if encoded else np.zeros(0, np.int64)
     return hashes, np.diff(np.searchsorted(starts, text_ends), prepend=0)
+
+
+def padded_buckets(texts: list[str], buckets: int, padding: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hash buckets (1 to ``buckets`` - 1) of all words, with ``padding`` zeros after every text.
+
+    Also returns where each text starts and its number of words.
+    """
+    hashes, counts = hashed_words(texts)
+    starts = np.cumsum(counts + padding) - counts - padding
+    stream = np.zeros(int(counts.sum()) + padding * len(texts), np.int64)
+    places = np.arange(len(hashes)) + np.repeat(np.arange(len(texts)) * padding, counts)
+    stream[places] = 1 + (hashes % np.uint64(buckets - 1)).astype(np.int64)
+    return stream, starts, counts
