@@ -18,6 +18,7 @@ between are encoded once and remembered.
 from __future__ import annotations
 
 import os
+from ast import literal_eval
 from collections.abc import Iterator
 from functools import lru_cache
 from itertools import accumulate
@@ -277,9 +278,7 @@ def _encode_giants(texts: DataFrame, model: str, chunk_chars: int) -> DataFrame:
             yield pa.RecordBatch.from_arrays([batch.column("row"), batch.column("chunk"), pa.array(made, pa.string())],
                                              ["row", "chunk", "matrix"])
 
-    def settle(key, table: pa.Table) -> pa.Table:
-        from ast import literal_eval
-
+    def settle(table: pa.Table) -> pa.Table:
         table = table.sort_by("chunk")
         states = border_path([literal_eval(m) for m in table.column("matrix").to_pylist()])
         return pa.table({"row": table.column("row"), "chunk": table.column("chunk"),

@@ -12,8 +12,9 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from cinepulse.llm import language_id, packing, toxicity
+from cinepulse.llm import language_id, packing, secrets, simhash, toxicity
 from cinepulse.llm.tokenizing import tokenizer_file
 from cinepulse.sources.tables import load_table
 from cinepulse.sources.workspace import run_folder
@@ -29,6 +30,17 @@ def drop_unidentified(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
     return language_id.keep_identified(docs)
 
 
+def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """One document of each group of near duplicates."""
+    return simhash.keep_one_per_group(docs)
+
+
+def mask_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """All documents, with credentials replaced in the text and ``n_chars`` counted anew."""
+    masked = secrets.mask_documents(docs)
+    return masked.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else masked
+
+
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Token pieces of all documents with their places in the training sequences."""
     return packing.pack_documents(docs, tokenizer_file(packing.TOKENIZER))
@@ -37,6 +49,8 @@ def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
 STAGES: list[tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]] = [
     ("toxicity", drop_toxic),
     ("language", drop_unidentified),
+    ("near_duplicates", drop_near_duplicates),
+    ("secrets", mask_secrets),
     ("packing", pack_sequences),
 ]
 
