@@ -35,7 +35,7 @@ FILE_OPTIONS = {
     "parquet.page.row.count.limit": "2000",
     "parquet.dictionary.page.size": str(1 << 20),
     **{f"parquet.enable.dictionary#{name}": "false" for name in ("doc_id", "part", "part_start", "n_tokens")},
-    "compression": "zstd",
+    "compression": "lz4_raw",
 }
 
 

@@ -4,13 +4,13 @@ from __future__ import annotations
 
 import os
 import re
+from array import array
 from functools import lru_cache
 
-import numpy as np
 from tokenizers import Tokenizer
 
-#: Words and word parts whose ids a worker process remembers.
-REMEMBERED_WORDS = 600_000
+#: Words of a generation whose ids a worker process remembers.
+REMEMBERED_WORDS = 400_000
 #: Longest word that is remembered, in characters.
 LONGEST_REMEMBERED = 40
 
@@ -55,39 +55,43 @@ def words_between_spaces(text: str) -> list[str]:
 
 
 class WordTokens(dict):
-    """Ids of a word as little-endian unsigned 32-bit integers, encoded when first asked for."""
+    """Ids of a word as little-endian unsigned 32-bit integers, encoded when first asked for.
+
+    When full, the words become the older generation; those still in use move
+    back from there and the others are forgotten with the next one.
+    """
 
     def __init__(self, path: str):
         super().__init__()
         tokenizer = Tokenizer.from_file(path)
         self._normalizer, self._splitter, self._model = tokenizer.normalizer, tokenizer.pre_tokenizer, tokenizer.model
-        self._parts: dict[str, bytes] = {}
+        self._older: dict[str, bytes] = {}
         # a tokenizer that drops white space encodes the words between it on their own
         self._split = words_between_spaces if not len(tokenizer.encode(" ", add_special_tokens=False).ids) else words_with_spaces
 
     def __missing__(self, word: str) -> bytes:
-        letters = word.rstrip(_PUNCTUATION)
-        if letters.removeprefix(" ").isalpha() and max(letters) < _SIMPLE_LETTERS:
-            spelled = (letters.lower() if self._normalizer else letters).encode().decode("latin-1").translate(_SPELLING)
-            ids = self._part(spelled) + (self[word[len(letters):]] if len(letters) < len(word) else b"")
-        else:
-            text = self._normalizer.normalize_str(word) if self._normalizer else word
-            ids = b"".join(self._part(part) for part, _ in self._splitter.pre_tokenize_str(text))
+        ids = self._older.get(word)
+        if ids is None:
+            ids = self._encode_word(word)
         if len(word) <= LONGEST_REMEMBERED:
             if len(self) >= REMEMBERED_WORDS:
+                self._older = dict(self)
                 self.clear()
             self[word] = ids
         return ids
 
-    def _part(self, part: str) -> bytes:
-        ids = self._parts.get(part)
-        if ids is None:
-            ids = np.array([t.id for t in self._model.tokenize(part)], "<u4").tobytes()
-            if len(part) <= LONGEST_REMEMBERED:
-                if len(self._parts) >= REMEMBERED_WORDS:
-                    self._parts.clear()
-                self._parts[part] = ids
-        return ids
+    def _encode_word(self, word: str) -> bytes:
+        letters = word.rstrip(_PUNCTUATION)
+        if letters.removeprefix(" ").isalpha() and (letters.isascii() or max(letters) < _SIMPLE_LETTERS):
+            if len(letters) < len(word):
+                return self[letters] + self[word[len(letters):]]
+            spelled = word.lower() if self._normalizer else word
+            return self._part_ids(spelled.encode().decode("latin-1").translate(_SPELLING))
+        text = self._normalizer.normalize_str(word) if self._normalizer else word
+        return b"".join(self._part_ids(part) for part, _ in self._splitter.pre_tokenize_str(text))
+
+    def _part_ids(self, part: str) -> bytes:
+        return array("I", [token.id for token in self._model.tokenize(part)]).tobytes()
 
     def encode(self, text: str) -> bytes:
         """Ids of the whole text, special tokens' names read as ordinary text."""

@@ -15,13 +15,13 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cinepulse.llm.batches import map_texts
+from cinepulse.llm.batches import map_texts, text_groups
 from cinepulse.llm.language_id import LanguageModel, labelled_texts
 from cinepulse.llm.words import padded_buckets
 from cinepulse.sources.tables import load_table
 
 #: Labelled texts of each class that the classifier learns from.
-TRAIN_TEXTS_PER_CLASS = 6000
+TRAIN_TEXTS_PER_CLASS = 3000
 #: Share of them that calibrates the thresholds instead.
 CALIBRATION_SHARE = 0.25
 #: Fewest calibration texts of each class for a threshold of a language's own.
@@ -56,8 +56,10 @@ class TextClassifier:
     def train(cls, texts: list[str], labels: np.ndarray, seed: int = 7) -> TextClassifier:
         """Fit with Adagrad on class-balanced gradients; the pooled maximum passes each gradient on."""
         rng = np.random.default_rng(seed)
-        buckets, starts, _ = padded_buckets(texts, BUCKETS, max(WIDTHS))
-        ends = np.append(starts[1:], len(buckets))
+        parts = [padded_buckets(texts[a:b], BUCKETS, max(WIDTHS)) for a, b in text_groups(texts)]
+        buckets = np.concatenate([p[0] for p in parts])
+        ends = np.cumsum(np.concatenate([p[2] for p in parts]) + max(WIDTHS))
+        starts = np.append(0, ends[:-1])
         text_words = np.unique(np.repeat(np.arange(len(texts)), ends - starts) * BUCKETS + buckets)
         found, place = np.unique(text_words % BUCKETS, return_inverse=True)
         clean, toxic = (np.bincount(place[labels[text_words // BUCKETS] == c], minlength=len(found)) for c in (0, 1))
@@ -146,9 +148,12 @@ class TextClassifier:
         """Log-odds of the positive class for each whole text."""
         if not texts:
             return np.zeros(0)
-        buckets, starts, _ = padded_buckets(texts, BUCKETS, max(WIDTHS))
-        pooled, _ = self._pool(self._rows_of(buckets), starts)
-        return (pooled @ self.weights + self.intercept).astype(np.float64)
+        out = []
+        for first, last in text_groups(texts):
+            buckets, starts, _ = padded_buckets(texts[first:last], BUCKETS, max(WIDTHS))
+            pooled, _ = self._pool(self._rows_of(buckets), starts)
+            out.append(pooled @ self.weights + self.intercept)
+        return np.concatenate(out).astype(np.float64)
 
 
 def class_association(clean: np.ndarray, toxic: np.ndarray, share: float) -> np.ndarray:
