@@ -140,19 +140,22 @@ def similar_movies(scores: DataFrame, k: int = 10) -> DataFrame:
     kept = scores.where(F.col("user_id").isNotNull() & F.col("movie_id").isNotNull()
                         & F.col("total_score").isNotNull())
     norms = kept.groupBy("movie_id").agg(
-        F.sqrt(F.sum(F.col("total_score").cast("double") ** 2)).alias("norm"))
+        F.sum(F.col("total_score").cast("decimal(18,0)") * F.col("total_score")).cast("decimal(18,0)").alias("squares"))
     pairs = movie_pair_products(kept)
     both = pairs.select(F.col("movie_a").alias("movie_id"), F.col("movie_b").alias("neighbour_id"),
                         "dot", "shared_users").unionByName(
         pairs.select(F.col("movie_b").alias("movie_id"), F.col("movie_a").alias("neighbour_id"),
                      "dot", "shared_users"))
-    na = norms.select(F.col("movie_id"), F.col("norm").alias("na"))
-    nb = norms.select(F.col("movie_id").alias("neighbour_id"), F.col("norm").alias("nb"))
+    na = norms.select(F.col("movie_id"), F.col("squares").alias("na"))
+    nb = norms.select(F.col("movie_id").alias("neighbour_id"), F.col("squares").alias("nb"))
+    # dot**2 / squares orders a movie's neighbours as the cosine does, but exactly: scores are integers
+    dot = F.col("dot").cast("decimal(18,0)")
     sims = (both.join(na, "movie_id").join(nb, "neighbour_id")
             .where((F.col("na") > 0) & (F.col("nb") > 0))
-            .select("movie_id", "neighbour_id", (F.col("dot") / (F.col("na") * F.col("nb"))).alias("similarity"),
+            .select("movie_id", "neighbour_id", (F.col("dot") / F.sqrt(F.col("na").cast("double") * F.col("nb"))).alias("similarity"),
+                    (F.signum("dot").cast("int") * (dot * dot / F.col("nb"))).alias("closeness"),
                     F.col("shared_users").cast("bigint").alias("shared_users")))
-    w = Window.partitionBy("movie_id").orderBy(F.col("similarity").desc(), F.col("neighbour_id").asc())
+    w = Window.partitionBy("movie_id").orderBy(F.col("closeness").desc(), F.col("neighbour_id").asc())
     return (sims.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
             .select("movie_id", F.col("rank").cast("int").alias("rank"), "neighbour_id", "similarity",
                     "shared_users"))

@@ -109,7 +109,7 @@ def reports_from_base(base: DataFrame) -> DataFrame:
         return (base.groupBy(*group).agg(F.sum("event_count").cast("bigint").alias("event_count"))
                 .withColumn("report", F.lit(name)))
 
-    profile = base.agg(*[F.sum(f"null_{c}").cast("bigint").alias(c) for c in ACTIVITY_FIELDS])
+    profile = base.agg(*[F.coalesce(F.sum(f"null_{c}"), F.lit(0)).cast("bigint").alias(c) for c in ACTIVITY_FIELDS])
     profile_long = profile.unpivot([], ACTIVITY_FIELDS, "column_name", "event_count") \
         .withColumn("report", F.lit("null_profile"))
     parts = [profile_long,
@@ -193,12 +193,15 @@ def _empty_scores(spark: SparkSession) -> DataFrame:
 
 def score_and_publish(spark: SparkSession, interactions: DataFrame, snapshot_root: str, as_of: dt.datetime,
                       serving_url: str = DEFAULT_SERVING_URL, serving_table: str = SERVING_TABLE,
-                      preview: bool = True) -> DataFrame:
-    """Score every observed pair, write ``<date>.parquet`` and replace the serving table."""
+                      preview: bool = True, connection: dict[str, str] | None = None) -> DataFrame:
+    """Score every observed pair, write ``<date>.parquet`` and replace the serving table.
+
+    ``connection`` holds the table's JDBC properties: user, password, driver.
+    """
     result = scores.user_item_scores(interactions)
     path = write_snapshot(result, snapshot_root, date_of(as_of))
     written = spark.read.parquet(path)
-    publish_table(written, serving_url, serving_table)
+    publish_table(written, serving_url, serving_table, connection)
     if preview:
         scores.top_scores_preview(written, 20).show(20, truncate=False)
     return written
@@ -210,7 +213,8 @@ def latest_label(objects: DataFrame, bucket: str) -> DataFrame:
 
 
 def preference_score_job(spark: SparkSession, data_dir: str, as_of: dt.datetime | None = None,
-                         pattern: str | None = None, serving_url: str = DEFAULT_SERVING_URL) -> DataFrame:
+                         pattern: str | None = None, serving_url: str = DEFAULT_SERVING_URL,
+                         connection: dict[str, str] | None = None) -> DataFrame:
     """Daily job: gate on a matching landed batch, then score, snapshot and publish.
 
     Without ``as_of`` the run takes the time of the latest listed batch, and
@@ -227,11 +231,13 @@ def preference_score_job(spark: SparkSession, data_dir: str, as_of: dt.datetime
     if landing_check(objects, pattern, "pref-landing").isEmpty():
         return _empty_scores(spark)
     root = run_folder(spark, "preference-daily")
-    return score_and_publish(spark, load_table(spark, data_dir, "interaction_log"), root, as_of, serving_url)
+    return score_and_publish(spark, load_table(spark, data_dir, "interaction_log"), root, as_of, serving_url,
+                             connection=connection)
 
 
 def preference_end_to_end(spark: SparkSession, data_dir: str, as_of: dt.datetime | None = None,
-                          serving_url: str = DEFAULT_SERVING_URL) -> DataFrame:
+                          serving_url: str = DEFAULT_SERVING_URL,
+                          connection: dict[str, str] | None = None) -> DataFrame:
     """Daily run: land new interaction records leniently, check the batch landed, score and publish."""
     root = run_folder(spark, "preference-daily")
     as_of = as_of or _now()
@@ -244,7 +250,7 @@ def preference_end_to_end(spark: SparkSession, data_dir: str, as_of: dt.datetime
     if listing is None or landing_check(listing, label, "pref-landing").isEmpty():
         return _empty_scores(spark)
     interactions = scan_landed(spark, paths.landing, INTERACTION_SCHEMA, keep_empty=True)
-    return score_and_publish(spark, interactions, f"{root}/snapshots", as_of, serving_url)
+    return score_and_publish(spark, interactions, f"{root}/snapshots", as_of, serving_url, connection=connection)
 
 
 # DuckDB statements of what the end-to-end runs return: the reports over the landable topic

@@ -30,8 +30,7 @@ def _overwrite_each_batch(path: str):
     return write
 
 
-def maintain_small_report(report: DataFrame, table: str, checkpoint: str,
-                          max_files_per_trigger: int | None = None) -> StreamingQuery:
+def maintain_small_report(report: DataFrame, table: str, checkpoint: str) -> StreamingQuery:
     """Keep ``table`` equal to a streaming aggregate whose groups are few (complete output).
 
     Each micro-batch replaces the table with the whole current result, so a
@@ -43,14 +42,14 @@ def maintain_small_report(report: DataFrame, table: str, checkpoint: str,
     return writer.start()
 
 
-def live_landable_activity(messages: DataFrame, redelivery_window: str = "1 day") -> DataFrame:
+def live_landable_activity(messages: DataFrame) -> DataFrame:
     """Landable activity records of a topic stream, each (partition, offset) once.
 
-    Redelivered copies carry the broker time of their first delivery, so
-    deduplication within a watermark on broker time keeps the state bounded.
+    Records may arrive in any order and copies at any time, so the state keeps
+    the key of every record counted: two numbers each, spread over the state
+    partitions.  Use the RocksDB state store for topics that outgrow memory.
     """
-    deduped = (messages.withWatermark("broker_time", redelivery_window)
-               .dropDuplicatesWithinWatermark(["topic_partition", "msg_offset"]))
+    deduped = messages.dropDuplicates(["topic_partition", "msg_offset"])
     decoded = deduped.select(F.col("value"), decode_object("value").alias("fields"))
     return (decoded.where(activity_reason(F.col("value"), F.col("fields")).isNull())
             .select(*activity_fields(F.col("fields"))))

@@ -10,15 +10,20 @@ ACTIVITY_KEYS = ["user_id", "movie_id", "timestamp", "event_type", "page", "movi
 INTERACTION_KEYS = ["user_id", "movie_id", "timestamp", "event_type", "movie_category", "page",
                     "rating", "review", "liked"]
 NUMBER_KEYS = ["user_id", "rating", "review", "liked"]
+RANGES = {"user_id": 63, "rating": 31, "review": 31, "liked": 31}  # bits of each column's largest integer
 _INTEGER = re.compile(r"[+-]?[0-9]+")
 
 
+def _not_json(name):
+    raise ValueError(f"{name} is not JSON")
+
+
 def decode(value):
     """The JSON object of a record, or None if the record is not one JSON object."""
     if value is None:
         return None
     try:
-        obj = json.loads(value)
+        obj = json.loads(value, parse_constant=_not_json)
     except ValueError:
         return None
     return obj if isinstance(obj, dict) else None
@@ -65,8 +70,10 @@ def interaction_reason(value):
     obj = decode(value)
     if obj is None:
         return "malformed"
-    if not all(_number(obj.get(k))[0] for k in NUMBER_KEYS):
-        return "bad_number"
+    for k in NUMBER_KEYS:
+        ok, number = _number(obj.get(k))
+        if not ok or number is not None and not -2 ** RANGES[k] <= number < 2 ** RANGES[k]:
+            return "bad_number"
     return None
 
 
