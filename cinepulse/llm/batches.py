@@ -6,13 +6,15 @@ from collections.abc import Callable, Iterator
 from typing import Any
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cinepulse.sources.workspace import run_folder, ship_package
 
 #: Most characters of text that a task works on at once; a longer single text is worked on alone.
-BATCH_CHARS = 4_000_000
+BATCH_CHARS = 1_000_000
+#: Most bytes of an Arrow batch.  A task holds its texts several times over: in the JVM, in Arrow and in Python.
+ARROW_BATCH_BYTES = 16 << 20
 
 
 def text_groups(texts: list[str], most: int = BATCH_CHARS) -> Iterator[tuple[int, int]]:
@@ -27,6 +29,12 @@ def text_groups(texts: list[str], most: int = BATCH_CHARS) -> Iterator[tuple[int
         yield start, len(texts)
 
 
+def prepare_workers(spark: SparkSession) -> None:
+    """Make the package importable in Python workers and bound the batches they are sent."""
+    ship_package(spark)
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(ARROW_BATCH_BYTES))
+
+
 def map_texts(docs: DataFrame, keep: list[str | Column],
               work: Callable[[list[str]], dict[str, Any]], schema: str, text: str = "text") -> DataFrame:
     """``keep`` columns of ``docs`` plus the columns that ``work`` makes from the texts.
@@ -35,7 +43,7 @@ def map_texts(docs: DataFrame, keep: list[str | Column],
     value per text for each column of ``schema`` (DDL), in its order.  Rows are
     never dropped, repeated or moved to another partition.
     """
-    ship_package(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     source = docs.select(*keep, F.coalesce(docs[text].cast("string"), F.lit("")).alias("__text"))
     kept = [f for f in source.schema.fields if f.name != "__text"]
     out = ", ".join([*(f"`{f.name}` {f.dataType.simpleString()}" for f in kept), schema])

@@ -19,10 +19,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cinepulse.llm.batches import map_texts, text_groups
+from cinepulse.llm.batches import map_texts, prepare_workers, text_groups
 from cinepulse.llm.words import padded_buckets
 from cinepulse.sources.tables import load_table
-from cinepulse.sources.workspace import ship_package
 
 #: Hash buckets that stand for words.
 BUCKETS = 1 << 18
@@ -121,7 +120,7 @@ def _class_stream(texts: list[str], words: WordClasses) -> tuple[np.ndarray, np.
 
 def count_words(docs: DataFrame) -> np.ndarray:
     """Occurrences of every bucket in all texts of ``docs``."""
-    ship_package(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(BUCKETS, np.int64)

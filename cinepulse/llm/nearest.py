@@ -19,9 +19,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cinepulse.llm.batches import stored
+from cinepulse.llm.batches import prepare_workers, stored
 from cinepulse.sources.tables import load_table
-from cinepulse.sources.workspace import run_folder, ship_package
+from cinepulse.sources.workspace import run_folder
 
 #: Vectors that the rotations and the search radius are learned from.
 SAMPLE_VECTORS = 20_000
@@ -136,7 +136,7 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, count: int) -> Da
     ``count + 1`` smallest ids are indexed, as no query can return more.
     """
     spark = vectors.sparkSession
-    ship_package(spark)
+    prepare_workers(spark)
     copies = F.expr("row_number() OVER (PARTITION BY embedding ORDER BY vec_id)")
     vectors = stored(vectors.withColumn("copy", copies).where(F.col("copy") <= count + 1).drop("copy"), "vectors")
     queries = stored(queries, "queries")

@@ -18,10 +18,9 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cinepulse.llm.batches import text_groups
+from cinepulse.llm.batches import prepare_workers, text_groups
 from cinepulse.llm.tokenizing import tokenizer_file, word_tokens
 from cinepulse.sources.tables import load_table
-from cinepulse.sources.workspace import ship_package
 
 TOKENIZER = "word_bpe_49k.json"
 #: Id appended to every document.
@@ -78,7 +77,7 @@ def token_pieces(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY, end_
     before it), ``length``, ``ids_crc32``, and ``ids`` unless left out.  NULL
     texts are empty; every document has at least one piece.
     """
-    ship_package(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     end = np.array([end_id], "<u4").tobytes()
     step = 4 * capacity
 
@@ -115,7 +114,7 @@ def pack_pieces(pieces: DataFrame, tasks: int, capacity: int = CAPACITY,
     Pieces are dealt over ``tasks`` by a hash and arrive longest first, so that
     short ones fill what long ones leave.  Offsets of a sequence have no gaps.
     """
-    ship_package(pieces.sparkSession)
+    prepare_workers(pieces.sparkSession)
     dealt = (pieces.repartition(tasks, F.xxhash64("doc_id", "piece", "ids_crc32"))
              .sortWithinPartitions(F.desc("length"), "doc_id", "piece", "ids_crc32"))
 

@@ -30,15 +30,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from sentencepiece import sentencepiece_model_pb2
 
-from cinepulse.llm.batches import stored
+from cinepulse.llm.batches import prepare_workers, stored
 from cinepulse.sources.tables import load_table
-from cinepulse.sources.workspace import ship_package
 
 MODEL = "piece_bpe_32k.model"
 #: Characters per chunk of a giant document; shorter documents are encoded in one go.
 CHUNK_CHARS = 32_768
 #: Words and pairs of pieces that a worker process remembers.
-REMEMBERED = 600_000
+REMEMBERED = 400_000
 
 SPACE = "▁"  # how the model spells a space
 #: The state at a border where a text or word begins or ends: any piece may stand on either side.
@@ -231,7 +230,7 @@ def encode_documents(docs: DataFrame, model: str, chunk_chars: int = CHUNK_CHARS
     ``chunk_chars`` have several chunks; they are spread over the cluster.  NULL
     and empty texts have one chunk without ids.
     """
-    ship_package(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     giant = F.length("text") >= chunk_chars
 

@@ -19,10 +19,9 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cinepulse.llm.batches import map_texts, stored
+from cinepulse.llm.batches import map_texts, prepare_workers, stored
 from cinepulse.llm.components import connected_components, merge_labels
 from cinepulse.sources.tables import load_table
-from cinepulse.sources.workspace import ship_package
 
 SHINGLE_WORDS = 3
 MAX_BITS = 3
@@ -148,7 +147,7 @@ def link_fingerprints(prints: DataFrame) -> DataFrame:
     with very many fingerprints is split: partners agree in at least one byte
     of the other half, so it is compared byte by byte.
     """
-    ship_package(prints.sparkSession)
+    prepare_workers(prints.sparkSession)
     near = prints.select("fingerprint").mapInArrow(_to_anchors, "anchor long, fingerprint long, home boolean")
     crowded = near.groupBy("anchor").count().where(F.col("count") > CROWDED_CELL).select("anchor", F.lit(True).alias("crowded"))
     other = F.when(F.col("anchor") < 1 << 32, F.shiftrightunsigned("fingerprint", 32)).otherwise(F.col("fingerprint"))

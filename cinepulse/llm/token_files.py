@@ -18,10 +18,10 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cinepulse.llm.batches import text_groups
+from cinepulse.llm.batches import prepare_workers, text_groups
 from cinepulse.llm.tokenizing import tokenizer_file, word_tokens
 from cinepulse.sources.tables import load_table
-from cinepulse.sources.workspace import run_folder, ship_package
+from cinepulse.sources.workspace import run_folder
 
 TOKENIZER = "byte_bpe_50k.json"
 #: Id appended to every document.
@@ -46,7 +46,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int =
     the files, whose ``part`` numbers rise with it.  ``part_start`` counts the
     ids before the document within its part.  NULL texts are empty.
     """
-    ship_package(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     ordered = (docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
                .repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text"))
     end = np.array([end_id], "<u4").tobytes()

@@ -10,7 +10,7 @@ from functools import lru_cache
 from tokenizers import Tokenizer
 
 #: Words of a generation whose ids a worker process remembers.
-REMEMBERED_WORDS = 400_000
+REMEMBERED_WORDS = 250_000
 #: Longest word that is remembered, in characters.
 LONGEST_REMEMBERED = 40
 
