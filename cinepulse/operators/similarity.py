@@ -1,161 +1,105 @@
 """Movie-to-movie cosine similarity over user preference-score vectors.
 
-Each movie is a vector over users of its total score.  The dot products of
-all movie pairs form the Gram matrix of the user x movie score matrix.  It is
-built the way a distributed Gram matrix is usually built: the scores are
-hash-partitioned by user, each task accumulates the partial Gram matrix of
-its users in vectorised numpy (one outer product per user, summed), and Spark
-then sums the partials per movie pair with map-side partial aggregation.  No
-per-pair row is ever emitted for a user, so a busy user costs memory bounded
-by its own movie count squared, and the shuffle carries at most one row per
-movie pair per task.
+Each movie is a vector over users of its total score.  Titles are numbered and
+cut into blocks, users into parts.  One task multiplies the scores that one
+part of the users gave to one pair of title blocks, and Spark sums the partial
+products per movie pair.  A user gives a task at most two blocks of titles, so
+a user who scored the whole catalogue is spread over many tasks.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from cinepulse.operators.recommend import dense_ids
 from cinepulse.sources.workspace import ship_package
 
-PARTIAL_SCHEMA = "movie_a string, movie_b string, dot double, shared long"
-
-# Upper bound of (movie, movie) products materialised at once inside a task.
-_MAX_PRODUCTS = 20_000_000
-
-# Partitions scoring at most this many titles use dense matrix products
-# (two float64 matrices of this size squared, 32 MB each at 2,000 titles).
-_DENSE_TITLES = 2_000
-
-# Users per dense block.
-_USER_BLOCK = 512
-
-
-def _pairs_of_users(users: np.ndarray, movies: np.ndarray, score: np.ndarray) -> pd.DataFrame:
-    """Partial dot products and co-occurrence counts of movie pairs (a < b) for whole users.
-
-    Rows must be sorted by user; every user's rows are complete.
-    """
-    if len(users) == 0:
-        return pd.DataFrame({"movie_a": [], "movie_b": [], "dot": [], "shared": []})
-    codes, names = pd.factorize(movies, sort=True)
-    starts = np.flatnonzero(np.r_[True, users[1:] != users[:-1]])
-    lengths = np.diff(np.r_[starts, len(users)])
-    out = []
-    first = 0
-    while first < len(starts):
-        # Take as many whole users as fit the product budget (always at least one).
-        budget = np.cumsum(lengths[first:].astype(np.int64) ** 2)
-        last = first + max(1, int(np.searchsorted(budget, _MAX_PRODUCTS, side="right")))
-        k = lengths[first:last]
-        s = starts[first:last]
-        per_row_len = np.repeat(k, k)
-        row_start = np.repeat(s, k)
-        left = np.arange(s[0], s[-1] + k[-1]).repeat(per_row_len)
-        offsets = np.arange(len(left)) - np.repeat(np.cumsum(per_row_len) - per_row_len, per_row_len)
-        right = np.repeat(row_start, per_row_len) + offsets
-        a, b = codes[left], codes[right]
-        keep = a < b
-        a, b = a[keep], b[keep]
-        prod = score[left[keep]] * score[right[keep]]
-        key = a.astype(np.int64) * len(names) + b
-        frame = pd.DataFrame({"key": key, "dot": prod})
-        agg = frame.groupby("key", sort=False).agg(dot=("dot", "sum"), shared=("dot", "size")).reset_index()
-        out.append(pd.DataFrame({"movie_a": names[(agg["key"] // len(names)).to_numpy()],
-                                 "movie_b": names[(agg["key"] % len(names)).to_numpy()],
-                                 "dot": agg["dot"].to_numpy(dtype=float),
-                                 "shared": agg["shared"].to_numpy(dtype=np.int64)}))
-        first = last
-    return pd.concat(out, ignore_index=True)
-
-
-def _dense_gram(users: np.ndarray, movies: np.ndarray, score: np.ndarray) -> pd.DataFrame:
-    """Partial Gram entries by matrix products over blocks of users (small catalogues).
-
-    For each block of users, G += A^T A and C += B^T B, where A holds the
-    block's scores and B marks which titles each user scored.
+#: Titles in a block.
+TITLE_BLOCK = 1024
+#: Scores that a part of the users holds on average.
+SCORES_PER_PART = 500_000
+# (movie, movie) products held at once in a task.
+_MAX_PRODUCTS = 4_000_000
+
+
+def _multiply_blocks(titles: int):
+    """Products of the scores in one pair of title blocks, summed over the users at hand."""
+    def run(pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf = pdf.sort_values("user_id")
+        block = pdf["title"] // titles
+        left, right = pdf[block == pdf["low"]], pdf[block == pdf["high"]]
+        row, column = left["title"].to_numpy() % titles, right["title"].to_numpy() % titles
+        score, other = left["score"].to_numpy(), right["score"].to_numpy()
+        first = np.searchsorted(right["user_id"], left["user_id"], side="left")
+        partners = np.searchsorted(right["user_id"], left["user_id"], side="right") - first
+        ends = np.cumsum(partners)
+        dot, shared = np.zeros(titles * titles), np.zeros(titles * titles, np.int64)
+        at = 0
+        while at < len(left):
+            done = ends[at - 1] if at else 0
+            stop = max(at + 1, int(np.searchsorted(ends, done + _MAX_PRODUCTS, side="right")))
+            many = partners[at:stop]
+            a = np.repeat(np.arange(at, stop), many)
+            b = np.arange(len(a)) + np.repeat(first[at:stop] - (ends[at:stop] - many - done), many)
+            cell = row[a] * titles + column[b]
+            dot += np.bincount(cell, score[a] * other[b], titles * titles)
+            shared += np.bincount(cell, minlength=titles * titles)
+            at = stop
+        found = np.flatnonzero(shared)
+        a = found // titles + int(pdf["low"].iat[0]) * titles
+        b = found % titles + int(pdf["high"].iat[0]) * titles
+        return pd.DataFrame({"a": a, "b": b, "dot": dot[found], "shared": shared[found]})[a < b]
+    return run
+
+
+def movie_pair_products(scores: DataFrame, title_block: int = TITLE_BLOCK) -> DataFrame:
+    """Dot product and shared-user count of every pair of numbered titles (a < b) that shares a user.
+
+    ``scores`` has one row per (user_id, title) with its ``score``.
     """
-    codes, names = pd.factorize(movies, sort=True)
-    ucodes = pd.factorize(users)[0]
-    m = len(names)
-    gram = np.zeros((m, m))
-    shared = np.zeros((m, m))
-    bounds = np.searchsorted(ucodes, np.arange(0, ucodes[-1] + 1 + _USER_BLOCK, _USER_BLOCK))
-    for lo, hi in zip(bounds[:-1], bounds[1:]):
-        if lo == hi:
-            continue
-        rows = ucodes[lo:hi] - ucodes[lo]
-        a = np.zeros((rows[-1] + 1, m))
-        a[rows, codes[lo:hi]] = score[lo:hi]
-        b = np.zeros_like(a)
-        b[rows, codes[lo:hi]] = 1.0
-        gram += a.T @ a
-        shared += b.T @ b
-    ia, ib = np.triu_indices(m, 1)
-    hit = shared[ia, ib] > 0
-    ia, ib = ia[hit], ib[hit]
-    return pd.DataFrame({"movie_a": names[ia], "movie_b": names[ib], "dot": gram[ia, ib],
-                         "shared": shared[ia, ib].astype(np.int64)})
-
-
-def _partial_gram(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Partial Gram entries of one partition whose rows are sorted by user.
-
-    The partition's rows are gathered first (a user's rows may straddle Arrow
-    batches).  Small catalogues use dense block matrix products; large ones
-    accumulate sorted pair keys user by user.
-    """
-    frames = [pdf for pdf in batches if len(pdf)]
-    if not frames:
-        return
-    pdf = pd.concat(frames, ignore_index=True)
-    users = pdf["user_id"].to_numpy()
-    movies = pdf["movie_id"].to_numpy()
-    score = pdf["score"].to_numpy(dtype=float)
-    if pd.unique(movies).size <= _DENSE_TITLES:
-        yield _dense_gram(users, movies, score)
-    else:
-        yield _pairs_of_users(users, movies, score)
-
-
-def movie_pair_products(scores: DataFrame, partitions: int | None = None) -> DataFrame:
-    """Dot product and shared-user count of every movie pair (a < b) that shares a user."""
     ship_package(scores.sparkSession)
-    s = (scores.where(F.col("user_id").isNotNull() & F.col("movie_id").isNotNull()
-                      & F.col("total_score").isNotNull())
-         .select("user_id", "movie_id", F.col("total_score").cast("double").alias("score")))
-    by_user = s.repartition(partitions, "user_id") if partitions else s.repartition("user_id")
-    # Sorting keeps every user's rows contiguous for the per-task products.
-    partial = by_user.sortWithinPartitions("user_id").mapInPandas(_partial_gram, PARTIAL_SCHEMA)
-    return partial.groupBy("movie_a", "movie_b").agg(F.sum("dot").alias("dot"),
-                                                     F.sum("shared").alias("shared_users"))
-
-
-def similar_movies(scores: DataFrame, k: int = 10) -> DataFrame:
-    """For each movie, the ``k`` movies with the most similar score vectors (cosine)."""
+    size = scores.agg(F.count(F.lit(1)).alias("n"), F.coalesce(F.max("title"), F.lit(0)).alias("last")).first()
+    parts = max(scores.sparkSession.sparkContext.defaultParallelism, size["n"] // SCORES_PER_PART)
+    own = F.floor(F.col("title") / title_block)
+    spread = (scores.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(size["last"] // title_block))))
+              .select("user_id", "title", "score", F.least(own, "block").alias("low"),
+                      F.greatest(own, "block").alias("high"), F.pmod(F.xxhash64("user_id"), F.lit(parts)).alias("part")))
+    partial = spread.groupBy("low", "high", "part").applyInPandas(
+        _multiply_blocks(title_block), "a long, b long, dot double, shared long")
+    return partial.groupBy("a", "b").agg(F.sum("dot").alias("dot"), F.sum("shared").alias("shared_users"))
+
+
+def similar_movies(scores: DataFrame, k: int = 10, title_block: int = TITLE_BLOCK) -> DataFrame:
+    """For each movie, the ``k`` movies with the most similar score vectors (cosine).
+
+    A movie's neighbours are ordered by dot**2 / squares, which orders them as
+    the cosine does.  Scores are integers, so that fraction is compared exactly
+    by its whole part and 36 decimal places; ties go to the smaller id.
+    """
     kept = scores.where(F.col("user_id").isNotNull() & F.col("movie_id").isNotNull()
                         & F.col("total_score").isNotNull())
+    titles = dense_ids(kept, "movie_id", "title")
     norms = kept.groupBy("movie_id").agg(
-        F.sum(F.col("total_score").cast("decimal(18,0)") * F.col("total_score")).cast("decimal(18,0)").alias("squares"))
-    pairs = movie_pair_products(kept)
-    both = pairs.select(F.col("movie_a").alias("movie_id"), F.col("movie_b").alias("neighbour_id"),
-                        "dot", "shared_users").unionByName(
-        pairs.select(F.col("movie_b").alias("movie_id"), F.col("movie_a").alias("neighbour_id"),
-                     "dot", "shared_users"))
-    na = norms.select(F.col("movie_id"), F.col("squares").alias("na"))
-    nb = norms.select(F.col("movie_id").alias("neighbour_id"), F.col("squares").alias("nb"))
-    # dot**2 / squares orders a movie's neighbours as the cosine does, but exactly: scores are integers
-    dot = F.col("dot").cast("decimal(18,0)")
-    sims = (both.join(na, "movie_id").join(nb, "neighbour_id")
-            .where((F.col("na") > 0) & (F.col("nb") > 0))
-            .select("movie_id", "neighbour_id", (F.col("dot") / F.sqrt(F.col("na").cast("double") * F.col("nb"))).alias("similarity"),
-                    (F.signum("dot").cast("int") * (dot * dot / F.col("nb"))).alias("closeness"),
-                    F.col("shared_users").cast("bigint").alias("shared_users")))
-    w = Window.partitionBy("movie_id").orderBy(F.col("closeness").desc(), F.col("neighbour_id").asc())
+        F.sum(F.col("total_score").cast("decimal(18,0)") * F.col("total_score")).cast("decimal(18,0)").alias("squares")
+    ).where("squares > 0").join(titles, "movie_id")
+    pairs = movie_pair_products(kept.join(titles, "movie_id").select(
+        "user_id", "title", F.col("total_score").cast("double").alias("score")), title_block)
+    both = pairs.unionByName(pairs.select(F.col("b").alias("a"), F.col("a").alias("b"), "dot", "shared_users"))
+    sims = (both.join(norms.select(F.col("title").alias("a"), "movie_id", F.col("squares").alias("na")), "a")
+            .join(norms.select(F.col("title").alias("b"), F.col("movie_id").alias("neighbour_id"),
+                               F.col("squares").alias("nb")), "b")
+            .withColumn("similarity", F.col("dot") / F.sqrt(F.col("na").cast("double") * F.col("nb").cast("double")))
+            .withColumn("sign", F.signum("dot").cast("bigint"))
+            .withColumn("rest", F.col("dot").cast("decimal(18,0)") * F.col("dot").cast("decimal(18,0)")))
+    places = []
+    for place in ("whole", "places_18", "places_36"):
+        sims = (sims.withColumn(place, F.expr("sign * (rest div nb)"))
+                .withColumn("rest", F.expr("cast(rest % nb AS decimal(18,0)) * 1000000000000000000BD")))
+        places.append(F.col(place).desc())
+    w = Window.partitionBy("movie_id").orderBy(*places, F.col("neighbour_id").asc())
     return (sims.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
             .select("movie_id", F.col("rank").cast("int").alias("rank"), "neighbour_id", "similarity",
-                    "shared_users"))
+                    F.col("shared_users").cast("bigint").alias("shared_users")))

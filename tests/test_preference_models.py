@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import math
+import random
 from collections import defaultdict
+from fractions import Fraction
 
 from cinepulse.operators import recommend, similarity
 from cinepulse.plans import preference
@@ -14,56 +16,45 @@ def _scores(spark, data_dir):
             if r.user_id is not None and r.movie_id is not None and r.total_score is not None]
 
 
-def test_similar_movies_match_brute_force(spark, sf_tiny):
-    rows = _scores(spark, sf_tiny)
+def _exact_neighbours(rows, k=10):
+    """Neighbours ordered by exact fractions: (movie, rank) -> neighbour, cosine, shared users."""
     vec = defaultdict(dict)
-    for r in rows:
-        vec[r.movie_id][r.user_id] = r.total_score
-    norm = {m: math.sqrt(sum(v * v for v in u.values())) for m, u in vec.items()}
+    for user, movie, score in rows:
+        vec[movie][user] = score
+    squares = {m: sum(v * v for v in u.values()) for m, u in vec.items()}
     want = {}
     for a in vec:
-        if norm[a] == 0:
-            continue
         cands = []
         for b in vec:
             shared = set(vec[a]) & set(vec[b])
-            if b == a or not shared or norm[b] == 0:
-                continue
-            dot = sum(vec[a][u] * vec[b][u] for u in shared)
-            cands.append((-dot / (norm[a] * norm[b]), b, len(shared)))
-        for rank, (neg, b, n) in enumerate(sorted(cands)[:10], start=1):
-            want[(a, rank)] = (b, -neg, n)
-    got = {(r.movie_id, r.rank): (r.neighbour_id, r.similarity, r.shared_users)
-           for r in preference.similar_movies(spark, sf_tiny).collect()}
-    assert set(got) == set(want)
-    for key, (b, sim, n) in want.items():
-        gb, gsim, gn = got[key]
-        assert math.isclose(gsim, sim, rel_tol=1e-9, abs_tol=1e-12) and gn == n
-        if gb != b:  # equal similarity: either neighbour order is a float tie
-            assert math.isclose(gsim, sim, rel_tol=1e-12)
-
-
-def test_partial_gram_handles_users_across_batches(spark):
-    # Made-up scores: user 1 spans many rows so it straddles Arrow batches.
-    rows = [(1, f"M{i:03d}", i % 5 - 2) for i in range(30)] + [(2, "M001", 3), (2, "M002", -1), (3, "M002", 4)]
+            if b != a and shared and squares[a] and squares[b]:
+                dot = sum(vec[a][u] * vec[b][u] for u in shared)
+                cands.append((Fraction(-dot * abs(dot), squares[b]), b, dot / math.sqrt(squares[a] * squares[b]),
+                              len(shared)))
+        for rank, (_, b, cosine, n) in enumerate(sorted(cands)[:k], start=1):
+            want[(a, rank)] = (b, cosine, n)
+    return want
+
+
+def _assert_neighbours(got, want):
+    got = {(r.movie_id, r.rank): (r.neighbour_id, r.similarity, r.shared_users) for r in got.collect()}
+    assert {key: (b, n) for key, (b, _, n) in got.items()} == {key: (b, n) for key, (b, _, n) in want.items()}
+    assert all(math.isclose(got[key][1], want[key][1], rel_tol=1e-9, abs_tol=1e-12) for key in want)
+
+
+def test_similar_movies_equal_exact_fractions(spark, sf_small):
+    rows = [(r.user_id, r.movie_id, r.total_score) for r in _scores(spark, sf_small)]
+    _assert_neighbours(preference.similar_movies(spark, sf_small), _exact_neighbours(rows))
+
+
+def test_similar_movies_over_many_title_blocks(spark, monkeypatch):
+    # Made-up scores: one user has scored every title, the others a few.
+    rng = random.Random(3)
+    rows = [(u, f"M{t:03d}", rng.randint(-3, 9)) for u in range(40)
+            for t in rng.sample(range(60), 60 if u == 7 else rng.randint(1, 6))]
+    monkeypatch.setattr(similarity, "_MAX_PRODUCTS", 50)
     df = spark.createDataFrame(rows, "user_id bigint, movie_id string, total_score bigint")
-    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
-    try:
-        got = {(r.movie_a, r.movie_b): (r.dot, r.shared_users)
-               for r in similarity.movie_pair_products(df, partitions=2).collect()}
-    finally:
-        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
-    by_user = defaultdict(dict)
-    for u, m, s in rows:
-        by_user[u][m] = s
-    want = defaultdict(lambda: [0.0, 0])
-    for u, ms in by_user.items():
-        for a in ms:
-            for b in ms:
-                if a < b:
-                    want[(a, b)][0] += ms[a] * ms[b]
-                    want[(a, b)][1] += 1
-    assert got == {k: (v[0], v[1]) for k, v in want.items()}
+    _assert_neighbours(similarity.similar_movies(df, title_block=16), _exact_neighbours(rows))
 
 
 def test_quantiles_are_exact_for_small_movies(spark, sf_small):
@@ -95,32 +86,16 @@ def test_recommendations_are_unseen_and_ranked(spark, sf_tiny):
         assert all(ranks[i][1] >= ranks[i + 1][1] for i in range(len(ranks) - 1))
 
 
-def test_dense_and_pairwise_kernels_agree_with_brute_force():
-    import numpy as np
-    rng = np.random.default_rng(3)
-    # Made-up sorted (user, movie, score) rows, one busy user among small ones.
-    rows = []
-    for user in range(40):
-        titles = rng.choice(60, size=55 if user == 7 else rng.integers(1, 6), replace=False)
-        rows += [(user, f"M{t:03d}", float(rng.integers(-3, 9))) for t in sorted(titles)]
-    users = np.array([r[0] for r in rows])
-    movies = np.array([r[1] for r in rows], dtype=object)
-    score = np.array([r[2] for r in rows])
-    want = defaultdict(lambda: [0.0, 0])
-    by_user = defaultdict(dict)
-    for u, m, s in rows:
-        by_user[u][m] = s
-    for ms in by_user.values():
-        for a in ms:
-            for b in ms:
-                if a < b:
-                    want[(a, b)][0] += ms[a] * ms[b]
-                    want[(a, b)][1] += 1
-    want = {k: (v[0], v[1]) for k, v in want.items()}
-    for kernel in (similarity._dense_gram, similarity._pairs_of_users):
-        out = kernel(users, movies, score)
-        got = {(a, b): (d, n) for a, b, d, n in out[["movie_a", "movie_b", "dot", "shared"]].itertuples(index=False)}
-        assert got == want, kernel.__name__
+def test_recommendations_do_not_depend_on_blocks(spark):
+    # Made-up scores: user 0 has seen every title and gets nothing.
+    rng = random.Random(5)
+    rows = [(u, f"M{t:02d}", rng.randint(1, 9)) for u in range(20)
+            for t in (range(15) if u == 0 else rng.sample(range(15), 5))]
+    df = spark.createDataFrame(rows, "user_id bigint, movie_id string, total_score bigint")
+    whole, cut = ({(r.user_id, r.rank): (r.movie_id, round(r.predicted_score, 3)) for r in
+                   recommend.movie_recommendations(df, k=4, max_iter=3, **blocks).collect()}
+                  for blocks in ({}, {"user_block": 6, "title_block": 4}))
+    assert whole == cut and len(whole) == 19 * 4 and all(user != 0 for user, _ in whole)
 
 
 def test_dense_ids_are_consecutive_and_stable(spark, sf_small):
