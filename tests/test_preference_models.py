@@ -7,6 +7,8 @@ import random
 from collections import defaultdict
 from fractions import Fraction
 
+import pandas as pd
+
 from cinepulse.operators import recommend, similarity
 from cinepulse.plans import preference
 
@@ -47,16 +49,25 @@ def test_similar_movies_equal_exact_fractions(spark, sf_small):
     _assert_neighbours(preference.similar_movies(spark, sf_small), _exact_neighbours(rows))
 
 
-def test_similar_movies_over_many_title_blocks(spark, monkeypatch):
+def test_similar_movies_over_many_title_blocks(spark):
     # Made-up scores: one user has scored every title, the others a few.
     rng = random.Random(3)
     rows = [(u, f"M{t:03d}", rng.randint(-3, 9)) for u in range(40)
             for t in rng.sample(range(60), 60 if u == 7 else rng.randint(1, 6))]
-    monkeypatch.setattr(similarity, "_MAX_PRODUCTS", 50)
     df = spark.createDataFrame(rows, "user_id bigint, movie_id string, total_score bigint")
     _assert_neighbours(similarity.similar_movies(df, title_block=16), _exact_neighbours(rows))
 
 
+def test_products_are_the_same_in_small_steps(monkeypatch):
+    # Made-up scores of ten users in one pair of title blocks.
+    rng = random.Random(4)
+    rows = [(u, t, float(rng.randint(-3, 9)), 0, 1) for u in range(10) for t in rng.sample(range(16), 9)]
+    pdf = pd.DataFrame(rows, columns=["user_id", "title", "score", "low", "high"])
+    at_once = similarity._multiply_blocks(8)(pdf)
+    monkeypatch.setattr(similarity, "_MAX_PRODUCTS", 7)
+    assert len(at_once) and at_once.equals(similarity._multiply_blocks(8)(pdf))
+
+
 def test_quantiles_are_exact_for_small_movies(spark, sf_small):
     rows = [r for r in preference.user_item_scores(spark, sf_small).collect()
             if r.movie_id is not None and r.total_score is not None]
