@@ -27,6 +27,13 @@ _CONTROLS = re.compile("[\x1c-\x1f]")
 _SEPARATING = re.compile("[^\\S\x1c-\x1f]+")
 _WORD_START = re.compile(r"(?<=\S)(?= )")
 
+#: Letters, other numerals and white space below ``_SIMPLE_LETTERS``.
+_LETTERS, _NUMERALS, _SPACES = "A-Za-zªµºÀ-ÖØ-öø-ÿ", "0-9²³¹¼-¾", "\t-\r \x85\xa0"
+#: The parts that byte-level tokenizers encode on their own, in text of these characters.
+_BYTE_LEVEL_PARTS = re.compile(
+    rf"'(?:[stmd]|re|ve|ll)| ?[{_LETTERS}]+| ?[{_NUMERALS}]+| ?[^{_SPACES}{_LETTERS}{_NUMERALS}]+"
+    rf"|[{_SPACES}]+(?![^{_SPACES}])|[{_SPACES}]+")
+
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
     """Path of tokenizer file ``name`` in ``folder``, by default the one that TOKENIZER_DIR names."""
@@ -45,6 +52,17 @@ def words_with_spaces(text: str) -> list[str]:
     return [first, *[" " + word for word in rest]]
 
 
+def byte_level_parts(text: str) -> list[str]:
+    """``text`` cut into parts that byte-level tokenizers encode one by one.
+
+    Western European text is cut as finely as the tokenizer does it, which
+    keeps punctuation from making a new word of every one it follows.
+    """
+    if text.isascii() or max(text) < _SIMPLE_LETTERS:
+        return _BYTE_LEVEL_PARTS.findall(text)
+    return words_with_spaces(text)
+
+
 def words_between_spaces(text: str) -> list[str]:
     """The words of ``text`` for tokenizers that drop white space.
 
@@ -67,7 +85,7 @@ class WordTokens(dict):
         self._normalizer, self._splitter, self._model = tokenizer.normalizer, tokenizer.pre_tokenizer, tokenizer.model
         self._older: dict[str, bytes] = {}
         # a tokenizer that drops white space encodes the words between it on their own
-        self._split = words_between_spaces if not len(tokenizer.encode(" ", add_special_tokens=False).ids) else words_with_spaces
+        self._split = words_between_spaces if not len(tokenizer.encode(" ", add_special_tokens=False).ids) else byte_level_parts
 
     def __missing__(self, word: str) -> bytes:
         ids = self._older.get(word)
@@ -86,6 +104,8 @@ class WordTokens(dict):
             if len(letters) < len(word):
                 return self[letters] + self[word[len(letters):]]
             spelled = word.lower() if self._normalizer else word
+            if word.isascii():
+                return self._part_ids(spelled.replace(" ", _SPELLING[0x20]))
             return self._part_ids(spelled.encode().decode("latin-1").translate(_SPELLING))
         text = self._normalizer.normalize_str(word) if self._normalizer else word
         return b"".join(self._part_ids(part) for part, _ in self._splitter.pre_tokenize_str(text))

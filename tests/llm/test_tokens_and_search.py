@@ -36,6 +36,17 @@ def test_word_tokens_equal_the_tokenizer(docs, name):
         assert np.frombuffer(own.encode(row["text"]), "<u4").tolist() == whole.encode(row["text"], add_special_tokens=False).ids
 
 
+@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+def test_word_tokens_of_random_characters(name):
+    rng = random.Random(2)
+    characters = [*map(chr, range(256)), *"  \n\n'''stmdrevl" * 9]
+    own, whole = WordTokens(tokenizer_file(name)), Tokenizer.from_file(tokenizer_file(name))
+    texts = ["".join(rng.choices(characters, k=rng.randint(1, 50))) for _ in range(3000)]
+    texts += [a + wide + b for a, b, wide in zip(texts, texts[1:], "中　é٣" * 100)]
+    for text in texts:
+        assert np.frombuffer(own.encode(text), "<u4").tolist() == whole.encode(text, add_special_tokens=False).ids
+
+
 def test_token_files_read_back_in_order(spark, docs, tmp_path):
     token_files.write_token_files(docs, f"{tmp_path}/tokens", tokenizer_file("byte_bpe_50k.json"))
     rows = token_files.read_token_files(spark, f"{tmp_path}/tokens").orderBy("start").collect()
