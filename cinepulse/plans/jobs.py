@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from cinepulse.functions.times import event_hour, parse_event_time
 from cinepulse.operators import scores
 from cinepulse.operators.quality import batch_files
+from cinepulse.operators.reports import order_by_count, order_by_keys
 from cinepulse.plans.activity import ACTIVITY_REPORT_JOB_SQL
 from cinepulse.plans.oracle_sql import USER_ITEM_SCORES_SQL
 from cinepulse.plans.topics import ACTIVITY_LANDABLE_SQL, INTERACTION_LANDABLE_SQL
@@ -130,25 +131,20 @@ def activity_reports_long(events: DataFrame) -> DataFrame:
 def write_activity_snapshots(long_form: DataFrame, root: str, date: str) -> None:
     """Write the three dated count reports from the long table, counts descending (hourly by hour).
 
-    Each report has at most one row per vocabulary combination, so it is
-    sorted in a single partition and written as one file.
+    Each report is range-sorted; adaptive execution merges a small one into a single file.
     """
     def report(name: str, cols: list[str], count_alias: str = "event_count") -> DataFrame:
         return (long_form.where(F.col("report") == name)
-                .select(*cols, F.col("event_count").alias(count_alias)).coalesce(1))
+                .select(*cols, F.col("event_count").alias(count_alias)))
 
     cat = report("category_activity", ["movie_category", "event_type"])
-    write_snapshot(cat.sortWithinPartitions(F.col("event_count").desc(), F.col("movie_category").asc_nulls_first(),
-                                            F.col("event_type").asc_nulls_first()),
+    write_snapshot(order_by_count(cat, "event_count", ["movie_category", "event_type"]),
                    root, date, "category_activity")
     hourly = report("hourly_activity", ["hour", "event_type"])
-    write_snapshot(hourly.sortWithinPartitions(F.col("hour").asc_nulls_first(), F.col("event_type").asc_nulls_first()),
+    write_snapshot(order_by_keys(hourly, ["hour", "event_type"]),
                    root, date, "hourly_activity")
     camp = report("campaign_performance", ["utm_campaign", "utm_source", "utm_medium"], "campaign_click_count")
-    write_snapshot(camp.sortWithinPartitions(F.col("campaign_click_count").desc(),
-                                             F.col("utm_campaign").asc_nulls_first(),
-                                             F.col("utm_source").asc_nulls_first(),
-                                             F.col("utm_medium").asc_nulls_first()),
+    write_snapshot(order_by_count(camp, "campaign_click_count", ["utm_campaign", "utm_source", "utm_medium"]),
                    root, date, "campaign_performance")
 
 

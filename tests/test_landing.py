@@ -62,6 +62,22 @@ def test_landing_resumes_and_replays_exactly_once(spark):
     assert labels == {"landed_at=2026-03-01_13-05-00"}
 
 
+def test_bounded_runs_land_records_in_any_order_once(spark):
+    paths = jobs.landing_paths(tempfile.mkdtemp(prefix="landing-"))
+    # Made-up topic records around the borders of the progress bitmaps, the late half first.
+    offsets = [0, 1, 7, 8, 9, 32767, 32768, 32769, 32770, 65536, 65537, 99999]
+    rows = [_msg(o, p, _event(o)) for p in (0, 1) for o in offsets]
+    late = spark.createDataFrame(rows[1::2], MESSAGE_SCHEMA)
+    everything = spark.createDataFrame(rows + rows[:5], MESSAGE_SCHEMA)
+    assert land_topic(spark, late, ACTIVITY, paths, "2026-03-01_10-05-00") == 0
+    runs = []
+    while (run := land_topic(spark, everything, ACTIVITY, paths, "2026-03-01_11-05-00", max_offsets=30000)) is not None:
+        runs.append(run)
+    assert runs == [1, 2, 3]
+    landed = landing.scan_landed(spark, paths.landing, ACTIVITY_SCHEMA, keep_empty=True)
+    assert Counter(tuple(r) for r in landed.collect()) == Counter(tuple(r) for r in landable_activity(everything).collect())
+
+
 def test_csv_batches_keep_values_and_check_headers(spark):
     root = tempfile.mkdtemp(prefix="csv-")
     # Made-up values with commas, quotes, tabs, padding and non-ASCII text.
