@@ -84,6 +84,10 @@ class WordTokens(dict):
         tokenizer = Tokenizer.from_file(path)
         self._normalizer, self._splitter, self._model = tokenizer.normalizer, tokenizer.pre_tokenizer, tokenizer.model
         self._older: dict[str, bytes] = {}
+        added = {token.content: number for number, token in tokenizer.get_added_tokens_decoder().items()}
+        self._added = {name: array("I", [number]).tobytes() for name, number in added.items()}
+        # the longest name wins where several begin; without any, nothing matches
+        self._added_names = re.compile(f"({'|'.join(map(re.escape, sorted(added, key=len, reverse=True))) or '(?!)'})")
         # a tokenizer that drops white space encodes the words between it on their own
         self._split = words_between_spaces if not len(tokenizer.encode(" ", add_special_tokens=False).ids) else byte_level_parts
 
@@ -114,8 +118,16 @@ class WordTokens(dict):
         return array("I", [token.id for token in self._model.tokenize(part)]).tobytes()
 
     def encode(self, text: str) -> bytes:
-        """Ids of the whole text, special tokens' names read as ordinary text."""
-        return b"".join(map(self.__getitem__, self._split(text)))
+        """Ids of the whole text.
+
+        The names of added tokens, such as an end-of-text mark, become the ids
+        of these tokens; the stretches between them are encoded on their own.
+        """
+        first, *rest = self._added_names.split(text)
+        ids = [*map(self.__getitem__, self._split(first))]
+        for name, stretch in zip(rest[::2], rest[1::2]):
+            ids += [self._added[name], *map(self.__getitem__, self._split(stretch))]
+        return b"".join(ids)
 
 
 @lru_cache(maxsize=2)

@@ -31,7 +31,6 @@ def docs(spark):
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
 def test_word_tokens_equal_the_tokenizer(docs, name):
     own, whole = WordTokens(tokenizer_file(name)), Tokenizer.from_file(tokenizer_file(name))
-    whole.encode_special_tokens = True
     for row in docs.where("text is not null").collect():
         assert np.frombuffer(own.encode(row["text"]), "<u4").tolist() == whole.encode(row["text"], add_special_tokens=False).ids
 
@@ -47,6 +46,16 @@ def test_word_tokens_of_random_characters(name):
         assert np.frombuffer(own.encode(text), "<u4").tolist() == whole.encode(text, add_special_tokens=False).ids
 
 
+@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+def test_names_of_added_tokens_become_their_ids(name):
+    own, whole = WordTokens(tokenizer_file(name)), Tokenizer.from_file(tokenizer_file(name))
+    rng = random.Random(3)
+    # made-up texts that spell out the tokenizer's own marks
+    pieces = ["<|endoftext|>", "<|startoftext|>", "<|ENDOFTEXT|>", "<|endof", "text|>", " ", "  \n", "it's", " é", "中", "."]
+    for text in ["<|endoftext|>", *("".join(rng.choices(pieces, k=rng.randint(1, 12))) for _ in range(500))]:
+        assert np.frombuffer(own.encode(text), "<u4").tolist() == whole.encode(text, add_special_tokens=False).ids
+
+
 def test_token_files_read_back_in_order(spark, docs, tmp_path):
     token_files.write_token_files(docs, f"{tmp_path}/tokens", tokenizer_file("byte_bpe_50k.json"))
     rows = token_files.read_token_files(spark, f"{tmp_path}/tokens").orderBy("start").collect()
