@@ -13,7 +13,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from cinepulse.llm.batches import map_texts
@@ -138,8 +138,8 @@ def has_letter(text: str) -> bool:
     return any(map(str.isalpha, text))
 
 
-def labelled_texts(docs: DataFrame, label: str, most: int) -> dict:
-    """Up to ``most`` whole texts for each value of column ``label``, picked by a hash of ``doc_id``.
+def labelled_rows(docs: DataFrame, label: str, most: int) -> list[Row]:
+    """Up to ``most`` rows (label, doc_id, text) for each value of column ``label``, picked by a hash of ``doc_id``.
 
     Only the ids take part in the choice, so the texts of the other rows are
     never shuffled.  A label's hashes are spread evenly, so those below twice
@@ -154,11 +154,15 @@ def labelled_texts(docs: DataFrame, label: str, most: int) -> dict:
     picked = (low.select("label", "doc_id", "mark").distinct()
               .withColumn("place", F.expr("row_number() OVER (PARTITION BY label ORDER BY mark, doc_id)"))
               .where(F.col("place") <= most).select("doc_id").distinct().collect())
-    rows = (known.where(F.col("doc_id").isin([r["doc_id"] for r in picked]))
+    return (known.where(F.col("doc_id").isin([r["doc_id"] for r in picked]))
             .groupBy(F.col(label).alias("label"), "doc_id").agg(F.min("text").alias("text"))
             .orderBy("doc_id", "label").collect())
+
+
+def labelled_texts(docs: DataFrame, label: str, most: int) -> dict:
+    """The texts of ``labelled_rows`` by label."""
     texts: dict = {}
-    for row in rows:
+    for row in labelled_rows(docs, label, most):
         texts.setdefault(row["label"], []).append(row["text"])
     return texts
 

@@ -3,8 +3,9 @@
 Words are hashed to embeddings, filters of several widths slide over them, and
 the strongest response of each filter anywhere in the text feeds a logistic
 layer.  Embeddings, filters and output layer are trained together in numpy.
-The decision threshold is calibrated for each language on rows kept out of the
-training, and scores are shifted so that 0.5 is the threshold in each of them.
+The decision threshold is calibrated for each language on all labelled rows kept
+out of the training, and scores are shifted so that 0.5 is the threshold in each
+of them.
 """
 
 from __future__ import annotations
@@ -16,14 +17,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cinepulse.llm.batches import map_texts, text_groups
-from cinepulse.llm.language_id import LanguageModel, labelled_texts
+from cinepulse.llm.language_id import LanguageModel, labelled_rows
 from cinepulse.llm.words import padded_buckets
 from cinepulse.sources.tables import load_table
 
 #: Labelled texts of each class that the classifier learns from.
 TRAIN_TEXTS_PER_CLASS = 3000
-#: Share of them that calibrates the thresholds instead.
+#: Share of the labelled texts that is never learned from, so that small tables can calibrate the thresholds too.
 CALIBRATION_SHARE = 0.25
+#: Largest log-odds told apart in calibration, and steps per unit.
+LOGIT_LIMIT, LOGIT_STEPS = 60, 100
 #: Fewest calibration texts of each class for a threshold of a language's own.
 LEAST_CALIBRATION_TEXTS = 20
 #: Fewest training texts with a word for an embedding of its own; rarer words read as padding.
@@ -171,15 +174,17 @@ def _sigmoid(x: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(x, -60, 60)))
 
 
-def best_threshold(logits: np.ndarray, labels: np.ndarray) -> float:
-    """The log-odds cut with the best F1 on the given rows, midway between its neighbours."""
-    order = np.argsort(-logits, kind="stable")
-    sorted_logits, hits = logits[order], np.cumsum(labels[order])
-    f1 = 2 * hits / (np.arange(1, len(hits) + 1) + hits[-1])
-    f1[:-1][sorted_logits[:-1] == sorted_logits[1:]] = -1  # ties can't be cut apart
-    best = int(np.argmax(f1))
-    after = sorted_logits[best + 1] if best + 1 < len(hits) else sorted_logits[best] - 1
-    return float((sorted_logits[best] + after) / 2)
+def best_threshold(counts: np.ndarray) -> float:
+    """The log-odds cut with the best F1, midway between its neighbours.
+
+    ``counts`` has the clean texts in row 0 and the toxic ones in row 1, by step of their log-odds.
+    """
+    used = np.flatnonzero(counts.sum(axis=0))[::-1]
+    clean, toxic = counts[:, used]
+    hits = np.cumsum(toxic)
+    best = int(np.argmax(2 * hits / (np.cumsum(clean + toxic) + hits[-1])))
+    after = used[best + 1] + 1 if best + 1 < len(used) else used[best] - LOGIT_STEPS
+    return float(used[best] + after) / 2 / LOGIT_STEPS - LOGIT_LIMIT
 
 
 @dataclass
@@ -197,26 +202,43 @@ class ToxicityModel:
 
         None if either class has no text.
         """
-        by_class = labelled_texts(labelled, "toxic", TRAIN_TEXTS_PER_CLASS)
-        if not by_class.get(0) or not by_class.get(1):
+        labelled = labelled.where(F.col("toxic").isin(0, 1))
+        learnable = F.xxhash64("doc_id", F.lit("calibration")) / 2.0 ** 64 + 0.5 >= CALIBRATION_SHARE
+        for some in (labelled.where(learnable), labelled):  # all of them if too few to set any apart
+            rows = labelled_rows(some, "toxic", TRAIN_TEXTS_PER_CLASS)
+            labels = np.array([r["label"] for r in rows], np.float64)
+            if 0 < labels.sum() < len(labels):
+                break
+        else:
             return None
-        texts = by_class[0] + by_class[1]
-        labels = np.repeat([0.0, 1.0], [len(by_class[0]), len(by_class[1])])
-        aside = np.random.default_rng(1).random(len(texts)) < CALIBRATION_SHARE
-        if min(labels[aside].sum(), (1 - labels[aside]).sum(), labels[~aside].sum(), (1 - labels[~aside]).sum()) < 1:
-            aside[:] = True  # too few rows to set any apart
-        learn = ~aside if (~aside).any() else aside
-        classifier = TextClassifier.train([texts[i] for i in np.flatnonzero(learn)], labels[learn])
-        languages = LanguageModel.train(docs, LANGUAGE_ORDER)
-        held = [texts[i] for i in np.flatnonzero(aside)]
-        logits, truth = classifier.logits(held), labels[aside]
-        spoken = np.array(languages.identify(held)["lang_pred"])
-        thresholds = {}
-        for language in np.unique(spoken):
-            own = spoken == language
-            if min(truth[own].sum(), (1 - truth[own]).sum()) >= LEAST_CALIBRATION_TEXTS:
-                thresholds[str(language)] = best_threshold(logits[own], truth[own])
-        return cls(classifier, languages, thresholds, best_threshold(logits, truth))
+        model = cls(TextClassifier.train([r["text"] for r in rows], labels), LanguageModel.train(docs, LANGUAGE_ORDER), {}, 0.0)
+        learned = np.bincount(labels.astype(np.int64), minlength=2)
+        counts = model._logit_counts(labelled.where(~F.col("doc_id").isin([r["doc_id"] for r in rows])))
+        if not counts or not sum(counts.values()).sum(axis=1).all():
+            counts, learned = model._logit_counts(labelled), np.zeros(2)
+        held = sum(counts.values()).sum(axis=1)
+        # training takes another share of each class; this restores their mix among all labelled texts
+        weights = ((held + learned) / held)[:, None]
+        model.common = best_threshold(sum(counts.values()) * weights)
+        model.thresholds = {language: best_threshold(own * weights) for language, own in counts.items()
+                            if own.sum(axis=1).min() >= LEAST_CALIBRATION_TEXTS}
+        return model
+
+    def _logit_counts(self, labelled: DataFrame) -> dict[str, np.ndarray]:
+        """For each language, the number of texts of each class by step of their log-odds."""
+        shared = labelled.sparkSession.sparkContext.broadcast(self)
+
+        def work(texts: list[str]) -> dict[str, list | np.ndarray]:
+            logits = np.clip(shared.value.classifier.logits(texts), -LOGIT_LIMIT, LOGIT_LIMIT)
+            return {"language": shared.value.languages.identify(texts)["lang_pred"],
+                    "step": np.floor((logits + LOGIT_LIMIT) * LOGIT_STEPS).astype(np.int64)}
+
+        counts: dict[str, np.ndarray] = {}
+        for row in (map_texts(labelled, ["toxic"], work, "language string, step long")
+                    .groupBy("language", "toxic", "step").agg(F.count(F.lit(1)).alias("n")).collect()):
+            own = counts.setdefault(row["language"], np.zeros((2, 2 * LOGIT_LIMIT * LOGIT_STEPS + 1)))
+            own[int(row["toxic"]), row["step"]] += row["n"]
+        return counts
 
     def score(self, texts: list[str]) -> dict[str, np.ndarray]:
         spoken = self.languages.identify(texts)["lang_pred"]
