@@ -61,8 +61,8 @@ def map_texts(docs: DataFrame, keep: list[str | Column],
     return source.mapInArrow(run, out)
 
 
-def stored(df: DataFrame, purpose: str) -> DataFrame:
+def stored(df: DataFrame, purpose: str, options: dict[str, str] | None = None) -> DataFrame:
     """``df`` written to the shared folder and read back: computed once, and safe from lost executors."""
     path = run_folder(df.sparkSession, purpose)
-    df.write.parquet(path)
+    df.write.options(**options or {}).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)

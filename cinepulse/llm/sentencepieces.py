@@ -59,7 +59,7 @@ class Encoder:
         self.longest = max(map(len, self._pieces))
         self._words: dict[str, bytes] = {}
         self._pairs: dict[tuple[str, str], bool] = {}
-        self._bytes = [bytes([int(p.piece[1:-1], 16)]) if p.type == p.BYTE else
+        self.token_bytes = [bytes([int(p.piece[1:-1], 16)]) if p.type == p.BYTE else
                        p.piece.replace(SPACE, " ").encode() if p.type == p.NORMAL else b"" for p in model.pieces]
 
     def word(self, word: str) -> bytes:
@@ -83,7 +83,7 @@ class Encoder:
 
     def decode(self, ids: np.ndarray) -> bytes:
         """UTF-8 text of the ids, with the space before the first word."""
-        return b"".join(map(self._bytes.__getitem__, ids.tolist()))
+        return b"".join(map(self.token_bytes.__getitem__, ids.tolist()))
 
     def _fits(self, left: str, right: str) -> bool:
         """Whether two neighbouring pieces are the encoding of their joined text."""

@@ -40,6 +40,13 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
+def token_bytes(path: str) -> list[bytes]:
+    """The bytes that each token of the byte-level tokenizer file at ``path`` stands for, by id."""
+    spelled = {letter: byte for byte, letter in _SPELLING.items()} | {chr(byte): byte for byte in _PRINTABLE}
+    tokenizer = Tokenizer.from_file(path)
+    return [bytes(map(spelled.__getitem__, tokenizer.id_to_token(i))) for i in range(tokenizer.get_vocab_size())]
+
+
 def words_with_spaces(text: str) -> list[str]:
     """``text`` cut before every space that follows another character than white space.
 
@@ -117,6 +124,10 @@ class WordTokens(dict):
     def _part_ids(self, part: str) -> bytes:
         return array("I", [token.id for token in self._model.tokenize(part)]).tobytes()
 
+    def encode_plain(self, text: str) -> bytes:
+        """Ids of the whole text, in which the names of added tokens are text like any other."""
+        return b"".join(map(self.__getitem__, self._split(text)))
+
     def encode(self, text: str) -> bytes:
         """Ids of the whole text.
 
@@ -124,9 +135,9 @@ class WordTokens(dict):
         of these tokens; the stretches between them are encoded on their own.
         """
         first, *rest = self._added_names.split(text)
-        ids = [*map(self.__getitem__, self._split(first))]
+        ids = [self.encode_plain(first)]
         for name, stretch in zip(rest[::2], rest[1::2]):
-            ids += [self._added[name], *map(self.__getitem__, self._split(stretch))]
+            ids += [self._added[name], self.encode_plain(stretch)]
         return b"".join(ids)
 
 
