@@ -187,15 +187,15 @@ def _empty_scores(spark: SparkSession) -> DataFrame:
     return spark.createDataFrame([], "user_id bigint, movie_id string, total_score bigint")
 
 
-def score_and_publish(spark: SparkSession, interactions: DataFrame, snapshot_root: str, as_of: dt.datetime,
+def score_and_publish(spark: SparkSession, interactions: DataFrame, snapshot_root: str, date: str,
                       serving_url: str = DEFAULT_SERVING_URL, serving_table: str = SERVING_TABLE,
                       preview: bool = True, connection: dict[str, str] | None = None) -> DataFrame:
-    """Score every observed pair, write ``<date>.parquet`` and replace the serving table.
+    """Score every observed pair, write ``<date>.parquet`` (replacing that date only) and replace the serving table.
 
     ``connection`` holds the table's JDBC properties: user, password, driver.
     """
     result = scores.user_item_scores(interactions)
-    path = write_snapshot(result, snapshot_root, date_of(as_of))
+    path = write_snapshot(result, snapshot_root, date)
     written = spark.read.parquet(path)
     publish_table(written, serving_url, serving_table, connection)
     if preview:
@@ -203,9 +203,9 @@ def score_and_publish(spark: SparkSession, interactions: DataFrame, snapshot_roo
     return written
 
 
-def latest_label(objects: DataFrame, bucket: str) -> DataFrame:
-    """The greatest batch label listed in ``bucket`` (one row)."""
-    return batch_files(objects.where(F.col("bucket") == bucket)).agg(F.max("landed_at").alias("label"))
+def latest_date(objects: DataFrame, bucket: str) -> str | None:
+    """The first ten characters of the greatest batch label listed in ``bucket``; None without a batch."""
+    return batch_files(objects.where(F.col("bucket") == bucket)).agg(F.max("landed_at").substr(1, 10)).first()[0]
 
 
 def preference_score_job(spark: SparkSession, data_dir: str, as_of: dt.datetime | None = None,
@@ -213,21 +213,15 @@ def preference_score_job(spark: SparkSession, data_dir: str, as_of: dt.datetime
                          connection: dict[str, str] | None = None) -> DataFrame:
     """Daily job: gate on a matching landed batch, then score, snapshot and publish.
 
-    Without ``as_of`` the run takes the time of the latest listed batch, and
-    without ``pattern`` it looks for a batch with that run's label.
+    Without ``as_of`` the run takes the date of the latest listed batch, and
+    without ``pattern`` it looks for a batch of the run's Seoul date.
     """
     objects = load_table(spark, data_dir, "landed_objects")
-    if as_of is None:
-        label = latest_label(objects, "pref-landing").first()["label"]
-        if label is None:
-            return _empty_scores(spark)
-        as_of = (dt.datetime.strptime(label, "%Y-%m-%d_%H-%M-%S").replace(tzinfo=ZoneInfo(LABEL_ZONE))
-                 .astimezone(dt.timezone.utc))
-    pattern = pattern or label_of(as_of)
-    if landing_check(objects, pattern, "pref-landing").isEmpty():
+    date = date_of(as_of) if as_of else latest_date(objects, "pref-landing")
+    if date is None or landing_check(objects, pattern or f"{date}_*", "pref-landing").isEmpty():
         return _empty_scores(spark)
     root = run_folder(spark, "preference-daily")
-    return score_and_publish(spark, load_table(spark, data_dir, "interaction_log"), root, as_of, serving_url,
+    return score_and_publish(spark, load_table(spark, data_dir, "interaction_log"), root, date, serving_url,
                              connection=connection)
 
 
@@ -246,7 +240,7 @@ def preference_end_to_end(spark: SparkSession, data_dir: str, as_of: dt.datetime
     if listing is None or landing_check(listing, label, "pref-landing").isEmpty():
         return _empty_scores(spark)
     interactions = scan_landed(spark, paths.landing, INTERACTION_SCHEMA, keep_empty=True)
-    return score_and_publish(spark, interactions, f"{root}/snapshots", as_of, serving_url, connection=connection)
+    return score_and_publish(spark, interactions, f"{root}/snapshots", date_of(as_of), serving_url, connection=connection)
 
 
 # DuckDB statements of what the end-to-end runs return: the reports over the landable topic

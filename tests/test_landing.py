@@ -269,3 +269,50 @@ def test_rewriting_a_batch_replaces_it(spark):
     landing.write_batch(second, f"{root}/run=0", ACTIVITY_FIELDS, "2026-03-01_11-05-00")
     back = landing.scan_landed(spark, root, ACTIVITY_SCHEMA).collect()
     assert [tuple(r) for r in back] == [tuple(f"b{i}" for i in range(10))]
+
+
+def _listing(spark, *labels):
+    """A made-up listing with one score batch per label."""
+    return spark.createDataFrame(
+        [(f"s3a://pref-landing/landed_at={x}/part.csv", "pref-landing", f"landed_at={x}/part.csv", 9, dt.datetime(2026, 3, 1))
+         for x in labels], "object_path string, bucket string, object_key string, size_bytes long, last_modified timestamp")
+
+
+def test_score_job_accepts_any_batch_of_the_date_of_its_run(spark, sf_tiny, tmp_path):
+    load_table(spark, sf_tiny, "interaction_log").write.parquet(f"{tmp_path}/interaction_log.parquet")
+    _listing(spark, "2026-03-04_01-00-00", "2026-03-05_01-00-00", "2026-03-05_manual").write.parquet(
+        f"{tmp_path}/landed_objects.parquet")
+    assert [r.landed_at for r in history.landing_check_latest(spark, str(tmp_path)).orderBy("landed_at").collect()] == [
+        "2026-03-05_01-00-00", "2026-03-05_manual"]
+    five_seconds_later = dt.datetime(2026, 3, 3, 16, 0, 5, tzinfo=dt.timezone.utc)
+    for as_of, ran in ((five_seconds_later, True), (None, True), (dt.datetime(2026, 3, 9, tzinfo=dt.timezone.utc), False)):
+        assert jobs.preference_score_job(spark, str(tmp_path), as_of).isEmpty() != ran
+
+
+def test_roundtrip_keeps_empty_strings(spark, odd_dir):
+    log, back = load_table(spark, odd_dir, "activity_log"), history.landed_csv_roundtrip(spark, odd_dir)
+    assert log.where("timestamp = ''").count() == back.where("timestamp = ''").count() > 0
+
+
+def test_connection_settings_reach_the_serving_table(spark, monkeypatch):
+    from pyspark.sql.readwriter import DataFrameWriter
+    calls = []
+    monkeypatch.setattr(DataFrameWriter, "jdbc", lambda self, *args, **kwargs: calls.append((args, kwargs)))
+    # made-up credentials
+    settings = {"user": "scores", "password": "not-a-real-one", "driver": "org.postgresql.Driver"}
+    scored = spark.createDataFrame([(1, "M1", 3)], "user_id bigint, movie_id string, total_score bigint")
+    snapshots.publish_table(scored, "jdbc:postgresql://db/movies", "scores", settings)
+    assert calls == [(("jdbc:postgresql://db/movies", "scores"), {"mode": "overwrite", "properties": settings})]
+
+
+def test_inferred_scan_guesses_types(spark, sf_tiny):
+    back = history.landed_csv_scan_inferred(spark, sf_tiny)
+    assert dict(back.dtypes) | {"user_id": "bigint", "rating": "int", "movie_id": "string"} == dict(back.dtypes)
+    assert back.count() == load_table(spark, sf_tiny, "interaction_log").count()
+
+
+def test_object_store_options():
+    options = snapshots.object_store_options("http://store:9000")
+    assert options["spark.hadoop.fs.s3a.endpoint"] == "http://store:9000"
+    assert options["spark.hadoop.fs.s3a.connection.ssl.enabled"] == "false"
+    assert options["spark.hadoop.fs.s3a.path.style.access"] == "true"

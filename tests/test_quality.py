@@ -86,3 +86,11 @@ def test_user_summary_counts(spark, sf_small):
                 movies[r.user_id].add(r.movie_id)
     got = {r.user_id: (r.events, r.movies) for r in activity.activity_user_summary(spark, sf_small).collect()}
     assert got == {u: (n, len(movies[u])) for u, n in events.items()}
+
+
+def test_variants_use_simple_lower_case(spark):
+    from cinepulse.operators.quality import activity_value_variants
+    from cinepulse.schemas import ACTIVITY_SCHEMA
+    row = dict.fromkeys(ACTIVITY_SCHEMA.fieldNames()) | {"utm_source": " \u0130nstagram"}
+    found = activity_value_variants(spark.createDataFrame([tuple(row.values())], ACTIVITY_SCHEMA)).collect()
+    assert [tuple(r) for r in found] == [("utm_source", " \u0130nstagram", "instagram", 1)]
