@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from cinepulse.functions.times import event_hour, parse_event_time
-from cinepulse.operators import audience, engagement, quality, reports
+from cinepulse.operators import audience, engagement, quality, reports, viewing
 from cinepulse.plans.oracle_sql import parsed_time, utc_wall, zone_wall
 from cinepulse.schemas import ACTIVITY_FIELDS
 from cinepulse.sources.tables import load_table
@@ -71,6 +71,16 @@ def category_hour_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.category_hour_matrix(activity_log(spark, data_dir))
 
 
+def play_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Plays credited to the campaign whose ad the user clicked last."""
+    return viewing.play_attribution(activity_log(spark, data_dir))
+
+
+def continue_watching(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each user's started and unfinished movies, latest first, for the shelf that lets them resume."""
+    return viewing.continue_watching(activity_log(spark, data_dir))
+
+
 def hourly_window_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Events per calendar UTC hour of event time and event type, as a time series."""
     return reports.hourly_window_activity(activity_log(spark, data_dir))
@@ -356,3 +366,27 @@ SELECT p.campaign_a, p.campaign_b, na.reached AS users_a, nb.reached AS users_b,
        CAST(p.users_both AS DOUBLE) / (na.reached + nb.reached - p.users_both) AS jaccard
 FROM p JOIN n na ON na.utm_campaign = p.campaign_a JOIN n nb ON nb.utm_campaign = p.campaign_b
 """
+
+PLAY_ATTRIBUTION_SQL = f"""
+WITH e AS (SELECT *, {parsed_time("timestamp")} AS t FROM activity_log),
+     clicks AS (SELECT * FROM e WHERE event_type = 'ad_click' AND user_id IS NOT NULL AND t IS NOT NULL),
+     firsts AS (SELECT user_id, t, utm_campaign, utm_source, utm_medium FROM clicks QUALIFY row_number() OVER (
+                    PARTITION BY user_id, t ORDER BY utm_campaign NULLS FIRST, utm_source NULLS FIRST, utm_medium NULLS FIRST) = 1),
+     plays AS (SELECT p.event_type, f.t IS NOT NULL AS credited, f.utm_campaign, f.utm_source, f.utm_medium
+               FROM (SELECT * FROM e WHERE event_type IN ('play_start', 'play_complete')) p
+               ASOF LEFT JOIN firsts f ON p.user_id = f.user_id AND p.t >= f.t),
+     rows AS (SELECT true AS credited, utm_campaign, utm_source, utm_medium, event_type FROM clicks
+              UNION ALL SELECT credited, utm_campaign, utm_source, utm_medium, event_type FROM plays)
+SELECT credited, utm_campaign, utm_source, utm_medium, count(*) FILTER (event_type = 'ad_click') AS ad_clicks,
+       count(*) FILTER (event_type = 'play_start') AS plays, count(*) FILTER (event_type = 'play_complete') AS completes
+FROM rows GROUP BY ALL
+"""
+
+CONTINUE_WATCHING_SQL = f"""
+WITH e AS (SELECT *, {parsed_time("timestamp")} AS t FROM activity_log),
+     last AS (SELECT user_id, movie_id, max(t) FILTER (event_type = 'play_start') AS last_started,
+                     max(t) FILTER (event_type = 'play_complete') AS last_completed
+              FROM e WHERE user_id IS NOT NULL AND movie_id IS NOT NULL GROUP BY user_id, movie_id)
+SELECT user_id, row_number() OVER (PARTITION BY user_id ORDER BY last_started DESC, movie_id) AS position, movie_id, last_started
+FROM last WHERE last_started > coalesce(last_completed, TIMESTAMPTZ '0001-01-01 00:00:00+00')
+"""

@@ -25,14 +25,15 @@ from cinepulse.operators.quality import batch_files
 from cinepulse.operators.reports import order_by_count, order_by_keys
 from cinepulse.plans.activity import ACTIVITY_REPORT_JOB_SQL
 from cinepulse.plans.oracle_sql import USER_ITEM_SCORES_SQL
-from cinepulse.plans.topics import ACTIVITY_LANDABLE_SQL, INTERACTION_LANDABLE_SQL
+from cinepulse.plans.topics import (ACTIVITY_LANDABLE_SQL, ACTIVITY_MESSAGE_VALIDATION_SQL, INTERACTION_LANDABLE_SQL,
+                                    INTERACTION_MESSAGE_VALIDATION_SQL)
 from cinepulse.schemas import ACTIVITY_FIELDS, ACTIVITY_SCHEMA, INTERACTION_SCHEMA, LABEL_ZONE
 from cinepulse.sources.landing import landing_check, list_landed_objects, scan_landed
 from cinepulse.sources.snapshots import publish_table, write_snapshot
 from cinepulse.sources.tables import load_table, table_path
 from cinepulse.sources.topics import read_file_topic
 from cinepulse.sources.workspace import path_exists, run_folder
-from cinepulse.streaming.ingest import ACTIVITY, INTERACTION, LandingPaths, land_topic
+from cinepulse.streaming.ingest import ACTIVITY, INTERACTION, Family, LandingPaths, land_topic, landing_ledger
 
 LONG_REPORT_COLUMNS = ["report", "column_name", "movie_category", "event_type", "hour",
                        "utm_campaign", "utm_source", "utm_medium", "event_count"]
@@ -82,6 +83,30 @@ def interaction_ingest(spark: SparkSession, data_dir: str, as_of: dt.datetime |
         else spark.createDataFrame([], INTERACTION_SCHEMA)
 
 
+def land_in_slices(spark: SparkSession, topic: DataFrame, family: Family, paths: LandingPaths, max_records: int,
+                   first_run: dt.datetime, every: dt.timedelta = dt.timedelta(hours=1)) -> int:
+    """Scheduled runs that take ``max_records`` records a partition each, until nothing is left; their number."""
+    runs = 0
+    while land_topic(spark, topic, family, paths, label_of(first_run + runs * every), max_records=max_records) is not None:
+        runs += 1
+    return runs
+
+
+def bounded_topic_landing(spark: SparkSession, data_dir: str, max_records: int | None = None) -> DataFrame:
+    """Land both topics in bounded runs and return the ledger of what each run took.
+
+    By default a run takes a quarter of the records in the topic's fullest partition.
+    """
+    root, ledgers = run_folder(spark, "bounded-landing"), []
+    for family in (ACTIVITY, INTERACTION):
+        topic, paths = read_file_topic(spark, table_path(data_dir, f"{family.name}_messages")), landing_paths(f"{root}/{family.name}")
+        fullest = (topic.select("topic_partition", "msg_offset").distinct().groupBy("topic_partition").count()
+                   .agg(F.max("count")).first()[0])
+        land_in_slices(spark, topic, family, paths, max_records or -(-(fullest or 1) // 4), _now())
+        ledgers.append(landing_ledger(spark, paths).select(F.lit(family.name).alias("topic"), "*"))
+    return ledgers[0].unionByName(ledgers[1])
+
+
 # ---------------------------------------------------------------- activity job
 
 REPORT_GRAIN = ["movie_category", "event_type", "hour", "utm_campaign", "utm_source", "utm_medium"]
@@ -251,3 +276,18 @@ def _over_landed(landed_sql: str, log: str, report_sql: str) -> str:
 
 ACTIVITY_END_TO_END_SQL = _over_landed(ACTIVITY_LANDABLE_SQL, "activity_log", ACTIVITY_REPORT_JOB_SQL)
 PREFERENCE_END_TO_END_SQL = _over_landed(INTERACTION_LANDABLE_SQL, "interaction_log", USER_ITEM_SCORES_SQL)
+
+
+def _slices(topic: str, validation_sql: str) -> str:
+    """The ledger of one topic landed in runs of a quarter of its fullest partition."""
+    return f"""
+    SELECT '{topic}' AS topic, CAST((place - 1) // ((fullest + 3) // 4) + 1 AS INT) AS run, topic_partition,
+           min(msg_offset) AS first_offset, max(msg_offset) AS last_offset, count(*) AS records,
+           count(*) FILTER (landable) AS landed, count(*) FILTER (NOT landable) AS quarantined
+    FROM (SELECT *, max(place) OVER () AS fullest
+          FROM (SELECT *, row_number() OVER (PARTITION BY topic_partition ORDER BY msg_offset) AS place FROM ({validation_sql})))
+    GROUP BY ALL"""
+
+
+BOUNDED_TOPIC_LANDING_SQL = (_slices("activity", ACTIVITY_MESSAGE_VALIDATION_SQL) + " UNION ALL "
+                             + _slices("interaction", INTERACTION_MESSAGE_VALIDATION_SQL))

@@ -101,6 +101,13 @@ def similar_movies(spark: SparkSession, data_dir: str) -> DataFrame:
     return similarity.similar_movies(user_item_scores(spark, data_dir), 10)
 
 
+def recommendation_backtest(spark: SparkSession, data_dir: str, test_date: str | None = None) -> DataFrame:
+    """Recall of the recommender and of popular titles on rows landed from ``test_date`` on, by default the latest date."""
+    log = interaction_log(spark, data_dir)
+    test_date = test_date or log.agg(F.max(F.substring("landed_at", 1, 10))).first()[0] or ""
+    return recommend.recommendation_backtest(log, test_date)
+
+
 def movie_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten unseen movies per user from a collaborative-filtering (ALS) model of the scores."""
     return recommend.movie_recommendations(user_item_scores(spark, data_dir), 10)

@@ -71,9 +71,9 @@ def test_bounded_runs_land_records_in_any_order_once(spark):
     everything = spark.createDataFrame(rows + rows[:5], MESSAGE_SCHEMA)
     assert land_topic(spark, late, ACTIVITY, paths, "2026-03-01_10-05-00") == 0
     runs = []
-    while (run := land_topic(spark, everything, ACTIVITY, paths, "2026-03-01_11-05-00", max_offsets=30000)) is not None:
+    while (run := land_topic(spark, everything, ACTIVITY, paths, "2026-03-01_11-05-00", max_records=3)) is not None:
         runs.append(run)
-    assert runs == [1, 2, 3]
+    assert runs == [1, 2]
     landed = landing.scan_landed(spark, paths.landing, ACTIVITY_SCHEMA, keep_empty=True)
     assert Counter(tuple(r) for r in landed.collect()) == Counter(tuple(r) for r in landable_activity(everything).collect())
 
@@ -316,3 +316,37 @@ def test_object_store_options():
     assert options["spark.hadoop.fs.s3a.endpoint"] == "http://store:9000"
     assert options["spark.hadoop.fs.s3a.connection.ssl.enabled"] == "false"
     assert options["spark.hadoop.fs.s3a.path.style.access"] == "true"
+
+
+def test_bounded_runs_read_only_their_offsets(spark, sf_small):
+    from cinepulse.sources.tables import table_path
+    from cinepulse.sources.topics import read_file_topic
+    from cinepulse.streaming.ingest import next_slice
+    topic = read_file_topic(spark, table_path(sf_small, "activity_messages"))
+    bounded = next_slice(topic, None, 5)
+    plan = bounded._jdf.queryExecution().executedPlan().toString()
+    assert "LessThanOrEqual(msg_offset,4)" in plan and "GreaterThanOrEqual(msg_offset,0)" in plan
+    assert {r.msg_offset for r in bounded.collect()} == set(range(5))
+
+
+@pytest.mark.parametrize("most", [1000, 10 ** 6])
+def test_bounded_runs_land_what_one_run_lands(spark, sf_small, most):
+    from cinepulse.sources.tables import table_path
+    from cinepulse.sources.topics import read_file_topic
+    paths = jobs.landing_paths(tempfile.mkdtemp(prefix="landing-"))
+    topic = read_file_topic(spark, table_path(sf_small, "activity_messages"))
+    runs = jobs.land_in_slices(spark, topic, ACTIVITY, paths, most, dt.datetime(2026, 4, 1))
+    assert runs == (1 if most == 10 ** 6 else 1 + topic.agg(F.max("msg_offset")).first()[0] // most)
+    landed = landing.scan_landed(spark, paths.landing, ACTIVITY_SCHEMA, keep_empty=True)
+    assert Counter(tuple(r) for r in landed.collect()) == Counter(tuple(r) for r in landable_activity(topic).collect())
+
+
+def test_kafka_runs_ask_for_a_bounded_range(spark):
+    import json
+    from cinepulse.streaming.ingest import kafka_slice
+    paths = jobs.landing_paths(tempfile.mkdtemp(prefix="kafka-"))
+    records = spark.createDataFrame([_msg(4, 0, _event(1)), _msg(9, 2, _event(2))], MESSAGE_SCHEMA)
+    land_topic(spark, records, ACTIVITY, paths, "2026-03-01_10-05-00")
+    start, end = kafka_slice(spark, paths, "t", {0: (0, 100), 1: (30, 35), 2: (0, 10), 3: (0, 0)}, 20)
+    assert json.loads(start) == {"t": {"0": 5, "1": 30, "2": 10, "3": 0}}
+    assert json.loads(end) == {"t": {"0": 25, "1": 35, "2": 10, "3": 0}}

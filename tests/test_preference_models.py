@@ -114,3 +114,32 @@ def test_dense_ids_are_consecutive_and_stable(spark, sf_small):
     ids = recommend.dense_ids(log.repartition(7), "movie_id", "iid").collect()
     assert sorted(r.iid for r in ids) == list(range(len(ids)))
     assert len({r.movie_id for r in ids}) == len(ids)
+
+
+def test_backtest_equals_plain_lists_of_titles(spark, sf_small):
+    from pyspark.sql import functions as F
+    from cinepulse.operators import scores
+    log = preference.interaction_log(spark, sf_small)
+    date = "2026-03-28"
+    earlier = F.substring("landed_at", 1, 10) < date
+    history, later = ([r for r in scores.user_item_scores(log.where(side)).collect() if None not in tuple(r)] for side in (earlier, ~earlier))
+    seen, liked = defaultdict(set), defaultdict(int)
+    for user, movie, score in history:
+        seen[user].add(movie)
+        liked[movie] += score > 0
+    relevant = {(u, m) for u, m, score in later if score > 0 and u in seen and m not in seen[u]}
+    ranking = sorted(liked, key=lambda m: (-liked[m], m))
+    named = {(u, m) for u in {u for u, _ in relevant} for m in [m for m in ranking if m not in seen[u]][:10]}
+    found = recommend.recommendation_backtest(log, date).collect()
+    assert len(found) == 1
+    assert tuple(found[0])[:3] == (len({u for u, _ in relevant}), len(relevant), len(relevant & named))
+    everyone = recommend.movie_recommendations(scores.user_item_scores(log.where(earlier)))
+    assert found[0].model_hits == len(relevant & {(r.user_id, r.movie_id) for r in everyone.collect()})
+    assert found[0].popular_recall == len(relevant & named) / len(relevant)
+
+
+def test_backtest_without_later_rows(spark, sf_tiny):
+    log = preference.interaction_log(spark, sf_tiny)
+    for rows, date in ((log, "9999-01-01"), (log, ""), (log.limit(0), "2026-03-20")):
+        found = recommend.recommendation_backtest(rows, date).collect()
+        assert [tuple(r) for r in found] == [(0, 0, 0, 0, None, None)]

@@ -94,3 +94,16 @@ def test_variants_use_simple_lower_case(spark):
     row = dict.fromkeys(ACTIVITY_SCHEMA.fieldNames()) | {"utm_source": " \u0130nstagram"}
     found = activity_value_variants(spark.createDataFrame([tuple(row.values())], ACTIVITY_SCHEMA)).collect()
     assert [tuple(r) for r in found] == [("utm_source", " \u0130nstagram", "instagram", 1)]
+
+
+def test_gaps_count_hours_and_days_and_ignore_invalid_labels(spark):
+    from cinepulse.operators.quality import landing_gaps
+    # made-up batch labels; the last ones of each bucket are no valid time or no batch file
+    labels = {"act-landing": ["2026-02-28_22-05-03", "2026-02-28_22-59-59", "2026-03-01_01-00-00", "2026-03-01_02-05-00", "2026-03-01_25-05-00"],
+              "pref-landing": ["2026-02-27_01-00-00", "2026-03-02_23-00-00", "2026-02-30_01-00-00", "manual"], "other": ["2026-01-01_01-00-00"]}
+    rows = [(f"{b}/{x}", b, f"landed_at={x}/part.csv") for b, own in labels.items() for x in own]
+    rows.append(("tmp", "act-landing", "landed_at=2026-03-01_00-05-00/part.csv.tmp"))
+    found = landing_gaps(spark.createDataFrame(rows, "object_path string, bucket string, object_key string"))
+    assert sorted(tuple(r) for r in found.collect()) == [
+        ("act-landing", "2026-02-28_23-05-00", "2026-03-01_00-05-00", 2),
+        ("pref-landing", "2026-02-28_01-00-00", "2026-03-01_01-00-00", 2)]
