@@ -19,11 +19,10 @@ def utc_instants(df: DataFrame) -> DataFrame:
     """
     cols = []
     for field in df.schema.fields:
+        column = F.col("`" + field.name.replace("`", "``") + "`")  # a name may hold dots
         if isinstance(field.dataType, T.TimestampNTZType):
-            cols.append(F.convert_timezone(F.lit("UTC"), F.current_timezone(), F.col(field.name))
-                        .cast("timestamp").alias(field.name))
-        else:
-            cols.append(F.col(field.name))
+            column = F.convert_timezone(F.lit("UTC"), F.current_timezone(), column).cast("timestamp").alias(field.name)
+        cols.append(column)
     return df.select(*cols)
 
 
