@@ -8,8 +8,9 @@ from typing import Any
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from cinepulse.sources.workspace import run_folder, ship_package
+from cinepulse.sources.workspace import ship_package
 
 #: Most characters of text that a task works on at once; a longer single text is worked on alone.
 BATCH_CHARS = 1_000_000
@@ -35,6 +36,11 @@ def prepare_workers(spark: SparkSession) -> None:
     spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(ARROW_BATCH_BYTES))
 
 
+def quoted(name: str) -> Column:
+    """The column called ``name``, whatever characters the name has."""
+    return F.col("`" + name.replace("`", "``") + "`")
+
+
 def map_texts(docs: DataFrame, keep: list[str | Column],
               work: Callable[[list[str]], dict[str, Any]], schema: str, text: str = "text") -> DataFrame:
     """``keep`` columns of ``docs`` plus the columns that ``work`` makes from the texts.
@@ -44,9 +50,11 @@ def map_texts(docs: DataFrame, keep: list[str | Column],
     never dropped, repeated or moved to another partition.
     """
     prepare_workers(docs.sparkSession)
-    source = docs.select(*keep, F.coalesce(docs[text].cast("string"), F.lit("")).alias("__text"))
-    kept = [f for f in source.schema.fields if f.name != "__text"]
-    out = ", ".join([*(f"`{f.name}` {f.dataType.simpleString()}" for f in kept), schema])
+    columns = [quoted(k) if isinstance(k, str) else k for k in keep]
+    kept = docs.select(*columns).schema.fields
+    # mapInArrow looks its input up by name, which fails for names with dots
+    source = docs.select(*(c.alias(f"c{i}") for i, c in enumerate(columns)), F.coalesce(quoted(text).cast("string"), F.lit("")))
+    out = T.StructType([*kept, *T.StructType.fromDDL(schema)])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -59,10 +67,3 @@ def map_texts(docs: DataFrame, keep: list[str | Column],
                     [*(f.name for f in kept), *made])
 
     return source.mapInArrow(run, out)
-
-
-def stored(df: DataFrame, purpose: str, options: dict[str, str] | None = None) -> DataFrame:
-    """``df`` written to the shared folder and read back: computed once, and safe from lost executors."""
-    path = run_folder(df.sparkSession, purpose)
-    df.write.options(**options or {}).parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -6,7 +6,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cinepulse.llm.batches import stored
+from cinepulse.sources.workspace import stored
 
 
 def connected_components(links: DataFrame) -> DataFrame:

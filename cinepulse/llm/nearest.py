@@ -19,9 +19,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cinepulse.llm.batches import prepare_workers, stored
+from cinepulse.llm.batches import prepare_workers
 from cinepulse.sources.tables import load_table
-from cinepulse.sources.workspace import run_folder
+from cinepulse.sources.workspace import run_folder, stored
 
 #: Vectors that the rotations and the search radius are learned from.
 SAMPLE_VECTORS = 20_000

@@ -18,7 +18,7 @@ import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cinepulse.llm.batches import map_texts
+from cinepulse.llm.batches import map_texts, quoted
 from cinepulse.sources.tables import load_table
 
 #: The kinds in the order in which spans with the same start are listed.
@@ -87,10 +87,12 @@ def find_secrets(text: str) -> list[Span]:
         found += [Span(m.start(), 1, m.end(), m.start()) for m in _ACCESS.finditer(text) if len(m[0]) >= 16]
     found += [Span(m.start(), 2, m.end(), m.start()) for m in _HEX.finditer(text)]
     if any(word in lowered for word in SENSITIVE_WORDS):
-        known = list(found)
+        known, passed, reach = sorted(found), 0, 0
         for m in _CANDIDATE.finditer(text):
             start, end = m.span(1)
-            if any(s.start < end and start < s.end for s in known):
+            while passed < len(known) and known[passed].start < end:
+                reach, passed = max(reach, known[passed].end), passed + 1
+            if reach > start:  # part of a known span
                 continue
             around = text[max(0, start - CONTEXT_CHARS):start] + text[end:end + CONTEXT_CHARS]
             if novelty(m[1], around) >= NOVEL_BYTES_PER_CHAR:
@@ -138,4 +140,4 @@ def mask_documents(docs: DataFrame) -> DataFrame:
     """``docs`` with the secrets in column ``text`` masked; NULL texts stay NULL."""
     masked = map_texts(docs, docs.columns, lambda texts: {"__masked": [mask_secrets(t) for t in texts]}, "`__masked` string")
     return masked.select(*(F.when(F.col("text").isNotNull(), F.col("__masked")).alias("text") if c == "text"
-                           else F.col(f"`{c}`") for c in docs.columns))
+                           else quoted(c) for c in docs.columns))

@@ -30,8 +30,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from sentencepiece import sentencepiece_model_pb2
 
-from cinepulse.llm.batches import prepare_workers, stored
+from cinepulse.llm.batches import prepare_workers
 from cinepulse.sources.tables import load_table
+from cinepulse.sources.workspace import stored
 
 MODEL = "piece_bpe_32k.model"
 #: Characters per chunk of a giant document; shorter documents are encoded in one go.

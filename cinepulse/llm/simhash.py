@@ -19,9 +19,10 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cinepulse.llm.batches import map_texts, prepare_workers, stored
+from cinepulse.llm.batches import map_texts, prepare_workers, quoted
 from cinepulse.llm.components import connected_components, merge_labels
 from cinepulse.sources.tables import load_table
+from cinepulse.sources.workspace import stored
 
 SHINGLE_WORDS = 3
 MAX_BITS = 3
@@ -189,4 +190,4 @@ def keep_one_per_group(docs: DataFrame) -> DataFrame:
     kept = (prints.groupBy("fingerprint").agg(F.min(first).alias("first"))
             .join(group_fingerprints(prints), "fingerprint")
             .groupBy("root").agg(F.min("first").alias("first")).select("first.__row"))
-    return rows.join(kept, "__row", "left_semi").select(*docs.columns)
+    return rows.join(kept, "__row", "left_semi").select(*map(quoted, docs.columns))

@@ -23,10 +23,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cinepulse.llm.batches import prepare_workers, stored, text_groups
+from cinepulse.llm.batches import prepare_workers, text_groups
 from cinepulse.llm.sentencepieces import SPACE, encoder
 from cinepulse.llm.tokenizing import token_bytes, tokenizer_file, word_tokens
 from cinepulse.sources.tables import load_table
+from cinepulse.sources.workspace import stored
 
 BYTE_TOKENIZER, PIECE_MODEL = "byte_bpe_50k.json", "piece_bpe_32k.model"
 #: Pairs of ids whose counts every task holds, the most frequent ones; the others are joined.
