@@ -138,23 +138,30 @@ def has_letter(text: str) -> bool:
     return any(map(str.isalpha, text))
 
 
-def labelled_rows(docs: DataFrame, label: str, most: int) -> list[Row]:
-    """Up to ``most`` rows (label, doc_id, text) for each value of column ``label``, picked by a hash of ``doc_id``.
+def sampled_ids(labelled: DataFrame, label: str, most: int) -> list[int]:
+    """Up to ``most`` ids of ``labelled`` for each value of column ``label``, picked by a hash of ``doc_id``.
 
-    Only the ids take part in the choice, so the texts of the other rows are
-    never shuffled.  A label's hashes are spread evenly, so those below twice
-    the wanted share of its rows hold the lowest ``most``: only these few are
-    ranked, however many rows a label has.  Rows without label, id or text are
-    left out.
+    A label's hashes are spread evenly, so those below twice the wanted share of
+    its rows hold the lowest ``most``: only these few are ranked, however many
+    rows a label has.  Neither column may be NULL.
     """
-    known = docs.where(docs[label].isNotNull() & docs["doc_id"].isNotNull() & docs["text"].isNotNull())
-    ids = known.select(F.col(label).alias("label"), "doc_id", F.xxhash64("doc_id").alias("mark"))
+    ids = labelled.select(F.col(label).alias("label"), "doc_id", F.xxhash64("doc_id").alias("mark"))
     sizes = ids.groupBy("label").agg(F.count(F.lit(1)).alias("size"))  # a row per label value
     low = ids.join(F.broadcast(sizes), "label").where(F.col("mark") / 2.0 ** 64 + 0.5 <= 2.0 * most / F.col("size"))
     picked = (low.select("label", "doc_id", "mark").distinct()
               .withColumn("place", F.expr("row_number() OVER (PARTITION BY label ORDER BY mark, doc_id)"))
               .where(F.col("place") <= most).select("doc_id").distinct().collect())
-    return (known.where(F.col("doc_id").isin([r["doc_id"] for r in picked]))
+    return [r["doc_id"] for r in picked]
+
+
+def labelled_rows(docs: DataFrame, label: str, most: int) -> list[Row]:
+    """Up to ``most`` rows (label, doc_id, text) for each value of column ``label``.
+
+    Only the ids take part in the choice, so the texts of the other rows are
+    never shuffled.  Rows without label, id or text are left out.
+    """
+    known = docs.where(docs[label].isNotNull() & docs["doc_id"].isNotNull() & docs["text"].isNotNull())
+    return (known.where(F.col("doc_id").isin(sampled_ids(known, label, most)))
             .groupBy(F.col(label).alias("label"), "doc_id").agg(F.min("text").alias("text"))
             .orderBy("doc_id", "label").collect())
 

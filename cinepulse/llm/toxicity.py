@@ -11,15 +11,19 @@ of them.
 from __future__ import annotations
 
 from dataclasses import dataclass, field
+from functools import reduce
+from typing import Any
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cinepulse.llm.batches import map_texts, text_groups
-from cinepulse.llm.language_id import LanguageModel, labelled_rows
+from cinepulse.llm.batches import map_texts, quoted, text_groups
+from cinepulse.llm.language_id import LanguageModel, sampled_ids
 from cinepulse.llm.words import padded_buckets
 from cinepulse.sources.tables import load_table
+from cinepulse.sources.workspace import stored
 
 #: Labelled texts of each class that the classifier learns from.
 TRAIN_TEXTS_PER_CLASS = 3000
@@ -56,14 +60,15 @@ class TextClassifier:
         return self.__dict__ | {"_tables": [], "_rows": None}
 
     @classmethod
-    def train(cls, texts: list[str], labels: np.ndarray, seed: int = 7) -> TextClassifier:
-        """Fit with Adagrad on class-balanced gradients; the pooled maximum passes each gradient on."""
+    def train(cls, buckets: np.ndarray, sizes: np.ndarray, labels: np.ndarray, seed: int = 7) -> TextClassifier:
+        """Fit with Adagrad on class-balanced gradients; the pooled maximum passes each gradient on.
+
+        ``buckets`` holds the padded word buckets of all texts in turn, ``sizes`` their number for each text.
+        """
         rng = np.random.default_rng(seed)
-        parts = [padded_buckets(texts[a:b], BUCKETS, max(WIDTHS)) for a, b in text_groups(texts)]
-        buckets = np.concatenate([p[0] for p in parts])
-        ends = np.cumsum(np.concatenate([p[2] for p in parts]) + max(WIDTHS))
-        starts = np.append(0, ends[:-1])
-        text_words = np.unique(np.repeat(np.arange(len(texts)), ends - starts) * BUCKETS + buckets)
+        ends = np.cumsum(sizes)
+        starts = ends - sizes
+        text_words = np.unique(np.repeat(np.arange(len(sizes)) * BUCKETS, sizes) + buckets)
         found, place = np.unique(text_words % BUCKETS, return_inverse=True)
         clean, toxic = (np.bincount(place[labels[text_words // BUCKETS] == c], minlength=len(found)) for c in (0, 1))
         common = (clean + toxic >= LEAST_WORD_TEXTS) & (found > 0)
@@ -83,7 +88,7 @@ class TextClassifier:
         seen_rows = np.full((size, 1), 1e-3, np.float32)
         seen_intercept = 1e-3
         for _ in range(EPOCHS):
-            order = rng.permutation(len(texts))
+            order = rng.permutation(len(sizes))
             for at in range(0, len(order), BATCH):
                 rows = order[at:at + BATCH]
                 own = np.concatenate([ids[starts[r]:ends[r]] for r in rows])
@@ -187,107 +192,111 @@ def best_threshold(counts: np.ndarray) -> float:
     return float(used[best] + after) / 2 / LOGIT_STEPS - LOGIT_LIMIT
 
 
-@dataclass
-class ToxicityModel:
-    """Classifier, language model and the log-odds threshold of each language."""
+def known_labels(labels: DataFrame) -> DataFrame:
+    """``doc_id`` and ``toxic`` (0 or 1) of the usable rows of ``labels``."""
+    return labels.where(F.col("doc_id").isNotNull() & F.col("toxic").isin(0, 1)).select("doc_id", F.col("toxic").cast("int"))
 
-    classifier: TextClassifier
-    languages: LanguageModel
-    thresholds: dict[str, float]
-    common: float
 
-    @classmethod
-    def train(cls, labelled: DataFrame, docs: DataFrame) -> ToxicityModel | None:
-        """Learn from ``text`` and ``toxic`` of ``labelled``; ``docs`` teaches the languages.
+def _training_words(docs: DataFrame, known: DataFrame) -> tuple[list[int], np.ndarray, np.ndarray, np.ndarray]:
+    """Ids, word buckets, their number and class of up to ``TRAIN_TEXTS_PER_CLASS`` texts of each class of ``known``.
 
-        None if either class has no text.
-        """
-        labelled = labelled.where(F.col("toxic").isin(0, 1))
-        learnable = F.xxhash64("doc_id", F.lit("calibration")) / 2.0 ** 64 + 0.5 >= CALIBRATION_SHARE
-        for some in (labelled.where(learnable), labelled):  # all of them if too few to set any apart
-            rows = labelled_rows(some, "toxic", TRAIN_TEXTS_PER_CLASS)
-            labels = np.array([r["label"] for r in rows], np.float64)
-            if 0 < labels.sum() < len(labels):
-                break
-        else:
-            return None
-        model = cls(TextClassifier.train([r["text"] for r in rows], labels), LanguageModel.train(docs, LANGUAGE_ORDER), {}, 0.0)
-        learned = np.bincount(labels.astype(np.int64), minlength=2)
-        counts = model._logit_counts(labelled.where(~F.col("doc_id").isin([r["doc_id"] for r in rows])))
-        if not counts or not sum(counts.values()).sum(axis=1).all():
-            counts, learned = model._logit_counts(labelled), np.zeros(2)
-        held = sum(counts.values()).sum(axis=1)
-        # training takes another share of each class; this restores their mix among all labelled texts
-        weights = ((held + learned) / held)[:, None]
-        model.common = best_threshold(sum(counts.values()) * weights)
-        model.thresholds = {language: best_threshold(own * weights) for language, own in counts.items()
-                            if own.sum(axis=1).min() >= LEAST_CALIBRATION_TEXTS}
-        return model
+    The tasks turn texts into buckets, four bytes a word, which is all that the
+    driver gets to hold.
+    """
+    ids = sampled_ids(known.join(docs.select("doc_id"), "doc_id", "left_semi"), "toxic", TRAIN_TEXTS_PER_CLASS)
+    classes = dict(known.where(F.col("doc_id").isin(ids)).groupBy("doc_id").agg(F.max("toxic")).collect())
 
-    def _logit_counts(self, labelled: DataFrame) -> dict[str, np.ndarray]:
-        """For each language, the number of texts of each class by step of their log-odds."""
-        shared = labelled.sparkSession.sparkContext.broadcast(self)
+    def words(texts: list[str]) -> dict[str, pa.ListArray]:
+        stream, starts, _ = padded_buckets(texts, BUCKETS, max(WIDTHS))
+        return {"words": pa.ListArray.from_arrays(pa.array(np.append(starts, len(stream)), pa.int32()), pa.array(stream, pa.int32()))}
 
-        def work(texts: list[str]) -> dict[str, list | np.ndarray]:
-            logits = np.clip(shared.value.classifier.logits(texts), -LOGIT_LIMIT, LOGIT_LIMIT)
-            return {"language": shared.value.languages.identify(texts)["lang_pred"],
-                    "step": np.floor((logits + LOGIT_LIMIT) * LOGIT_STEPS).astype(np.int64)}
+    rows = map_texts(docs.where(F.col("doc_id").isin(ids)), ["doc_id"], words, "words array<int>").toArrow().sort_by("doc_id")
+    lists = rows.column("words").combine_chunks()
+    return (ids, lists.flatten().to_numpy().astype(np.int64), lists.value_lengths().to_numpy().astype(np.int64),
+            np.array([classes[i] for i in rows.column("doc_id").to_pylist()], np.float64))
 
-        counts: dict[str, np.ndarray] = {}
-        for row in (map_texts(labelled, ["toxic"], work, "language string, step long")
-                    .groupBy("language", "toxic", "step").agg(F.count(F.lit(1)).alias("n")).collect()):
-            own = counts.setdefault(row["language"], np.zeros((2, 2 * LOGIT_LIMIT * LOGIT_STEPS + 1)))
-            own[int(row["toxic"]), row["step"]] += row["n"]
-        return counts
 
-    def score(self, texts: list[str]) -> dict[str, np.ndarray]:
-        spoken = self.languages.identify(texts)["lang_pred"]
-        cuts = np.array([self.thresholds.get(s, self.common) for s in spoken])
-        score = _sigmoid(self.classifier.logits(texts) - cuts)
-        return {"score": score, "predicted": (score >= 0.5).astype(np.int32)}
+def learn(docs: DataFrame, known: DataFrame) -> tuple[TextClassifier | None, DataFrame]:
+    """A classifier learned from the labels ``known``, and those of them that it did not see.
+
+    A part of the labels is kept out of the training in any case.  The
+    classifier is None if either class has no text.
+    """
+    learnable = F.xxhash64("doc_id", F.lit("calibration")) / 2.0 ** 64 + 0.5 >= CALIBRATION_SHARE
+    for some in (known.where(learnable), known):  # all of them if too few to set any apart
+        ids, words, sizes, classes = _training_words(docs, some)
+        if 0 < classes.sum() < len(classes):
+            return TextClassifier.train(words, sizes, classes), known.where(~F.col("doc_id").isin(ids))
+    return None, known
+
 
+def judge(docs: DataFrame, classifier: TextClassifier, languages: LanguageModel, keep: list) -> DataFrame:
+    """``keep`` columns of ``docs`` with the ``__logit`` and ``__language`` of each whole text, read once and stored."""
+    shared = docs.sparkSession.sparkContext.broadcast((classifier, languages))
 
-def score_toxicity(docs: DataFrame, model: ToxicityModel | None, keep: list) -> DataFrame:
-    """``keep`` columns of ``docs`` with ``score`` (0 to 1) and ``predicted`` of each whole text.
+    def work(texts: list[str]) -> dict[str, Any]:
+        classifier, languages = shared.value
+        return {"__logit": classifier.logits(texts), "__language": languages.identify(texts)["lang_pred"]}
 
-    NULL and empty texts get the score of a text without words.  Without a
-    model (no labelled rows) every score is 0.  Every row is returned once.
+    return stored(map_texts(docs, keep, work, "__logit double, __language string"), "toxicity-logits")
+
+
+def thresholds(judged: DataFrame, known: DataFrame, unseen: DataFrame) -> tuple[float, dict[str, float]]:
+    """The log-odds cut over all languages and that of each language with enough labels.
+
+    Both come from ``unseen``, the labels that the classifier did not learn from.
+    ``judged`` brings ids, logits and languages, so only these meet the labels, not
+    the texts.  What comes back are counts by step of the log-odds.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    logit = F.greatest(F.lit(-LOGIT_LIMIT), F.least(F.lit(LOGIT_LIMIT), F.col("__logit")))
+    steps = judged.select("doc_id", "__language", F.floor((logit + LOGIT_LIMIT) * LOGIT_STEPS).alias("step"))
 
-    def work(texts: list[str]) -> dict[str, np.ndarray]:
-        if shared.value is None:
-            return {"score": np.zeros(len(texts)), "predicted": np.zeros(len(texts), np.int32)}
-        return shared.value.score(texts)
+    def counts_of(labels: DataFrame) -> dict[str, np.ndarray]:
+        counts: dict[str, np.ndarray] = {}
+        for language, toxic, step, n in steps.join(labels, "doc_id").groupBy("__language", "toxic", "step").count().collect():
+            counts.setdefault(language, np.zeros((2, 2 * LOGIT_LIMIT * LOGIT_STEPS + 1)))[toxic, step] += n
+        return counts
 
-    return map_texts(docs, keep, work, "score double, predicted int")
+    def sizes(counts: dict[str, np.ndarray]) -> np.ndarray:
+        return sum(own.sum(axis=1) for own in counts.values()) if counts else np.zeros(2)
 
+    every = counts_of(known)
+    counts = held if sizes(held := counts_of(unseen)).all() else every
+    # training takes another share of each class; this restores their mix among all labelled texts
+    weights = (sizes(every) / sizes(counts))[:, None]
+    return best_threshold(sum(counts.values()) * weights), {
+        language: best_threshold(own * weights) for language, own in counts.items() if own.sum(axis=1).min() >= LEAST_CALIBRATION_TEXTS}
 
-def _in_test_fold(doc_id: str = "doc_id"):
-    return F.coalesce(F.crc32(F.col(doc_id).cast("string")) % 5 == 0, F.lit(False))
 
+def score_toxicity(docs: DataFrame, labels: DataFrame, keep: list) -> DataFrame:
+    """``keep`` columns of ``docs`` with ``__score`` (0 to 1, toxic from 0.5 on) of each whole text.
 
-def train_on_labels(docs: DataFrame, labels: DataFrame) -> ToxicityModel | None:
-    """Model of the labelled documents outside the test fold of ids."""
-    known = labels.where(F.col("toxic").isNotNull()).select("doc_id", "toxic").where(~_in_test_fold())
-    labelled = docs.select("doc_id", "text").join(known, "doc_id")
-    return ToxicityModel.train(labelled, docs)
+    Learned from ``labels`` (``doc_id``, ``toxic``).  ``keep`` has to include
+    ``doc_id``.  NULL and empty texts get the score of a text without words.  If
+    the labels lack a class, every score is 0.  Every row is returned once; an
+    empty table gives none.
+    """
+    known = known_labels(labels)
+    classifier, unseen = learn(docs, known)
+    if classifier is None:
+        return docs.select(*(quoted(k) if isinstance(k, str) else k for k in keep), F.lit(0.0).alias("__score"))
+    judged = judge(docs, classifier, LanguageModel.train(docs, LANGUAGE_ORDER), keep)
+    common, own = thresholds(judged, known, unseen)
+    cut = reduce(lambda rest, item: F.when(F.col("__language") == item[0], item[1]).otherwise(rest), own.items(), F.lit(common))
+    return judged.withColumn("__score", 1 / (1 + F.exp(cut - F.col("__logit")))).drop("__logit", "__language")
+
+
+def _in_test_fold(doc_id: str = "doc_id") -> Column:
+    return F.coalesce(F.crc32(F.col(doc_id).cast("string")) % 5 == 0, F.lit(False))
 
 
 def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Toxicity score and decision of every document, learned without the held-out fifth of ids."""
-    docs = load_table(spark, data_dir, "documents")
-    model = train_on_labels(docs, load_table(spark, data_dir, "labels"))
-    return score_toxicity(docs, model, [F.col("doc_id"), _in_test_fold().alias("held_out")])
+    docs, labels = load_table(spark, data_dir, "documents"), load_table(spark, data_dir, "labels")
+    scored = score_toxicity(docs, labels.where(~_in_test_fold()), ["doc_id", _in_test_fold().alias("held_out")])
+    return scored.select("doc_id", "held_out", F.col("__score").alias("score"), (F.col("__score") >= 0.5).cast("int").alias("predicted"))
 
 
 def keep_clean(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """The rows of ``docs`` whose whole text is not predicted toxic; columns stay as they are."""
-    shared = docs.sparkSession.sparkContext.broadcast(train_on_labels(docs, labels))
-
-    def clean(texts: list[str]) -> dict[str, list]:
-        if shared.value is None:
-            return {"__keep": [True] * len(texts)}
-        return {"__keep": shared.value.score(texts)["predicted"] == 0}
-
-    return map_texts(docs, docs.columns, clean, "`__keep` boolean").where("`__keep`").drop("__keep")
+    return score_toxicity(docs, labels.where(~_in_test_fold()), docs.columns).where(F.col("__score") < 0.5).drop("__score")
