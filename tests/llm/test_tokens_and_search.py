@@ -163,3 +163,9 @@ def test_neighbours_reach_the_promised_recall(spark):
         if query == 0:
             assert found == best == list(range(1, 500, 50))
     assert hits >= 0.9 * 150
+
+
+def test_similar_documents_are_asked_for_every_twentieth_one(spark, sf_tiny):
+    asked = spark.read.parquet(f"{sf_tiny}/documents.parquet").where("doc_id % 20 = 0 AND text RLIKE '[A-Za-z0-9]'")
+    found = text_search.similar_documents(spark, sf_tiny)
+    assert {r["query_id"] for r in found.select("query_id").distinct().collect()} == {r["doc_id"] for r in asked.collect()}
