@@ -2,202 +2,298 @@
 
 The network hides one word at a time and predicts it from the words on both
 sides.  A document's score is the sum of the log-probabilities of its words,
-each predicted this way.  Words are grouped into classes of like frequency; the
-network predicts the class, and corpus counts give the word within it.  Both
-come from all documents: counts are summed over the corpus, and every round of
-training lets each task learn from masked words of all its documents and
-averages the weights.
+each predicted this way.
+
+Frequent words have an embedding of their own and are predicted one by one.
+All other words share ``SHARED`` leaves by their hash, and a word's share of its
+leaf is its exact count in the corpus.  Those counts live in a table that grows
+with the corpus: tasks hold the counts of frequent words, and the occurrences of
+all others meet the table in a join.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cinepulse.llm.batches import map_texts, prepare_workers, text_groups
-from cinepulse.llm.words import padded_buckets
+from cinepulse.llm.batches import map_texts, prepare_workers, quoted, text_groups
+from cinepulse.llm.words import hashed_words
 from cinepulse.sources.tables import load_table
-
-#: Hash buckets that stand for words.
-BUCKETS = 1 << 18
-#: Classes that the network predicts; the most frequent words have one of their own.
-CLASSES, OWN_CLASS = 128, 96
-#: Words seen on each side, and the size of the hidden layer.
-WINDOW, HIDDEN = 2, 24
-#: One word in so many is masked in training.  Every round starts at another one.
-MASK_EVERY = 12
-ROUNDS, BATCH, RATE = 2, 1024, 0.05
-#: Words scored at once.
-SCORE_BLOCK = 1 << 16
+from cinepulse.sources.workspace import stored
+
+#: The network picks a class and then a place in it, so it tells ``SIDE`` squared leaves apart.
+SIDE = 128
+LEAVES = SIDE * SIDE
+#: Leaves that words without one of their own share (a power of two).
+SHARED = 1024
+#: Words whose exact counts every task holds.
+KNOWN_WORDS = 1 << 18
+#: Words seen on each side, and the sizes of an embedding and of the hidden layer.
+WINDOW, WIDTH, HIDDEN = 2, 16, 24
+#: Every word is masked in one of the rounds; the weights of all tasks are averaged after each.
+ROUNDS, BATCH, RATE = 2, 1024, 0.1
+#: Largest weight of the output layers: with it no logit overflows, so none has to be shifted first.
+LARGEST = 3
 #: Pieces in which the weights of the tasks are averaged.
 SLICES = 8
+#: Stands for the count of a leaf without words.
+NOTHING = 1e-9
+
+OFFSETS = np.array([o for o in range(-WINDOW, WINDOW + 1) if o])
+ONES = np.ones(SIDE, np.float32)
 
 
 @dataclass
-class WordClasses:
-    """Class of every bucket (0 is the padding between texts) and its log-share of the class."""
+class Vocabulary:
+    """Frequent words by hash, with their leaf and log-share of it, and the occurrences in every leaf."""
 
-    of: np.ndarray
+    words: np.ndarray
+    leaves: np.ndarray
     log_share: np.ndarray
+    totals: np.ndarray
+    _places: np.ndarray | None = field(default=None, repr=False)
 
     @classmethod
-    def from_counts(cls, counts: np.ndarray) -> WordClasses:
-        order = np.argsort(-counts, kind="stable")
-        mass = np.cumsum(counts[order])
-        rest = max(float(mass[-1] - mass[OWN_CLASS - 1]), 1.0)
-        later = OWN_CLASS + ((mass - mass[OWN_CLASS - 1] - 1) / rest * (CLASSES - OWN_CLASS)).astype(np.int64)
-        of = np.zeros(len(counts), np.int64)
-        of[order] = 1 + np.where(np.arange(len(order)) < OWN_CLASS, np.arange(len(order)), np.minimum(later, CLASSES - 1))
-        of[0] = 0
-        total = np.bincount(of, counts, CLASSES + 1)
-        return cls(of, np.log(np.maximum(counts, 1) / np.maximum(total[of], 1)))
+    def from_counts(cls, words: np.ndarray, counts: np.ndarray, shared: np.ndarray) -> Vocabulary:
+        """From the most frequent words in order, and the occurrences of all words by ``hash % SHARED``."""
+        own = LEAVES - SHARED
+        leaves = np.where(np.arange(len(words)) < own, np.arange(len(words)), own + (words & (SHARED - 1)))
+        rest = shared - np.bincount(words[:own] & (SHARED - 1), counts[:own], SHARED)
+        totals = np.concatenate((counts[:own], np.zeros(max(own - len(words), 0)), rest))
+        order = np.argsort(words)
+        share = np.log(counts / totals[leaves])
+        return cls(words[order], leaves[order], share[order], totals)
+
+    def find(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Leaf of every word, its log-share of the leaf, and whether its count is known here.
+
+        A word whose count is not known here gets the share of a single occurrence.
+        """
+        if self._places is None:  # guesses by the upper bits save most searches
+            self._places = np.zeros(1 << 20, np.int64)
+            self._places[(self.words >> 44) & 0xFFFFF] = np.arange(len(self.words))
+        at = self._places[(hashes >> 44) & 0xFFFFF]
+        known = self.words[at] == hashes
+        missed = np.flatnonzero(~known)
+        at[missed] = np.minimum(np.searchsorted(self.words, hashes[missed]), len(self.words) - 1)
+        known[missed] = self.words[at[missed]] == hashes[missed]
+        leaves, share = self.leaves[at], self.log_share[at]
+        other = np.flatnonzero(~known)
+        leaves[other] = LEAVES - SHARED + (hashes[other] & (SHARED - 1))
+        share[other] = -np.log(np.maximum(self.totals[leaves[other]], 1))
+        return leaves, share, known
+
+
+def _class_and_place(leaves: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where leaves stand in the square; the ``SIDE`` most frequent share neither class nor place."""
+    return leaves % SIDE, (leaves + leaves // SIDE) % SIDE
 
 
 class MaskedNetwork:
-    """Predicts the class of a word from the classes of ``WINDOW`` words on each side."""
+    """Predicts a leaf from the embeddings of ``WINDOW`` words on each side.
 
-    OFFSETS = [o for o in range(-WINDOW, WINDOW + 1) if o]
-    SHAPES = [(len(OFFSETS) * (CLASSES + 1), HIDDEN), (HIDDEN, CLASSES), (CLASSES,)]
+    Without context it gives each leaf its share of the corpus.
+    """
+
+    SHAPES = [(LEAVES + 1, WIDTH), (len(OFFSETS) * WIDTH, HIDDEN), (HIDDEN, SIDE), (HIDDEN, SIDE)]
 
-    def __init__(self, weights: np.ndarray | None = None, seed: int = 3):
+    def __init__(self, totals: np.ndarray, weights: np.ndarray | None = None, seed: int = 3):
         sizes = [int(np.prod(s)) for s in self.SHAPES]
         if weights is None:
-            weights = np.random.default_rng(seed).normal(0, 0.1, sum(sizes))
-        self.weights = weights.astype(np.float32)  # the three arrays below are views of it
+            weights = np.random.default_rng(seed).normal(0, 0.2, sum(sizes))
+            weights[-sizes[-1] - sizes[-2]:] = 0
+        self.weights = weights.astype(np.float32)  # the arrays below are views of it
         cuts = np.cumsum([0, *sizes])
-        self.inputs, self.outputs, self.bias = (
+        self.words, self.mix, self.classes, self.places = (
             self.weights[a:b].reshape(s) for a, b, s in zip(cuts, cuts[1:], self.SHAPES))
-
-    def _forward(self, classes: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Rows of the input table, hidden layer and log-probabilities of the classes at ``at``."""
-        rows = np.stack([classes[at + o] + i * (CLASSES + 1) for i, o in enumerate(self.OFFSETS)])
-        hidden = np.tanh(sum(self.inputs[r] for r in rows))
-        logits = hidden @ self.outputs + self.bias
-        logits -= logits.max(axis=1, keepdims=True)
-        logits -= np.log(np.exp(logits).sum(axis=1, keepdims=True))
-        return rows, hidden, logits
-
-    def log_likelihood(self, classes: np.ndarray, at: np.ndarray) -> np.ndarray:
-        """Log-probability of the class at each position of ``at``, hidden from the network."""
+        square = np.zeros((SIDE, SIDE))
+        square[_class_and_place(np.arange(LEAVES))] = np.maximum(totals, NOTHING)
+        by_class = square.sum(axis=1)
+        self.class_bias = np.log(by_class / by_class.sum()).astype(np.float32)
+        self.place_bias = np.log(square / by_class[:, None]).astype(np.float32)
+
+    def _forward(self, stream: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, ...]:
+        """Leaves around ``at``, their embeddings, the hidden layer, and logits of classes and places."""
+        around = stream[at[:, None] + OFFSETS]
+        seen = self.words[around].reshape(len(at), -1)
+        hidden = np.tanh(seen @ self.mix)
+        classes, places = hidden @ self.classes, hidden @ self.places
+        classes += self.class_bias
+        places += self.place_bias[_class_and_place(stream[at])[0]]
+        return around, seen, hidden, classes, places
+
+    def log_likelihood(self, stream: np.ndarray, at: np.ndarray) -> np.ndarray:
+        """Log-probability of the leaf at each position of ``at``, hidden from the network."""
         out = np.zeros(len(at))
-        for start in range(0, len(at), SCORE_BLOCK):
-            some = at[start:start + SCORE_BLOCK]
-            out[start:start + len(some)] = self._forward(classes, some)[2][np.arange(len(some)), classes[some] - 1]
+        for start in range(0, len(at), BATCH):
+            some = at[start:start + BATCH]
+            *_, classes, places = self._forward(stream, some)
+            for logits, wanted in zip((classes, places), _class_and_place(stream[some])):
+                out[start:start + len(some)] += logits[np.arange(len(some)), wanted]
+                out[start:start + len(some)] -= np.log(np.exp(logits, out=logits) @ ONES)
         return out
 
-    def learn(self, classes: np.ndarray, at: np.ndarray, seen: np.ndarray) -> None:
-        """Adagrad steps on the masked positions; ``seen`` holds the squared gradients so far."""
-        grad = MaskedNetwork(np.zeros_like(self.weights))
+    def learn(self, stream: np.ndarray, at: np.ndarray, squares: MaskedNetwork, steps: np.ndarray) -> None:
+        """Adagrad steps on the masked positions.
+
+        ``squares`` holds the squared gradients so far, ``steps`` how often each embedding was changed.
+        """
         for start in range(0, len(at), BATCH):
             some = at[start:start + BATCH]
-            rows, hidden, logs = self._forward(classes, some)
-            error = np.exp(logs)
-            error[np.arange(len(some)), classes[some] - 1] -= 1
-            error /= len(some)
-            back = (error @ self.outputs.T) * (1 - hidden ** 2)
-            grad.outputs[:] = hidden.T @ error
-            grad.bias[:] = error.sum(axis=0)
-            grad.inputs[:] = 0
-            for row in rows:
-                order = np.argsort(row, kind="stable")
-                cuts = np.flatnonzero(np.diff(row[order], prepend=-1))
-                grad.inputs[row[order[cuts]]] += np.add.reduceat(back[order], cuts, axis=0)
-            seen += grad.weights ** 2
-            self.weights -= RATE * grad.weights / np.sqrt(seen)
-
-
-def _class_stream(texts: list[str], words: WordClasses) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Classes with padding on all sides, the places of the words, their buckets, and words per text."""
-    buckets, _, counts = padded_buckets(texts, BUCKETS, WINDOW)
-    places = np.flatnonzero(buckets)
-    return np.concatenate((np.zeros(WINDOW, np.int64), words.of[buckets])), places + WINDOW, buckets[places], counts
-
-
-def count_words(docs: DataFrame) -> np.ndarray:
-    """Occurrences of every bucket in all texts of ``docs``."""
+            around, seen, hidden, classes, places = self._forward(stream, some)
+            rows = np.arange(len(some))
+            errors = []
+            for logits, wanted in zip((classes, places), _class_and_place(stream[some])):
+                error = np.exp(logits, out=logits)
+                error /= (error @ ONES * np.float32(len(some)))[:, None]
+                error[rows, wanted] -= np.float32(1 / len(some))
+                errors.append(error)
+            back = (errors[0] @ self.classes.T + errors[1] @ self.places.T) * (1 - hidden * hidden)
+            to_words = (back @ self.mix.T).reshape(-1, WIDTH)
+            around = around.ravel()
+            order = np.argsort(around)
+            ends = np.flatnonzero(np.diff(around[order], append=-1))
+            changed = around[order[ends]]
+            running = np.cumsum(to_words[order], axis=0, dtype=np.float64)[ends]
+            running[1:] -= running[:-1].copy()
+            for weights, square, gradient, where in (
+                    (self.classes, squares.classes, hidden.T @ errors[0], slice(None)),
+                    (self.places, squares.places, hidden.T @ errors[1], slice(None)),
+                    (self.mix, squares.mix, seen.T @ back, slice(None)),
+                    (self.words, squares.words, running.astype(np.float32), changed)):
+                so_far = square[where] + gradient * gradient
+                square[where] = so_far
+                weights[where] -= np.float32(RATE) * gradient / np.sqrt(so_far)
+            for weights in (self.classes, self.places):
+                np.clip(weights, -LARGEST, LARGEST, out=weights)
+            steps[changed] += 1
+
+
+def _leaf_stream(texts: list[str], vocabulary: Vocabulary) -> tuple[np.ndarray, ...]:
+    """Leaves with padding around every text, the places of the words in it, words per text, and
+    hash, log-share and known count of every word."""
+    hashes, counts = hashed_words(texts)
+    hashes = hashes.view(np.int64)
+    leaves, share, known = vocabulary.find(hashes)
+    places = np.arange(len(hashes)) + WINDOW * (1 + np.repeat(np.arange(len(texts)), counts))
+    stream = np.full(len(hashes) + WINDOW * (len(texts) + 1), LEAVES)
+    stream[places] = leaves
+    return stream, places, counts, hashes, share, known
+
+
+def count_words(docs: DataFrame) -> DataFrame:
+    """``word`` (hash) and ``n``, its occurrences in all texts of ``docs``."""
     prepare_workers(docs.sparkSession)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(BUCKETS, np.int64)
         for batch in batches:
             texts = batch.column(0).to_pylist()
             for start, end in text_groups(texts):
-                total += np.bincount(padded_buckets(texts[start:end], BUCKETS, 0)[0], minlength=BUCKETS)
-        used = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[used])], ["bucket", "n"])
+                words, n = np.unique(hashed_words(texts[start:end])[0].view(np.int64), return_counts=True)
+                yield pa.RecordBatch.from_arrays([pa.array(words), pa.array(n)], ["word", "n"])
 
-    found = (docs.select(F.coalesce("text", F.lit("")).alias("text")).mapInArrow(count, "bucket long, n long")
-             .groupBy("bucket").agg(F.sum("n").alias("n")).toArrow())  # BUCKETS rows at most
-    counts = np.zeros(BUCKETS, np.int64)
-    counts[found.column("bucket").to_numpy()] = found.column("n").to_numpy()
-    return counts
+    return (docs.select(F.coalesce("text", F.lit("")).alias("text")).mapInArrow(count, "word long, n long")
+            .groupBy("word").agg(F.sum("n").alias("n")))
 
 
-def _train_round(docs: DataFrame, words: WordClasses, network: MaskedNetwork, turn: int) -> MaskedNetwork:
-    """One pass over all documents; tasks start from the same weights, which are then averaged by words learned."""
-    shared = docs.sparkSession.sparkContext.broadcast((words, network.weights))
+def known_vocabulary(counts: DataFrame) -> Vocabulary | None:
+    """The ``KNOWN_WORDS`` most frequent words of a table of counts; None if it is empty."""
+    top = counts.orderBy(F.desc("n"), "word").limit(KNOWN_WORDS).toArrow()
+    if not top.num_rows:
+        return None
+    sums = counts.groupBy(F.col("word").bitwiseAND(SHARED - 1).alias("leaf")).agg(F.sum("n").alias("n")).toArrow()
+    shared = np.zeros(SHARED)
+    shared[sums.column("leaf").to_numpy()] = sums.column("n").to_numpy()
+    return Vocabulary.from_counts(top.column("word").to_numpy(), top.column("n").to_numpy(), shared)
+
+
+def _train_round(docs: DataFrame, vocabulary: Vocabulary, weights: np.ndarray, turn: int) -> np.ndarray:
+    """One pass over all documents from the same weights; each weight is then averaged by the steps it took."""
+    shared = docs.sparkSession.sparkContext.broadcast((vocabulary, weights))
+    others = len(weights) - (LEAVES + 1) * WIDTH
 
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words, weights = shared.value
-        own, learned = MaskedNetwork(weights.copy()), 0
-        seen = np.full_like(own.weights, 1e-4)
+        vocabulary, weights = shared.value
+        own = MaskedNetwork(vocabulary.totals, weights.copy())
+        squares = MaskedNetwork(vocabulary.totals, np.full_like(weights, 1e-6))
+        steps, learned = np.zeros(LEAVES + 1), 0
         for batch in batches:
             texts = batch.column(0).to_pylist()
             for start, end in text_groups(texts):
-                classes, places, _, _ = _class_stream(texts[start:end], words)
-                masked = np.random.default_rng(turn).permutation(places[turn % MASK_EVERY::MASK_EVERY])
-                own.learn(classes, masked, seen)
+                stream, places, *_ = _leaf_stream(texts[start:end], vocabulary)
+                masked = np.random.default_rng(turn).permutation(places[turn::ROUNDS])
+                own.learn(stream, masked, squares, steps)
                 learned += len(masked)
         if learned:
-            parts = np.array_split(own.weights.astype(np.float64) * learned, SLICES)
-            yield pa.RecordBatch.from_arrays([pa.array(range(SLICES), pa.int32()), pa.array([learned] * SLICES),
-                                              pa.array([p.tolist() for p in parts])], ["slice", "n", "weights"])
+            taken = np.concatenate((np.repeat(steps, WIDTH), np.full(others, learned)))
+            parts = zip(np.array_split(taken, SLICES), np.array_split(own.weights * taken, SLICES))
+            for i, (n, total) in enumerate(parts):
+                yield pa.RecordBatch.from_arrays([pa.array([i], pa.int32()), pa.array([n.astype(np.float32)]),
+                                                  pa.array([total.astype(np.float32)])], ["slice", "n", "total"])
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total: dict[int, list] = {}
+        sums: dict[int, np.ndarray] = {}
         for batch in batches:
-            for row in range(batch.num_rows):
-                part, n = batch.column(0)[row].as_py(), batch.column(1)[row].as_py()
-                weights = batch.column(2)[row].values.to_numpy()
-                before = total.get(part, (0, 0))
-                total[part] = (before[0] + n, before[1] + weights)
-        if total:
-            yield pa.RecordBatch.from_arrays([pa.array(list(total), pa.int32()), pa.array([n for n, _ in total.values()]),
-                                              pa.array([w.tolist() for _, w in total.values()])], ["slice", "n", "weights"])
-
-    schema = "slice int, n long, weights array<double>"
+            for row, part in enumerate(batch.column(0).to_pylist()):
+                both = np.stack([batch.column(i)[row].values.to_numpy() for i in (1, 2)]).astype(np.float64)
+                sums[part] = sums.get(part, 0) + both
+        for part, (n, total) in sums.items():
+            yield pa.RecordBatch.from_arrays([pa.array([part], pa.int32()), pa.array([n.astype(np.float32)]),
+                                              pa.array([total.astype(np.float32)])], ["slice", "n", "total"])
+
+    schema = "slice int, n array<float>, total array<float>"
     sums = (docs.select(F.coalesce("text", F.lit("")).alias("text")).mapInArrow(learn, schema)
-            .repartition(SLICES, "slice").mapInArrow(add_up, schema).orderBy("slice").collect())
-    return MaskedNetwork(np.concatenate([np.array(r["weights"]) / r["n"] for r in sums])) if sums else network
+            .repartition(SLICES, "slice").mapInArrow(add_up, schema).toArrow().sort_by("slice"))
+    if not sums.num_rows:
+        return weights
+    n, total = (np.concatenate([v.values.to_numpy() for v in sums.column(c)]) for c in ("n", "total"))
+    return np.where(n > 0, total / np.maximum(n, 1), weights).astype(np.float32)
 
 
-def score_likelihood(docs: DataFrame, keep: list) -> DataFrame:
+def score_likelihood(docs: DataFrame, keep: list[str]) -> DataFrame:
     """``keep`` columns of ``docs`` with the pseudo-likelihood of each whole text under a model of all of them.
 
     ``log_likelihood`` sums the natural log-probabilities of the ``n_words``
     words, ``per_word`` is their mean.  Texts without words (NULL and empty
-    ones too) have 0 in all three.  Every row is returned once.
+    ones too) have 0 in all three.  Every row is returned once, repeated rows
+    included; an empty table gives an empty one.
     """
-    words = WordClasses.from_counts(count_words(docs))
-    network = MaskedNetwork()
+    counts = stored(count_words(docs), "word-counts")
+    vocabulary = known_vocabulary(counts)
+    if vocabulary is None:
+        zero = F.lit(0.0)
+        return docs.select(*map(quoted, keep), F.lit(0).cast("long").alias("n_words"),
+                           zero.alias("log_likelihood"), zero.alias("per_word"))
+    weights = MaskedNetwork(vocabulary.totals).weights
     for turn in range(ROUNDS):
-        network = _train_round(docs, words, network, turn)
-    shared = docs.sparkSession.sparkContext.broadcast((words, network.weights))
-
-    def score(texts: list[str]) -> dict[str, np.ndarray]:
-        words, weights = shared.value
-        classes, places, buckets, counts = _class_stream(texts, words)
-        each = MaskedNetwork(weights).log_likelihood(classes, places) + words.log_share[buckets]
-        total = np.diff(np.concatenate(([0.0], np.cumsum(each)))[np.concatenate(([0], np.cumsum(counts)))])
+        weights = _train_round(docs, vocabulary, weights, turn)
+    shared = docs.sparkSession.sparkContext.broadcast((vocabulary, weights))
+
+    def score(texts: list[str]) -> dict[str, np.ndarray | pa.Array]:
+        vocabulary, weights = shared.value
+        stream, places, counts, hashes, share, known = _leaf_stream(texts, vocabulary)
+        each = MaskedNetwork(vocabulary.totals, weights).log_likelihood(stream, places) + share
+        ends = np.concatenate(([0], np.cumsum(counts)))
+        total = np.diff(np.concatenate(([0.0], np.cumsum(each)))[ends])
         total[counts == 0] = 0
-        return {"n_words": counts, "log_likelihood": total, "per_word": total / np.maximum(counts, 1)}
-
-    return map_texts(docs, keep, score, "n_words long, log_likelihood double, per_word double")
+        rare_ends = np.concatenate(([0], np.cumsum(~known)))[ends]
+        return {"n_words": counts, "partial": total,
+                "rare": pa.ListArray.from_arrays(pa.array(rare_ends, pa.int32()), pa.array(hashes[~known]))}
+
+    kept = F.struct(*map(quoted, keep)).alias("kept")
+    scored = stored(map_texts(docs, [F.monotonically_increasing_id().alias("row"), kept], score,
+                              "n_words long, partial double, rare array<long>"), "likelihood")
+    repeated = (scored.select("row", F.explode("rare").alias("word")).join(counts.where("n > 1"), "word")
+                .groupBy("row").agg(F.sum(F.ln("n")).alias("more")))
+    total = F.col("partial") + F.coalesce("more", F.lit(0.0))
+    return scored.join(repeated, "row", "left").select(
+        *(F.col("kept").getField(k).alias(k) for k in keep), "n_words", total.alias("log_likelihood"),
+        (total / F.greatest("n_words", F.lit(1))).alias("per_word"))
 
 
 def document_likelihood(spark: SparkSession, data_dir: str) -> DataFrame:
