@@ -37,7 +37,7 @@ KNOWN_WORDS = 1 << 18
 WINDOW, WIDTH, HIDDEN = 2, 16, 24
 #: Every word is masked in one of the rounds; the weights of all tasks are averaged after each.
 ROUNDS, BATCH, RATE = 2, 1024, 0.1
-#: Largest weight of the output layers: with it no logit overflows, so none has to be shifted first.
+#: Largest weight of the output layer: with it no logit overflows, so none has to be shifted first.
 LARGEST = 3
 #: Pieces in which the weights of the tasks are averaged.
 SLICES = 8
@@ -100,16 +100,16 @@ class MaskedNetwork:
     Without context it gives each leaf its share of the corpus.
     """
 
-    SHAPES = [(LEAVES + 1, WIDTH), (len(OFFSETS) * WIDTH, HIDDEN), (HIDDEN, SIDE), (HIDDEN, SIDE)]
+    SHAPES = [(LEAVES + 1, WIDTH), (len(OFFSETS) * WIDTH, HIDDEN), (HIDDEN, 2 * SIDE)]
 
     def __init__(self, totals: np.ndarray, weights: np.ndarray | None = None, seed: int = 3):
         sizes = [int(np.prod(s)) for s in self.SHAPES]
         if weights is None:
             weights = np.random.default_rng(seed).normal(0, 0.2, sum(sizes))
-            weights[-sizes[-1] - sizes[-2]:] = 0
+            weights[-sizes[-1]:] = 0
         self.weights = weights.astype(np.float32)  # the arrays below are views of it
         cuts = np.cumsum([0, *sizes])
-        self.words, self.mix, self.classes, self.places = (
+        self.words, self.mix, self.out = (
             self.weights[a:b].reshape(s) for a, b, s in zip(cuts, cuts[1:], self.SHAPES))
         square = np.zeros((SIDE, SIDE))
         square[_class_and_place(np.arange(LEAVES))] = np.maximum(totals, NOTHING)
@@ -118,24 +118,24 @@ class MaskedNetwork:
         self.place_bias = np.log(square / by_class[:, None]).astype(np.float32)
 
     def _forward(self, stream: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, ...]:
-        """Leaves around ``at``, their embeddings, the hidden layer, and logits of classes and places."""
+        """Leaves around ``at``, their embeddings, the hidden layer, logits (of classes, then of places), and
+        where the logits of the hidden leaves stand."""
         around = stream[at[:, None] + OFFSETS]
         seen = self.words[around].reshape(len(at), -1)
         hidden = np.tanh(seen @ self.mix)
-        classes, places = hidden @ self.classes, hidden @ self.places
-        classes += self.class_bias
-        places += self.place_bias[_class_and_place(stream[at])[0]]
-        return around, seen, hidden, classes, places
+        own, place = _class_and_place(stream[at])
+        logits = (hidden @ self.out).reshape(-1, 2, SIDE)
+        logits[:, 0] += self.class_bias
+        logits[:, 1] += self.place_bias[own]
+        return around, seen, hidden, logits, np.stack((own, place), axis=1)[:, :, None]
 
     def log_likelihood(self, stream: np.ndarray, at: np.ndarray) -> np.ndarray:
         """Log-probability of the leaf at each position of ``at``, hidden from the network."""
         out = np.zeros(len(at))
         for start in range(0, len(at), BATCH):
-            some = at[start:start + BATCH]
-            *_, classes, places = self._forward(stream, some)
-            for logits, wanted in zip((classes, places), _class_and_place(stream[some])):
-                out[start:start + len(some)] += logits[np.arange(len(some)), wanted]
-                out[start:start + len(some)] -= np.log(np.exp(logits, out=logits) @ ONES)
+            *_, logits, wanted = self._forward(stream, at[start:start + BATCH])
+            found = np.take_along_axis(logits, wanted, axis=2)[:, :, 0]
+            out[start:start + BATCH] = (found - np.log(np.exp(logits, out=logits) @ ONES)).sum(axis=1)
         return out
 
     def learn(self, stream: np.ndarray, at: np.ndarray, squares: MaskedNetwork, steps: np.ndarray) -> None:
@@ -145,15 +145,12 @@ class MaskedNetwork:
         """
         for start in range(0, len(at), BATCH):
             some = at[start:start + BATCH]
-            around, seen, hidden, classes, places = self._forward(stream, some)
-            rows = np.arange(len(some))
-            errors = []
-            for logits, wanted in zip((classes, places), _class_and_place(stream[some])):
-                error = np.exp(logits, out=logits)
-                error /= (error @ ONES * np.float32(len(some)))[:, None]
-                error[rows, wanted] -= np.float32(1 / len(some))
-                errors.append(error)
-            back = (errors[0] @ self.classes.T + errors[1] @ self.places.T) * (1 - hidden * hidden)
+            around, seen, hidden, logits, wanted = self._forward(stream, some)
+            error = np.exp(logits, out=logits)
+            error *= (1 / (error @ ONES * np.float32(len(some))))[:, :, None]
+            np.put_along_axis(error, wanted, np.take_along_axis(error, wanted, 2) - np.float32(1 / len(some)), 2)
+            error = error.reshape(-1, 2 * SIDE)
+            back = (error @ self.out.T) * (1 - hidden * hidden)
             to_words = (back @ self.mix.T).reshape(-1, WIDTH)
             around = around.ravel()
             order = np.argsort(around)
@@ -162,15 +159,13 @@ class MaskedNetwork:
             running = np.cumsum(to_words[order], axis=0, dtype=np.float64)[ends]
             running[1:] -= running[:-1].copy()
             for weights, square, gradient, where in (
-                    (self.classes, squares.classes, hidden.T @ errors[0], slice(None)),
-                    (self.places, squares.places, hidden.T @ errors[1], slice(None)),
+                    (self.out, squares.out, hidden.T @ error, slice(None)),
                     (self.mix, squares.mix, seen.T @ back, slice(None)),
                     (self.words, squares.words, running.astype(np.float32), changed)):
                 so_far = square[where] + gradient * gradient
                 square[where] = so_far
                 weights[where] -= np.float32(RATE) * gradient / np.sqrt(so_far)
-            for weights in (self.classes, self.places):
-                np.clip(weights, -LARGEST, LARGEST, out=weights)
+            np.clip(self.out, -LARGEST, LARGEST, out=self.out)
             steps[changed] += 1
 
 
