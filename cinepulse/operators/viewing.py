@@ -67,3 +67,52 @@ def continue_watching(df: DataFrame) -> DataFrame:
             .groupBy("user_id", "movie_id").agg(started.alias("last_started"), completed.alias("last_completed"))
             .where(unfinished)
             .select("user_id", F.row_number().over(latest_first).alias("position"), "movie_id", "last_started"))
+
+
+def _upcoming(df: DataFrame, keys: list[str], order: str) -> DataFrame:
+    """``df`` with ``next_one``, the first movie started after each row, and ``next_other``, the first unlike it.
+
+    Each row lists the movies started at its own place: ``first`` and, if there
+    is another, ``second``.  ``other`` is the first movie unlike ``first`` from the
+    row itself on.
+    """
+    later = Window.partitionBy(*keys).orderBy(F.desc(order)).rowsBetween(Window.unboundedPreceding, -1)
+    next_one = F.last("first", ignorenulls=True).over(later)
+    here = F.when(F.col("first").isNotNull(),
+                  F.coalesce("second", F.when(F.col("next_one") != F.col("first"), F.col("next_one"))))
+    return (df.withColumn("next_one", next_one).withColumn("here", here)
+            .withColumn("next_other", F.last("here", ignorenulls=True).over(later))
+            .withColumn("other", F.coalesce("here", "next_other")).drop("here"))
+
+
+def watch_next(df: DataFrame, places: int = 10, piece_micros: int = PIECE_MICROS) -> DataFrame:
+    """For each finished movie, the movies that most viewers started next.
+
+    The next movie is the user's earliest later start of any other movie, the
+    least id of several at one instant.  It is one of two: the first movie started
+    later, or the first unlike that one.  Both are found inside each hour of a user,
+    and carried over from later hours through one row per active hour, so a busy
+    account's events are spread over many tasks.
+    """
+    kind, movie = F.col("event_type"), F.col("movie_id")
+    events = (df.where(kind.isin("play_start", "play_complete"))
+              .select("user_id", "movie_id", "event_type", F.unix_micros(parse_event_time("timestamp")).alias("t"))
+              .where(F.col("user_id").isNotNull() & movie.isNotNull() & F.col("t").isNotNull()))
+    started = F.array_sort(F.collect_set(F.when(kind == "play_start", movie)))
+    instants = (events.groupBy("user_id", F.floor(F.col("t") / piece_micros).alias("piece"), "t")
+                .agg(started.alias("started"), F.collect_set(F.when(kind == "play_complete", movie)).alias("finished"))
+                .select("user_id", "piece", "t", "finished", F.get("started", F.lit(0)).alias("first"),
+                        F.get("started", F.lit(1)).alias("second")))
+    within = _upcoming(instants, ["user_id", "piece"], "t")
+    start = F.when(F.col("first").isNotNull(), F.col("t"))
+    pieces = within.groupBy("user_id", "piece").agg(F.min_by("first", start).alias("first"), F.min_by("other", start).alias("second"))
+    carried = (_upcoming(pieces, ["user_id"], "piece")
+               .select("user_id", "piece", F.col("next_one").alias("later_one"), F.col("next_other").alias("later_other")))
+    candidates = [F.when(F.col(c) != movie, F.col(c)) for c in ("next_one", "next_other", "later_one", "later_other")]
+    steps = (within.where(F.size("finished") > 0).join(carried, ["user_id", "piece"])
+             .withColumn("movie_id", F.explode("finished"))
+             .select("user_id", "movie_id", F.coalesce(*candidates).alias("next_movie_id")).where("next_movie_id IS NOT NULL"))
+    ranked = Window.partitionBy("movie_id").orderBy(F.desc("viewers"), "next_movie_id")
+    return (steps.distinct().groupBy("movie_id", "next_movie_id").agg(F.count(F.lit(1)).alias("viewers"))
+            .withColumn("position", F.row_number().over(ranked)).where(F.col("position") <= places)
+            .select("movie_id", "position", "next_movie_id", "viewers"))

@@ -81,6 +81,26 @@ def continue_watching(spark: SparkSession, data_dir: str) -> DataFrame:
     return viewing.continue_watching(activity_log(spark, data_dir))
 
 
+def watch_next(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each movie, the ten that viewers most often start after finishing it."""
+    return viewing.watch_next(activity_log(spark, data_dir))
+
+
+def weekly_movie_chart(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten most watched movies of each Seoul week with their place the week before."""
+    return audience.weekly_movie_chart(activity_log(spark, data_dir))
+
+
+def active_users_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily, weekly and monthly active users per Seoul date."""
+    return audience.active_users_daily(activity_log(spark, data_dir))
+
+
+def source_medium_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the events and users of each utm_source split into mediums."""
+    return audience.source_medium_mix(activity_log(spark, data_dir))
+
+
 def hourly_window_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Events per calendar UTC hour of event time and event type, as a time series."""
     return reports.hourly_window_activity(activity_log(spark, data_dir))
@@ -390,3 +410,45 @@ WITH e AS (SELECT *, {parsed_time("timestamp")} AS t FROM activity_log),
 SELECT user_id, row_number() OVER (PARTITION BY user_id ORDER BY last_started DESC, movie_id) AS position, movie_id, last_started
 FROM last WHERE last_started > coalesce(last_completed, TIMESTAMPTZ '0001-01-01 00:00:00+00')
 """
+
+WATCH_NEXT_SQL = f"""
+WITH e AS (SELECT DISTINCT user_id, movie_id, event_type, {parsed_time()} AS t FROM activity_log
+           WHERE event_type IN ('play_start', 'play_complete') AND user_id IS NOT NULL AND movie_id IS NOT NULL),
+     steps AS (SELECT c.user_id, c.movie_id, arg_min(s.movie_id, (s.t, s.movie_id)) AS next_movie_id
+               FROM e c JOIN e s ON s.user_id = c.user_id AND s.t > c.t AND s.movie_id <> c.movie_id
+               WHERE c.event_type = 'play_complete' AND s.event_type = 'play_start' GROUP BY c.user_id, c.movie_id, c.t),
+     n AS (SELECT movie_id, next_movie_id, count(DISTINCT user_id) AS viewers FROM steps GROUP BY ALL)
+SELECT movie_id, row_number() OVER (PARTITION BY movie_id ORDER BY viewers DESC, next_movie_id) AS position, next_movie_id, viewers
+FROM n QUALIFY position <= 10
+"""
+
+WEEKLY_MOVIE_CHART_SQL = f"""
+WITH v AS (SELECT CAST(date_trunc('week', {zone_wall(parsed_time(), "Asia/Seoul")}) AS DATE) AS week, movie_id,
+                  count(DISTINCT user_id) AS viewers
+           FROM activity_log WHERE event_type = 'play_start' AND user_id IS NOT NULL AND movie_id IS NOT NULL
+                                   AND {parsed_time()} IS NOT NULL GROUP BY ALL),
+     c AS (SELECT *, row_number() OVER (PARTITION BY week ORDER BY viewers DESC, movie_id) AS position FROM v QUALIFY position <= 10)
+SELECT strftime(c.week, '%Y-%m-%d') AS week_start, c.position, c.movie_id, c.viewers, p.position AS previous_position,
+       (SELECT count(*) FROM c AS o WHERE o.movie_id = c.movie_id AND o.week <= c.week) AS weeks_on_chart
+FROM c LEFT JOIN c p ON p.movie_id = c.movie_id AND p.week = c.week - 7
+"""
+
+ACTIVE_USERS_DAILY_SQL = f"""
+WITH a AS (SELECT DISTINCT user_id, CAST({zone_wall(parsed_time(), "Asia/Seoul")} AS DATE) AS day FROM activity_log
+           WHERE user_id IS NOT NULL AND {parsed_time()} IS NOT NULL),
+     d AS (SELECT DISTINCT day FROM a),
+     n AS (SELECT d.day, count(DISTINCT user_id) FILTER (a.day = d.day) AS daily_users,
+                  count(DISTINCT user_id) FILTER (a.day > d.day - 7) AS weekly_users, count(DISTINCT user_id) AS monthly_users
+           FROM d JOIN a ON a.day <= d.day AND a.day > d.day - 30 GROUP BY d.day)
+SELECT strftime(day, '%Y-%m-%d') AS event_date, daily_users, weekly_users, monthly_users,
+       CAST(daily_users AS DOUBLE) / monthly_users AS stickiness
+FROM n
+"""
+
+SOURCE_MEDIUM_MIX_SQL = """
+WITH s AS (SELECT utm_source, count(*) AS events, count(DISTINCT user_id) AS users FROM activity_log GROUP BY utm_source)
+SELECT a.utm_source, a.utm_medium, count(*) AS events, CAST(count(*) AS DOUBLE) / any_value(s.events) AS event_share,
+       count(DISTINCT a.user_id) AS users, CAST(count(DISTINCT a.user_id) AS DOUBLE) / nullif(any_value(s.users), 0) AS user_share
+FROM activity_log a JOIN s ON s.utm_source IS NOT DISTINCT FROM a.utm_source
+GROUP BY a.utm_source, a.utm_medium
+"""

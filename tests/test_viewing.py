@@ -6,7 +6,7 @@ import random
 
 import pytest
 
-from cinepulse.operators.viewing import continue_watching, play_attribution
+from cinepulse.operators.viewing import continue_watching, play_attribution, watch_next
 from cinepulse.schemas import ACTIVITY_SCHEMA
 
 TAGS = [("spring", None, "cpc"), ("spring", "naver", "cpc"), (None, None, None), ("autumn", "naver", "cpc")]
@@ -70,3 +70,21 @@ def test_repeated_and_reordered_rows_change_no_shelf(spark, rows):
 def test_empty_log(spark, rows):
     nothing = spark.createDataFrame([], ACTIVITY_SCHEMA)
     assert not play_attribution(nothing).collect() and not continue_watching(nothing).collect()
+
+
+@pytest.mark.parametrize("piece_minutes", [1, 60, 100_000])
+def test_watch_next_equals_a_search_through_all_later_starts(spark, rows, piece_minutes):
+    """However a user's events are cut, and with repeated and reordered rows."""
+    known = [r for r in rows if r["user_id"] and r["movie_id"] and r["timestamp"] != "junk"]
+    viewers: dict = {}
+    for done in (r for r in known if r["event_type"] == "play_complete"):
+        later = [(r["timestamp"], r["movie_id"]) for r in known if r["event_type"] == "play_start" and r["user_id"] == done["user_id"]
+                 and r["timestamp"] > done["timestamp"] and r["movie_id"] != done["movie_id"]]
+        if later:
+            viewers.setdefault((done["movie_id"], min(later)[1]), set()).add(done["user_id"])
+    df = spark.createDataFrame(rows[::-1] + rows[:500], ACTIVITY_SCHEMA)
+    found = watch_next(df, piece_micros=piece_minutes * 60_000_000).collect()
+    assert {(r["movie_id"], r["next_movie_id"]): r["viewers"] for r in found} == {k: len(v) for k, v in viewers.items()}
+    for movie in ("m1", "m2", "m3"):
+        own = sorted((r for r in found if r["movie_id"] == movie), key=lambda r: r["position"])
+        assert own == sorted(own, key=lambda r: (-r["viewers"], r["next_movie_id"]))
