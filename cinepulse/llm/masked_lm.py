@@ -91,7 +91,8 @@ class Vocabulary:
 
 def _class_and_place(leaves: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Where leaves stand in the square; the ``SIDE`` most frequent share neither class nor place."""
-    return leaves % SIDE, (leaves + leaves // SIDE) % SIDE
+    own = leaves % SIDE
+    return own, (own + leaves // SIDE) % SIDE
 
 
 class MaskedNetwork:
@@ -119,22 +120,23 @@ class MaskedNetwork:
 
     def _forward(self, stream: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, ...]:
         """Leaves around ``at``, their embeddings, the hidden layer, logits (of classes, then of places), and
-        where the logits of the hidden leaves stand."""
+        where those of the hidden leaves stand in the flattened logits."""
         around = stream[at[:, None] + OFFSETS]
-        seen = self.words[around].reshape(len(at), -1)
+        seen = self.words.take(around, axis=0).reshape(len(at), -1)
         hidden = np.tanh(seen @ self.mix)
         own, place = _class_and_place(stream[at])
         logits = (hidden @ self.out).reshape(-1, 2, SIDE)
         logits[:, 0] += self.class_bias
-        logits[:, 1] += self.place_bias[own]
-        return around, seen, hidden, logits, np.stack((own, place), axis=1)[:, :, None]
+        logits[:, 1] += self.place_bias.take(own, axis=0)
+        wanted = np.stack((own, SIDE + place), axis=1) + 2 * SIDE * np.arange(len(at))[:, None]
+        return around, seen, hidden, logits, wanted
 
     def log_likelihood(self, stream: np.ndarray, at: np.ndarray) -> np.ndarray:
         """Log-probability of the leaf at each position of ``at``, hidden from the network."""
         out = np.zeros(len(at))
         for start in range(0, len(at), BATCH):
             *_, logits, wanted = self._forward(stream, at[start:start + BATCH])
-            found = np.take_along_axis(logits, wanted, axis=2)[:, :, 0]
+            found = logits.reshape(-1)[wanted]
             out[start:start + BATCH] = (found - np.log(np.exp(logits, out=logits) @ ONES)).sum(axis=1)
         return out
 
@@ -148,7 +150,7 @@ class MaskedNetwork:
             around, seen, hidden, logits, wanted = self._forward(stream, some)
             error = np.exp(logits, out=logits)
             error *= (1 / (error @ ONES * np.float32(len(some))))[:, :, None]
-            np.put_along_axis(error, wanted, np.take_along_axis(error, wanted, 2) - np.float32(1 / len(some)), 2)
+            error.reshape(-1)[wanted] -= np.float32(1 / len(some))
             error = error.reshape(-1, 2 * SIDE)
             back = (error @ self.out.T) * (1 - hidden * hidden)
             to_words = (back @ self.mix.T).reshape(-1, WIDTH)
@@ -156,7 +158,7 @@ class MaskedNetwork:
             order = np.argsort(around)
             ends = np.flatnonzero(np.diff(around[order], append=-1))
             changed = around[order[ends]]
-            running = np.cumsum(to_words[order], axis=0, dtype=np.float64)[ends]
+            running = np.cumsum(to_words.take(order, axis=0), axis=0, dtype=np.float64).take(ends, axis=0)
             running[1:] -= running[:-1].copy()
             for weights, square, gradient, where in (
                     (self.out, squares.out, hidden.T @ error, slice(None)),
@@ -176,7 +178,7 @@ def _leaf_stream(texts: list[str], vocabulary: Vocabulary) -> tuple[np.ndarray,
     hashes = hashes.view(np.int64)
     leaves, share, known = vocabulary.find(hashes)
     places = np.arange(len(hashes)) + WINDOW * (1 + np.repeat(np.arange(len(texts)), counts))
-    stream = np.full(len(hashes) + WINDOW * (len(texts) + 1), LEAVES)
+    stream = np.full(len(hashes) + WINDOW * (len(texts) + 1), LEAVES, np.int32)
     stream[places] = leaves
     return stream, places, counts, hashes, share, known
 
