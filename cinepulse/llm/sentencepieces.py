@@ -302,6 +302,31 @@ def _encode_giants(texts: DataFrame, model: str, chunk_chars: int) -> DataFrame:
     return chunks.join(states, ["row", "chunk"]).mapInArrow(encode, "doc_id long, chunk int, ids array<int>, exact boolean")
 
 
+def decode_documents(pieces: DataFrame, model: str) -> DataFrame:
+    """Text of stored ids, as ``encode_documents`` returns them.
+
+    One row per row of ``pieces``: ``doc_id``, ``chunk`` and ``text``.  Every chunk is
+    decoded on its own; a document's text is that of its chunks in order.  NULL and
+    empty id lists give an empty text, an empty table an empty one.  The character
+    that spells a space in the model comes back as a space.
+    """
+    prepare_workers(pieces.sparkSession)
+
+    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        own = encoder(model)
+        for batch in batches:
+            texts = []
+            for row in range(batch.num_rows):
+                ids = batch.column(2)[row].values
+                text = own.decode(ids.to_numpy()).decode("utf-8", "replace") if ids is not None and len(ids) else ""
+                # the model puts a space before every text
+                texts.append(text[1:] if batch.column(1)[row].as_py() == 0 else text)
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(texts, pa.string())],
+                                             ["doc_id", "chunk", "text"])
+
+    return pieces.select("doc_id", "chunk", "ids").mapInArrow(decode, "doc_id long, chunk int, text string")
+
+
 def document_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """SentencePiece ids of every document, checked by decoding them."""
     return encode_documents(load_table(spark, data_dir, "documents"), os.path.join(os.environ["TOKENIZER_DIR"], MODEL))

@@ -97,6 +97,22 @@ def test_chunked_sentencepiece_equals_the_library(docs):
         assert ids == whole.encode(doc["text"] or "")
 
 
+@pytest.mark.parametrize("chunk_chars", [64, sentencepieces.CHUNK_CHARS])
+def test_stored_pieces_turn_back_into_their_texts(spark, docs, tmp_path, chunk_chars):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], sentencepieces.MODEL)
+    texts = docs.where("doc_id is not null").distinct()
+    sentencepieces.encode_documents(texts, path, chunk_chars).write.parquet(f"{tmp_path}/pieces")
+    rows = sentencepieces.decode_documents(spark.read.parquet(f"{tmp_path}/pieces"), path).collect()
+    parts: dict[int, list] = {}
+    for r in sorted(rows, key=lambda r: (r["doc_id"], r["chunk"])):
+        parts.setdefault(r["doc_id"], []).append(r["text"])
+    assert {i: "".join(p) for i, p in parts.items()} == {
+        d["doc_id"]: (d["text"] or "").replace(sentencepieces.SPACE, " ") for d in texts.collect()}
+    no_ids = spark.createDataFrame([(1, 0, None), (2, 1, [])], "doc_id long, chunk int, ids array<int>")
+    assert [r["text"] for r in sentencepieces.decode_documents(no_ids, path).collect()] == ["", ""]
+    assert sentencepieces.decode_documents(no_ids.limit(0), path).isEmpty()
+
+
 def test_search_equals_scoring_every_document(docs):
     queries = docs.where(F.col("doc_id") % 20 == 0).select(F.col("doc_id").alias("query_id"), F.substring("text", 1, 200).alias("text"))
     got = text_search.search_documents(docs, queries, 5).collect()
