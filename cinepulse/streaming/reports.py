@@ -12,10 +12,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from cinepulse.functions.json_codec import activity_fields, activity_reason, decode_object
 from cinepulse.functions.scoring import click_score, like_score, rating_score, review_score
 from cinepulse.functions.times import parse_event_time
+from cinepulse.operators.messages import RECORD_KEYS, decode_activity
 from cinepulse.operators.scores import PAIR_KEYS, total_of_parts
+from cinepulse.schemas import ACTIVITY_FIELDS
 from cinepulse.sources.workspace import path_exists
 
 
@@ -48,11 +49,11 @@ def live_landable_activity(messages: DataFrame) -> DataFrame:
     Records may arrive in any order and copies at any time, so the state keeps
     the key of every record counted: two numbers each, spread over the state
     partitions.  Use the RocksDB state store for topics that outgrow memory.
+    Records are decoded once, where they are read, so their text is never
+    shuffled.
     """
-    deduped = messages.dropDuplicates(["topic_partition", "msg_offset"])
-    decoded = deduped.select(F.col("value"), decode_object("value").alias("fields"))
-    return (decoded.where(activity_reason(F.col("value"), F.col("fields")).isNull())
-            .select(*activity_fields(F.col("fields"))))
+    decoded = decode_activity(messages).dropDuplicates(RECORD_KEYS)
+    return decoded.where(F.col("reason").isNull()).select(*ACTIVITY_FIELDS)
 
 
 # ---------------------------------------------------------------- incremental scores
