@@ -350,3 +350,15 @@ def test_kafka_runs_ask_for_a_bounded_range(spark):
     start, end = kafka_slice(spark, paths, "t", {0: (0, 100), 1: (30, 35), 2: (0, 10), 3: (0, 0)}, 20)
     assert json.loads(start) == {"t": {"0": 5, "1": 30, "2": 10, "3": 0}}
     assert json.loads(end) == {"t": {"0": 25, "1": 35, "2": 10, "3": 0}}
+
+
+def test_backfill_writes_each_date_without_sorting_or_caching_it(spark, sf_tiny, monkeypatch):
+    plans, write = [], history.write_snapshot
+
+    def planned(df, *where):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return write(df, *where)
+
+    monkeypatch.setattr(history, "write_snapshot", planned)
+    history.score_snapshot_backfill(spark, sf_tiny)
+    assert plans and not [p for p in plans if "InMemoryTableScan" in p or "Sort" in p or "Exchange" in p]
