@@ -352,7 +352,7 @@ def test_kafka_runs_ask_for_a_bounded_range(spark):
     assert json.loads(end) == {"t": {"0": 25, "1": 35, "2": 10, "3": 0}}
 
 
-def test_backfill_writes_each_date_without_sorting_or_caching_it(spark, sf_tiny, monkeypatch):
+def test_backfill_writes_each_date_without_sorting_or_caching_it(spark, tmp_path, monkeypatch):
     plans, write = [], history.write_snapshot
 
     def planned(df, *where):
@@ -360,5 +360,11 @@ def test_backfill_writes_each_date_without_sorting_or_caching_it(spark, sf_tiny,
         return write(df, *where)
 
     monkeypatch.setattr(history, "write_snapshot", planned)
-    history.score_snapshot_backfill(spark, sf_tiny)
-    assert plans and not [p for p in plans if "InMemoryTableScan" in p or "Sort" in p or "Exchange" in p]
+    log = spark.createDataFrame(  # made up for the test
+        [(1, "M1", "movie_click", None, None, None, "2026-03-01_01-00-00"), (1, "M1", "rating_submit", 4, None, None, "2026-03-03_01-00-00"),
+         (2, None, "movie_click", None, None, None, "2026-03-02_01-00-00")],
+        "user_id long, movie_id string, event_type string, rating int, review int, liked int, landed_at string")
+    got = Counter(tuple(r) for r in history.backfill_scores(log, str(tmp_path)).collect())
+    assert got == Counter([("2026-03-01", 1, "M1", 1), ("2026-03-02", 1, "M1", 1), ("2026-03-02", 2, None, 1),
+                           ("2026-03-03", 1, "M1", 5), ("2026-03-03", 2, None, 1)])
+    assert len(plans) == 3 and not [p for p in plans if "InMemoryTableScan" in p or "Sort" in p or "Exchange" in p]
