@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import math
 import os
 import random
 import zlib
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -15,6 +17,7 @@ from tokenizers import Tokenizer
 
 from cinepulse.llm import nearest, packing, sentencepieces, simhash, text_search, token_files
 from cinepulse.llm.tokenizing import WordTokens, tokenizer_file
+from cinepulse.llm.words import hashed_words
 
 ODD_TEXTS = ["", " ", "  two  spaces \n\t x", "Ünï é́ ΣΑΣ İstanbul", "a\x1cb", "日本語　です", "<|endoftext|> don't", "x" * 300]
 
@@ -123,6 +126,40 @@ def test_search_equals_scoring_every_document(docs):
         assert query in [i for _, i in top] or query % 80 == 0
 
 
+def test_search_equals_plain_bm25_over_many_blocks(docs, monkeypatch):
+    monkeypatch.setattr(text_search, "BLOCK_DOCS", 16)
+    monkeypatch.setattr(text_search, "QUERY_WORDS", 900)
+    rows = docs.where("doc_id is not null").collect()
+    words = [hashed_words([r["text"] or ""])[0].tolist() for r in rows]
+    found, mean = Counter(w for own in words for w in set(own)), sum(map(len, words)) / len(words)
+    queries = docs.where(F.col("doc_id") % 10 == 0).select(F.col("doc_id").alias("query_id"), "text")
+    got = text_search.search_documents(docs, queries, 5).orderBy("query_id", "rank").collect()
+    for query in queries.collect():
+        own, scores = set(hashed_words([query["text"]])[0].tolist()), []
+        for row, held in zip(rows, words):
+            norm, counts = 1.2 * (0.25 + 0.75 * len(held) / mean), Counter(held)
+            scores.append((-sum(math.log1p((len(rows) - found[w] + 0.5) / (found[w] + 0.5)) * 2.2 * counts[w] / (counts[w] + norm)
+                                for w in own & set(held)), row["doc_id"]))
+        best = [(r["doc_id"], r["score"]) for r in got if r["query_id"] == query["query_id"]]
+        want = sorted(s for s in scores if s[0] < 0)[:5]
+        assert [s for _, s in best] == pytest.approx([-s for s, _ in want])
+        assert {i for i, _ in best} == {i for _, i in want}
+
+
+def test_search_splits_every_document_once(spark, docs):
+    reads = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def counted(text):
+        reads.add(1)
+        return text
+
+    rows = docs.where("doc_id is not null").coalesce(1).localCheckpoint()
+    queries = rows.where(F.col("doc_id") % 10 == 0).select(F.col("doc_id").alias("query_id"), "text")
+    text_search.search_documents(rows.select("doc_id", counted("text").alias("text")), queries, 5).collect()
+    assert reads.value == rows.count()
+
+
 def test_near_duplicates_equal_all_pairs(spark):
     rng = random.Random(3)
     near = lambda x, bits: x ^ sum(1 << b for b in rng.sample(range(64), bits))
