@@ -12,10 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from cinepulse.functions.scoring import click_score, like_score, rating_score, review_score
 from cinepulse.functions.times import parse_event_time
 from cinepulse.operators.messages import RECORD_KEYS, decode_activity
-from cinepulse.operators.scores import PAIR_KEYS, total_of_parts
+from cinepulse.operators.scores import PAIR_KEYS, score_components, total_of_parts
 from cinepulse.schemas import ACTIVITY_FIELDS
 from cinepulse.sources.workspace import path_exists
 
@@ -58,48 +57,42 @@ def live_landable_activity(messages: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- incremental scores
 
-def score_updates(interactions: DataFrame) -> DataFrame:
-    """Running per-pair part sums and total of a stream of interaction rows.
-
-    In update mode each micro-batch emits only the pairs it changed.  The
-    state keeps SQL sum semantics, so a pair whose rating sum was NULL turns
-    into a number once a rating arrives.
-    """
-    parts = interactions.groupBy(*PAIR_KEYS).agg(
-        F.sum(rating_score()).cast("bigint").alias("sum_rating"),
-        F.sum(review_score()).cast("bigint").alias("sum_review"),
-        F.sum(click_score()).cast("bigint").alias("sum_click"),
-        F.sum(like_score()).cast("bigint").alias("sum_like"))
-    return parts.select(*PAIR_KEYS, total_of_parts().alias("total_score"))
-
-
 def _append_changes(path: str):
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn("batch", F.lit(batch_id)).write.mode("overwrite").parquet(f"{path}/batch={batch_id}")
+        changes = score_components(batch).withColumn("whole", F.lit(False))
+        changes.write.mode("overwrite").parquet(f"{path}/batch={batch_id}")
     return write
 
 
 def maintain_score_table(interactions: DataFrame, table: str, checkpoint: str) -> StreamingQuery:
     """Upsert changed pairs into a log-structured score table once per micro-batch.
 
-    Batch ``n`` owns ``<table>/batch=<n>``; a replay overwrites it.  The table's
-    current content is the latest row of each pair (``read_score_table``).
+    Batch ``n`` owns ``<table>/batch=<n>``, which holds what it adds to the
+    part sums of each pair; a replay overwrites it.  The stream itself keeps no
+    pairs in memory.  ``read_score_table`` merges the changes into the table's
+    current content.
     """
-    return (score_updates(interactions).writeStream.outputMode("update")
-            .foreachBatch(_append_changes(table)).option("checkpointLocation", checkpoint)
+    return (interactions.writeStream.foreachBatch(_append_changes(table)).option("checkpointLocation", checkpoint)
             .trigger(availableNow=True).start())
 
 
-def read_score_table(spark: SparkSession, table: str) -> DataFrame:
-    """Current scores of a log-structured score table: the latest change of each pair.
+def _current_parts(spark: SparkSession, table: str) -> DataFrame:
+    """Part sums of each pair over all batches since the last compacted one.
 
-    ``max_by`` is an aggregate, so each pair's history is combined map-side.
+    They keep SQL sum semantics, so a pair whose rating sum was NULL turns into
+    a number once a rating arrives.
     """
+    log = spark.read.parquet(table)
+    compacted = log.where("whole").agg(F.max("batch")).first()[0]
+    recent = log if compacted is None else log.where(F.col("batch") >= compacted)
+    return recent.groupBy(*PAIR_KEYS).agg(*[F.sum(c).alias(c) for c in log.columns if c.startswith("sum_")])
+
+
+def read_score_table(spark: SparkSession, table: str) -> DataFrame:
+    """Current scores of a log-structured score table."""
     if not path_exists(spark, table):
         return spark.createDataFrame([], "user_id bigint, movie_id string, total_score bigint")
-    log = spark.read.parquet(table)
-    latest = log.groupBy(*PAIR_KEYS).agg(F.max_by(F.struct("total_score"), "batch").alias("last"))
-    return latest.select(*PAIR_KEYS, F.col("last.total_score").alias("total_score"))
+    return _current_parts(spark, table).select(*PAIR_KEYS, total_of_parts().alias("total_score"))
 
 
 # ---------------------------------------------------------------- event-time windows
@@ -127,14 +120,14 @@ def emit_hourly_windows(events: DataFrame, path: str, checkpoint: str, lateness:
 
 
 def compact_score_table(spark: SparkSession, table: str, batch_id: int) -> None:
-    """Fold a log-structured score table's history into one snapshot row per pair.
+    """Fold a log-structured score table's history into one row of part sums per pair.
 
-    The current scores are written as ``<table>/batch=<batch_id>`` for a batch
-    id the stream has already committed; older batch folders can then be
-    archived by the operator.  Reads stay correct before and after, because the
-    snapshot rows carry the latest batch id of the compacted range.
+    They are written as ``<table>/batch=<batch_id>`` for the last batch id the
+    stream has committed; older batch folders can then be archived by the
+    operator.  Reads stay correct before and after, because they start from the
+    last compacted batch.
     """
-    current = read_score_table(spark, table).withColumn("batch", F.lit(batch_id))
+    current = _current_parts(spark, table).withColumn("whole", F.lit(True))
     staged = f"{table}_compacted/batch={batch_id}"
     current.write.mode("overwrite").parquet(staged)
-    spark.read.parquet(staged).write.mode("overwrite").parquet(f"{table}/batch={batch_id}")
+    spark.read.schema(current.schema).parquet(staged).write.mode("overwrite").parquet(f"{table}/batch={batch_id}")

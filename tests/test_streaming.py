@@ -47,6 +47,11 @@ def test_scores_follow_null_rules_across_restarts_and_compaction(spark):
     last = max(int(p.split("=")[1]) for p in os.listdir(table) if p.startswith("batch="))
     live.compact_score_table(spark, table, last)
     assert Counter(tuple(r) for r in live.read_score_table(spark, table).collect()) == want
+    _feed(spark, src, "c", first)
+    run()  # goes on after the compaction
+    want = Counter(tuple(r) for r in scores.user_item_scores(spark.createDataFrame(first + second + first, SCHEMA)).collect())
+    assert Counter(tuple(r) for r in live.read_score_table(spark, table).collect()) == want
+    assert not os.path.exists(os.path.join(ck, "state"))  # no pairs are held in memory between batches
 
 
 def test_category_counts_keep_running_across_restarts(spark):
